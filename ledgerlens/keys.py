@@ -29,6 +29,13 @@ def unkeyed(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df if by else df.drop(ALL_KEY)
 
 
+def agg_by(df: DataFrame, keys: list[str], *aggs) -> DataFrame:
+    """Grouped aggregate; under the constant key a global aggregate, which yields one row even on no input."""
+    if keys == [ALL_KEY]:
+        return df.agg(*aggs).select(F.lit(0).alias(ALL_KEY), "*")
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def attach(big: DataFrame, stats: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join per-key statistics onto a larger frame.
 

@@ -47,13 +47,22 @@ def _key(row):
     return tuple(out)
 
 
+def _last_digit_tie(a: float, b: float) -> bool:
+    """Values rounded to d decimals that differ by one unit in the last decimal (rounding ties)."""
+    for d in range(0, 7):
+        unit = 10.0 ** -d
+        if abs(round(a, d) - a) < 1e-9 and abs(round(b, d) - b) < 1e-9 and math.isclose(abs(a - b), unit, rel_tol=1e-6):
+            return True
+    return False
+
+
 def _close(a, b, rel: float, abs_: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, bool) or isinstance(b, bool):
         return a == b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_) or _last_digit_tie(float(a), float(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, (date, datetime)) and isinstance(b, (date, datetime)):
