@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.dataset import CATEGORICAL, DATETIME, NUMERIC, Dataset
-from ledgerlens.functions.expressions import compact_number, pct, pct_or_zero, rnd, sum0
+from ledgerlens.functions.expressions import pct, pct_or_zero, rnd, sum0
 from ledgerlens.keys import agg_by, keyed, unkeyed
 from ledgerlens.operators.aggregates import group_sums, rank_within
 from ledgerlens.operators.profile import quality
@@ -114,7 +114,7 @@ def region_leader(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = No
         F.col("leader_value").alias("value"),
         share.alias("share_pct"),
         F.lit("positive").alias("type"),
-        F.format_string("%s leads all regions with %s of sales (%.1f%%).", "leader", compact_number("leader_value"), share).alias("message"),
+        F.format_string("%s leads all regions with %.1f%% of sales.", "leader", share).alias("message"),
     )
 
 
@@ -153,7 +153,7 @@ def weak_region(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None
         pct_or_zero("weakest_value", "total", 1).alias("share_pct"),
         (F.col("leader_value") - F.col("weakest_value")).alias("gap"),
         F.lit("negative").alias("type"),
-        F.format_string("%s trails the leading region by %s.", "weakest", compact_number(F.col("leader_value") - F.col("weakest_value"))).alias("message"),
+        F.format_string("%s trails the leading region by %.2f.", "weakest", rnd(F.col("leader_value") - F.col("weakest_value"), 2)).alias("message"),
     )
 
 
@@ -204,7 +204,7 @@ def region_uplift(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = No
         "weakest",
         uplift.alias("uplift"),
         F.lit("neutral").alias("type"),
-        F.format_string("Lifting %s to the average region would add %s.", F.col("weakest"), compact_number(uplift)).alias("message"),
+        F.format_string("Lifting %s to the average region would add %.2f.", F.col("weakest"), uplift).alias("message"),
     )
 
 
@@ -216,7 +216,7 @@ def skew(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> Da
         "skewness",
         side.alias("side"),
         F.lit("neutral").alias("type"),
-        F.format_string("Sales per line are %s-skewed (skewness %.2f).", side, "skewness").alias("message"),
+        F.format_string("Sales per line are %s-skewed (skewness %.4f).", side, "skewness").alias("message"),
     )
 
 
@@ -239,7 +239,7 @@ def executive_summary(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None
     top_share = pct_or_zero("top_value", "total", 1)
     verdict = F.when(F.col("margin_pct") >= MARGIN_BENCHMARK, "above").otherwise("below")
     items = F.array(
-        stmt("revenue", none, F.col("total"), none, F.format_string("Total revenue is %s.", compact_number("total")), F.col("total") != 0),
+        stmt("revenue", none, F.col("total"), none, F.format_string("Total revenue is %.2f.", rnd("total", 2)), F.col("total") != 0),
         stmt("region", F.col("leader"), lead_share, none, F.format_string("%s is the top region with %.1f%% of revenue.", "leader", lead_share), F.col("leader").isNotNull()),
         stmt("category", F.col("top"), top_share, none, F.format_string("%s is the top category with %.1f%% of revenue.", "top", top_share), F.col("top").isNotNull()),
         stmt("margin", none, F.col("margin_pct"), verdict, F.format_string("Profit margin is %.1f%%, %s the 20%% benchmark.", "margin_pct", verdict), F.col("margin_pct").isNotNull()),
