@@ -28,7 +28,7 @@ from ledgerlens.functions.expressions import (
     safe_div,
     skew_label,
 )
-from ledgerlens.keys import attach, keyed, unkeyed
+from ledgerlens.keys import ALL_KEY, agg_by, attach, keyed, unkeyed
 
 
 def unpivot_row(keys: Sequence[str], records: Sequence[dict[str, Column]]) -> list[Column]:
@@ -85,15 +85,17 @@ def row_quality_counts(df: DataFrame, by: Sequence[str] = (), copy_key: str | No
     column. Missing cells per row ride along in the same aggregation.
     """
     d, keys = keyed(df, by)
-    cols = [c for c in df.columns if c not in by]
-    row_key = [copy_key] if copy_key else cols
+    cols = [c for c in df.columns if c != ALL_KEY]
+    row_key = [copy_key] if copy_key else [c for c in cols if c not in keys]
     per_row = d.groupBy(*keys, *row_key).agg(
         F.count(F.lit(1)).alias("_copies"), F.sum(_null_cells_per_row(cols)).alias("_nulls")
     )
-    out = per_row.groupBy(*keys).agg(
-        F.sum("_copies").alias("n_rows"),
+    out = agg_by(
+        per_row,
+        keys,
+        F.coalesce(F.sum("_copies"), F.lit(0).cast("long")).alias("n_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum("_nulls").alias("null_cells"),
+        F.coalesce(F.sum("_nulls"), F.lit(0).cast("long")).alias("null_cells"),
     )
     return out.withColumn("n_columns", F.lit(len(cols)))
 
@@ -107,10 +109,14 @@ def duplicate_rows(df: DataFrame, by: Sequence[str] = (), copy_key: str | None =
     source = raw if (raw is not None and copy_key is None) else df
     d, keys = keyed(source, by)
     cols = [c for c in source.columns if c not in by]
-    cols = [c for c in df.columns if c not in by]
     row_key = [copy_key] if copy_key else cols
     per_row = d.groupBy(*keys, *row_key).agg(F.count(F.lit(1)).alias("_copies"))
-    out = per_row.groupBy(*keys).agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    out = agg_by(
+        per_row,
+        keys,
+        F.coalesce(F.sum("_copies"), F.lit(0).cast("long")).alias("n_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+    )
     dups = F.col("n_rows") - F.col("distinct_rows")
     return unkeyed(
         out.select(

@@ -179,12 +179,18 @@ def scanned_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 
 def top_correlations(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), k: int = 5, min_complete: int = MIN_VALUES
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    k: int = 5,
+    min_complete: int = MIN_VALUES,
+    digits: int = 4,
 ) -> DataFrame:
-    """The ``k`` pairs with the largest |r| (4 dp), labelled by strength and sign.
+    """The ``k`` pairs with the largest |r| (rounded to ``digits``), labelled by strength and sign.
 
     Needs ``min_complete`` rows with every column present; pairs with
-    undefined r are skipped. Returns (by..., rank, col1, col2, r, strength, sign, complete).
+    undefined r are skipped; ties go by column order. Returns
+    (by..., rank, col1, col2, r, strength, sign, complete).
     """
     d, keys = keyed(df, by)
     pairs = column_pairs(columns)
@@ -202,7 +208,7 @@ def top_correlations(
             ],
         )
     )
-    r = rnd(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))), 4)
+    r = rnd(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))), digits)
     valid = long.where(F.col("complete") >= min_complete).select(*keys, "complete", "col1", "col2", "i", "j", r.alias("r"))
     valid = valid.where(F.col("r").isNotNull())
     w = Window.partitionBy(*keys).orderBy(F.abs("r").desc(), "i", "j")
