@@ -365,3 +365,35 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         *keys, "col1", "col2", "i", "j", "n", rnd(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")), digits).alias("r")
     )
     return unkeyed(out, by)
+
+
+def full_profile(
+    df: DataFrame, measures: Sequence[str], copy_key: str | None = None, raw: DataFrame | None = None
+) -> DataFrame:
+    """One record per column with the statistics of its kind, plus dataset meta, quality and correlations.
+
+    Columns: position, name, kind, non_null, nulls, null_pct; numeric
+    statistics and quartiles for measure columns; distinct, mode and
+    cardinality for text columns; first, last and span for timestamps;
+    ``correlations`` (array of (column, r)) for measures; and, repeated on every
+    row, n_rows, n_columns, score and grade of the whole table.
+    """
+    kinds = {name: kind for _, name, kind in column_kinds(df)}
+    text = [n for n, k in kinds.items() if k == CATEGORICAL]
+    stamps = [n for n, k in kinds.items() if k == DATETIME]
+    base = null_profile(df).withColumn("kind", F.element_at(F.create_map(*[x for n, k in kinds.items() for x in (F.lit(n), F.lit(k))]), F.col("name")))
+    num = numeric_stats(df, measures).withColumnRenamed("column", "name").drop("n")
+    quart = quartile_stats(df, measures).withColumnRenamed("column", "name").drop("n")
+    cat = categorical_stats(df, text).withColumnRenamed("column", "name").drop("non_null")
+    dt = datetime_stats(df, stamps).withColumnRenamed("column", "name").withColumnRenamed("distinct", "distinct_instants").drop("n")
+    corr = correlation_matrix(df, measures)
+    pairs = corr.select(F.col("col1").alias("name"), F.struct(F.col("col2").alias("column"), "r").alias("c")).unionByName(
+        corr.select(F.col("col2").alias("name"), F.struct(F.col("col1").alias("column"), "r").alias("c"))
+    )
+    corr_lists = pairs.groupBy("name").agg(F.sort_array(F.collect_list("c")).alias("correlations"))
+    d, keys = keyed(df, ())
+    q = quality(d, keys, copy_key).select(*keys, "n_rows", "n_columns", "score", "grade")
+    out = base
+    for part in (num, quart, cat, dt, corr_lists):
+        out = out.join(part, on="name", how="left")
+    return attach(out.withColumn(ALL_KEY, F.lit(0)), q, keys).drop(ALL_KEY)

@@ -342,3 +342,8 @@ SHORT_PRODUCT_NAMES_SQL = """SELECT product_name, CASE WHEN length(product_name)
 
 def rounded(df: DataFrame, digits: int, *cols: str) -> DataFrame:
     return df.select(*[rnd(c, digits).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def order_full_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete profile of the order lines: one record per column plus table meta, quality and correlations."""
+    return prof.full_profile(orders(spark, folder), ORDER_MEASURES, copy_key=ORDER_KEY)
