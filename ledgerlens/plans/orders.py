@@ -23,6 +23,7 @@ from ledgerlens.dataset import (
 )
 from ledgerlens.functions.expressions import compact_number, rnd, truncate_label
 from ledgerlens.operators import aggregates as agg
+from ledgerlens.operators import approximate
 from ledgerlens.operators import profile as prof
 from ledgerlens.operators.roles import detect_roles_frame, schema_columns
 from ledgerlens.plans.sql import ORDERS_CTE, ROW_NULLS_SQL, GRADE_SQL, SCORE_SQL
@@ -347,3 +348,21 @@ def rounded(df: DataFrame, digits: int, *cols: str) -> DataFrame:
 def order_full_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Complete profile of the order lines: one record per column plus table meta, quality and correlations."""
     return prof.full_profile(orders(spark, folder), ORDER_MEASURES, copy_key=ORDER_KEY)
+
+
+# ---------------------------------------------------------------- statistics for very large tables
+
+
+def approx_measure_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch quartiles and fences of the measure columns, rank error at most 1/10,000 of the rows."""
+    return approximate.approx_quartiles(orders(spark, folder), ORDER_MEASURES)
+
+
+def approx_column_distincts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct values of every column (exact for columns with few values)."""
+    return approximate.approx_distinct(orders(spark, folder))
+
+
+def frequent_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """Skus holding at least 1% of order lines, with their counts and shares."""
+    return approximate.heavy_hitters(orders(spark, folder), "sku", min_share=0.01)
