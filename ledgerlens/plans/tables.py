@@ -46,8 +46,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the cluster has cores.
+
+    A small file with one row group is read by one task, and every later
+    stage before the first shuffle would run on one core. Such inputs are
+    repartitioned (by ``keys`` when given, else round-robin) over the default
+    parallelism. Large tables already arrive in many partitions and pass
+    through unchanged, with no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "retail_orders")
+    return spread(read_table(spark, folder, "retail_orders"), ORDER_KEY)
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:

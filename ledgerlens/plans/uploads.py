@@ -10,14 +10,15 @@ from ledgerlens.operators import dashboard as dash
 from ledgerlens.operators import insights as ins
 from ledgerlens.operators.roles import detect_roles_frame
 from ledgerlens.plans.requests import output_folder
-from ledgerlens.plans.tables import read_table
+from ledgerlens.plans.tables import read_table, spread
 from ledgerlens.sources import uploads as up
 
 FILE_KEY = "file_id"
 
 
 def uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "uploaded_files")
+    """The raw uploads, spread by file so that files are decoded and split in parallel."""
+    return spread(read_table(spark, folder, "uploaded_files"), FILE_KEY)
 
 
 def upload_validation(spark: SparkSession, folder: str) -> DataFrame:
