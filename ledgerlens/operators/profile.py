@@ -370,30 +370,122 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
 def full_profile(
     df: DataFrame, measures: Sequence[str], copy_key: str | None = None, raw: DataFrame | None = None
 ) -> DataFrame:
-    """One record per column with the statistics of its kind, plus dataset meta, quality and correlations.
-
-    Columns: position, name, kind, non_null, nulls, null_pct; numeric
-    statistics and quartiles for measure columns; distinct, mode and
-    cardinality for text columns; first, last and span for timestamps;
-    ``correlations`` (array of (column, r)) for measures; and, repeated on every
-    row, n_rows, n_columns, score and grade of the whole table.
+    """One record per column with the statistics of its kind, plus table meta, quality and correlations.
+
+    Columns: position, name, kind, non_null, nulls, null_pct; for measure
+    columns n, sum, mean, min, max, std, skewness, kurtosis, cv, skew_label,
+    q1, median, q3, iqr, fences, outliers, outlier_pct and ``correlations``
+    (array of (column, r)); for text columns distinct, mode, mode_pct,
+    mean_length, cardinality; for timestamps first, last, span_days,
+    distinct_instants; and, on every row, n_rows, n_columns, score and grade.
+
+    Presence counts, moments, quartiles and correlations come from one wide
+    aggregate; outlier counts need its fences and take a second pass; text
+    and timestamp columns and the quality score add their own grouped passes.
     """
-    kinds = {name: kind for _, name, kind in column_kinds(df)}
-    text = [n for n, k in kinds.items() if k == CATEGORICAL]
-    stamps = [n for n, k in kinds.items() if k == DATETIME]
-    base = null_profile(df).withColumn("kind", F.element_at(F.create_map(*[x for n, k in kinds.items() for x in (F.lit(n), F.lit(k))]), F.col("name")))
-    num = numeric_stats(df, measures).withColumnRenamed("column", "name").drop("n")
-    quart = quartile_stats(df, measures).withColumnRenamed("column", "name").drop("n")
-    cat = categorical_stats(df, text).withColumnRenamed("column", "name").drop("non_null")
-    dt = datetime_stats(df, stamps).withColumnRenamed("column", "name").withColumnRenamed("distinct", "distinct_instants").drop("n")
-    corr = correlation_matrix(df, measures)
-    pairs = corr.select(F.col("col1").alias("name"), F.struct(F.col("col2").alias("column"), "r").alias("c")).unionByName(
-        corr.select(F.col("col2").alias("name"), F.struct(F.col("col1").alias("column"), "r").alias("c"))
-    )
-    corr_lists = pairs.groupBy("name").agg(F.sort_array(F.collect_list("c")).alias("correlations"))
+    kinds = column_kinds(df)
+    text = [n for _, n, k in kinds if k == CATEGORICAL]
+    stamps = [n for _, n, k in kinds if k == DATETIME]
     d, keys = keyed(df, ())
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for p, name, _ in kinds:
+        aggs.append(F.count(F.col(name)).alias(f"nn{p}"))
+    for j, c in enumerate(measures):
+        v = F.col(c).cast("double")
+        aggs += [
+            F.sum(v).alias(f"sum{j}"),
+            F.avg(v).alias(f"mean{j}"),
+            F.min(v).alias(f"min{j}"),
+            F.max(v).alias(f"max{j}"),
+            F.stddev_samp(v).alias(f"std{j}"),
+            F.skewness(v).alias(f"skew{j}"),
+            F.kurtosis(v).alias(f"kurt{j}"),
+            F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES])).alias(f"q{j}"),
+        ]
+    pairs = column_pairs(measures)
+    for k, (i, j) in enumerate(pairs):
+        aggs.append(pearson(F.col(measures[i]).cast("double"), F.col(measures[j]).cast("double")).alias(f"r{k}"))
+    wide = agg_by(d, keys, *aggs)
+    fence_cols = []
+    for j in range(len(measures)):
+        q1, q3 = F.col(f"q{j}")[0], F.col(f"q{j}")[2]
+        fence_cols += [(q1 - 1.5 * (q3 - q1)).alias(f"lo{j}"), (q3 + 1.5 * (q3 - q1)).alias(f"hi{j}")]
+    fences = wide.select(*keys, *fence_cols)
+    outs = agg_by(
+        attach(d.select(*keys, *measures), fences, keys),
+        keys,
+        *[F.count_if(outside_fences(c, j)).alias(f"out{j}") for j, c in enumerate(measures)],
+    )
     q = quality(d, keys, copy_key).select(*keys, "n_rows", "n_columns", "score", "grade")
-    out = base
-    for part in (num, quart, cat, dt, corr_lists):
-        out = out.join(part, on="name", how="left")
-    return attach(out.withColumn(ALL_KEY, F.lit(0)), q, keys).drop(ALL_KEY)
+    both = wide.join(outs, on=keys).join(q, on=keys)
+    position = {name: p for p, name, _ in kinds}
+    null_double = F.lit(None).cast("double")
+
+    def corr_list(j: int):
+        items = []
+        for k, (a, b) in enumerate(pairs):
+            if j in (a, b):
+                other = measures[b] if a == j else measures[a]
+                items.append(F.struct(F.lit(other).alias("column"), rnd(F.col(f"r{k}"), 4).alias("r")))
+        return F.array(*items) if items else F.array().cast("array<struct<column:string,r:double>>")
+
+    records = []
+    for p, name, kind in kinds:
+        j = measures.index(name) if name in measures else None
+        rec = {"position": F.lit(p), "name": F.lit(name), "kind": F.lit(kind), "non_null": F.col(f"nn{p}")}
+        if j is not None:
+            q1, med, q3 = F.col(f"q{j}")[0], F.col(f"q{j}")[1], F.col(f"q{j}")[2]
+            rec.update(
+                sum=F.col(f"sum{j}"), mean=F.col(f"mean{j}"), min=F.col(f"min{j}"), max=F.col(f"max{j}"),
+                std=F.col(f"std{j}"), skewness=F.col(f"skew{j}"), kurtosis=F.col(f"kurt{j}"),
+                q1=q1, median=med, q3=q3, outliers=F.col(f"out{j}"), correlations=corr_list(j),
+            )
+        else:
+            rec.update(
+                sum=null_double, mean=null_double, min=null_double, max=null_double, std=null_double,
+                skewness=null_double, kurtosis=null_double, q1=null_double, median=null_double, q3=null_double,
+                outliers=F.lit(None).cast("long"),
+                correlations=F.lit(None).cast("array<struct<column:string,r:double>>"),
+            )
+        records.append(rec)
+    long = both.select("_rows", "n_rows", "n_columns", "score", "grade", F.inline(F.array(*[F.struct(*[c.alias(k) for k, c in r.items()]) for r in records])))
+    nulls = F.col("_rows") - F.col("non_null")
+    is_measure = F.col("kind").isNotNull() & F.col("mean").isNotNull()
+    iqr = F.col("q3") - F.col("q1")
+    cv = F.when(F.col("mean") == 0, F.lit(0.0)).otherwise(safe_div("std", "mean"))
+    skew = rnd("skewness", 4)
+    n_measure = F.when(is_measure, F.col("non_null"))
+    out = long.select(
+        "position",
+        "name",
+        "kind",
+        "non_null",
+        nulls.alias("nulls"),
+        pct_or_zero(nulls, "_rows", 2).alias("null_pct"),
+        *[rnd(c, 4).alias(c) for c in ("sum", "mean", "min", "max", "std")],
+        skew.alias("skewness"),
+        rnd("kurtosis", 4).alias("kurtosis"),
+        F.when(is_measure, rnd(cv, 4)).alias("cv"),
+        skew_label(skew).alias("skew_label"),
+        *[rnd(c, 4).alias(c) for c in ("q1", "median", "q3")],
+        rnd(iqr, 4).alias("iqr"),
+        rnd(F.col("q1") - 1.5 * iqr, 4).alias("lower_fence"),
+        rnd(F.col("q3") + 1.5 * iqr, 4).alias("upper_fence"),
+        "outliers",
+        pct("outliers", n_measure, 2).alias("outlier_pct"),
+        "correlations",
+        "n_rows",
+        "n_columns",
+        "score",
+        "grade",
+    )
+    cat = categorical_stats(df, text).withColumnRenamed("column", "name").drop("non_null") if text else None
+    dt = (
+        datetime_stats(df, stamps).withColumnRenamed("column", "name").withColumnRenamed("distinct", "distinct_instants").drop("n")
+        if stamps
+        else None
+    )
+    for part in (cat, dt):
+        if part is not None:
+            out = out.join(part, on="name", how="left")
+    return out

@@ -35,3 +35,25 @@ PAIRS = [
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
 def test_matches_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), duckdb_over(folder), sql)
+
+
+def test_full_profile_agrees_with_single_statistics(spark, folder):
+    profile = {r["name"]: r for r in jobs.order_full_profile(spark, folder).collect()}
+    assert len(profile) == 19
+    for r in jobs.order_null_profile(spark, folder).collect():
+        p = profile[r["name"]]
+        assert (p["position"], p["non_null"], p["nulls"], p["null_pct"]) == (r["position"], r["non_null"], r["nulls"], r["null_pct"])
+    for r in jobs.order_numeric_stats(spark, folder).collect():
+        p = profile[r["column"]]
+        for k in ("mean", "min", "max", "std", "skewness", "kurtosis", "cv", "skew_label"):
+            assert p[k] == pytest.approx(r[k]) if isinstance(r[k], float) else p[k] == r[k], k
+    for r in jobs.order_quartile_stats(spark, folder).collect():
+        p = profile[r["column"]]
+        for k in ("q1", "median", "q3", "iqr", "lower_fence", "upper_fence", "outliers", "outlier_pct"):
+            assert p[k] == pytest.approx(r[k]), k
+    for r in jobs.order_categorical_stats(spark, folder).collect():
+        p = profile[r["column"]]
+        assert (p["distinct"], p["mode"], p["cardinality"]) == (r["distinct"], r["mode"], r["cardinality"])
+    q = jobs.order_quality(spark, folder).first()
+    assert profile["line_id"]["score"] == q["score"]
+    assert {c["column"] for c in profile["profit"]["correlations"]} == {"quantity", "unit_price", "discount", "sales_amount"}
