@@ -161,7 +161,12 @@ SELECT d.dataset_id, 0, 'too_short', NULL, NULL, NULL, NULL FROM (SELECT DISTINC
 
 def answer_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Last 12 observed months of sales per dataset and whether they grow."""
-    s = monthly_series(orders(spark, folder), "order_date", SALES, 12, by=BY, first_idx=1)
+    return trend_answers(orders(spark, folder))
+
+
+def trend_answers(lines: DataFrame) -> DataFrame:
+    """Last 12 observed months of sales per dataset and whether they grow."""
+    s = monthly_series(lines, "order_date", SALES, 12, by=BY, first_idx=1)
     ends = s.groupBy(DATASET_KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.min_by("value", "idx").alias("_first"), F.max_by("value", "idx").alias("_last")
     )
@@ -183,7 +188,12 @@ FROM h JOIN e USING (dataset_id)"""
 
 def answer_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, profit, margin and benchmark verdict per dataset."""
-    m = dash.profit_margin(orders(spark, folder), SALES, "profit", by=BY)
+    return profit_answers(orders(spark, folder))
+
+
+def profit_answers(lines: DataFrame) -> DataFrame:
+    """Revenue, profit, margin and benchmark verdict per dataset."""
+    m = dash.profit_margin(lines, SALES, "profit", by=BY)
     verdict = F.when(F.col("margin_pct") >= 20, "above").when(F.col("margin_pct") < 20, "below")
     return m.select(DATASET_KEY, "revenue", "profit", "margin_pct", verdict.alias("verdict"))
 
@@ -196,7 +206,12 @@ SELECT *, CASE WHEN margin_pct >= 20 THEN 'above' WHEN margin_pct < 20 THEN 'bel
 
 def answer_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Columns with missing values per dataset, most first, with duplicates, score and grade."""
-    o = orders(spark, folder)
+    return quality_answers(orders(spark, folder))
+
+
+def quality_answers(lines: DataFrame) -> DataFrame:
+    """Columns with missing values per dataset, most first, with duplicates, score and grade."""
+    o = lines
     nulls = prof.null_profile(o, by=BY).where(F.col("nulls") > 0)
     ranked = rank_within(nulls, BY, [F.col("nulls").desc(), F.col("position").asc()])
     q = prof.quality(o, by=BY, copy_key=ORDER_KEY).select(DATASET_KEY, "n_rows", "duplicate_rows", "score", "grade")
@@ -230,7 +245,12 @@ FROM q LEFT JOIN r USING (dataset_id)"""
 
 def answer_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, minimum, maximum and exact median of each measure column per dataset."""
-    o = orders(spark, folder)
+    return average_answers(orders(spark, folder))
+
+
+def average_answers(lines: DataFrame) -> DataFrame:
+    """Mean, minimum, maximum and exact median of each measure column per dataset."""
+    o = lines
     aggs = []
     for i, c in enumerate(ORDER_MEASURES):
         v = F.col(c).cast("double")
@@ -267,7 +287,12 @@ ANSWER_AVERAGES_SQL = f"""WITH {ORDERS_CTE}
 
 def answer_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """The three strongest measure-column correlations per dataset (3 dp) with a plain label."""
-    top = st.top_correlations(orders(spark, folder), ORDER_MEASURES, by=BY, k=3, min_complete=0, digits=3)
+    return correlation_answers(orders(spark, folder))
+
+
+def correlation_answers(lines: DataFrame) -> DataFrame:
+    """The three strongest measure-column correlations per dataset (3 dp) with a plain label."""
+    top = st.top_correlations(lines, ORDER_MEASURES, by=BY, k=3, min_complete=0, digits=3)
     return top.select(DATASET_KEY, "rank", "col1", "col2", "r", correlation_plain_label("r").alias("label"))
 
 
@@ -293,7 +318,12 @@ FROM p WHERE r IS NOT NULL QUALIFY rank <= 3"""
 
 def answer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Total, mean, median, minimum, maximum and sample deviation of sales per dataset (4 dp)."""
-    o = orders(spark, folder)
+    return revenue_answers(orders(spark, folder))
+
+
+def revenue_answers(lines: DataFrame) -> DataFrame:
+    """Total, mean, median, minimum, maximum and sample deviation of sales per dataset (4 dp)."""
+    o = lines
     v = F.col(SALES)
     g = o.groupBy(DATASET_KEY).agg(
         F.count(v).alias("_n"),
@@ -318,7 +348,12 @@ FROM orders GROUP BY 1 HAVING count(sales_amount) > 0"""
 
 def answer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Size, quality and the mean and maximum of the first three measure columns per dataset."""
-    o = orders(spark, folder)
+    return summary_answers(orders(spark, folder))
+
+
+def summary_answers(lines: DataFrame) -> DataFrame:
+    """Size, quality and the mean and maximum of the first three measure columns per dataset."""
+    o = lines
     q = prof.quality(o, by=BY, copy_key=ORDER_KEY)
     first3 = ORDER_MEASURES[:3]
     m = o.groupBy(DATASET_KEY).agg(

@@ -2,8 +2,8 @@
 
 Every question is classified by ordered keyword rules, its requested count
 and direction are read, and answers are computed **once per dataset** and
-joined to the questions that need them. Datasets without questions of an
-intent are pruned (semi-join) before that intent's aggregation runs.
+joined to the questions that need them. Order lines of datasets nobody asked
+about are pruned by a semi-join before any answer is aggregated.
 """
 
 from __future__ import annotations
@@ -181,33 +181,33 @@ def _metric_rows(df: DataFrame, intent: str, metrics: list[str], rank: str | Non
 
 
 def answer_table(spark: SparkSession, folder: str, classified: DataFrame) -> DataFrame:
-    """Every answer needed by the classified questions, once per dataset and intent, in long form."""
-    lines = orders(spark, folder)
-    parts = []
-
-    def need(intent: str) -> DataFrame:
-        return _needed(lines, _asked(classified, intent))
+    """Every answer the classified questions need, once per dataset and intent, in long form.
 
-    region = share_of_total(need("region_analysis"), "region", SALES, by=BY)
+    Order lines are first pruned to the datasets that have questions (one
+    semi-join); each intent's answer is then one grouped plan over them.
+    """
+    asked = classified.where(F.col("status") == "ok").select(DATASET_KEY).distinct()
+    lines = orders(spark, folder).join(asked, on=BY, how="left_semi")
+    parts = []
+    region = share_of_total(lines, "region", SALES, by=BY)
     parts.append(_metric_rows(region, "region_analysis", ["value", "share_pct"], "rank", "label"))
-    cats = share_of_total(need("category_analysis"), "category", SALES, by=BY)
+    cats = share_of_total(lines, "category", SALES, by=BY)
     parts.append(_metric_rows(cats, "category_analysis", ["value", "share_pct"], "rank", "label"))
-    sums = group_sums(need("top_n_query"), "category", SALES, BY)
+    sums = group_sums(lines, "category", SALES, BY)
     for order, direction in (("desc", F.col("value").desc()), ("asc", F.col("value").asc())):
         ranked = rank_within(sums, BY, [direction, F.col("label").asc()])
         parts.append(_metric_rows(ranked, "top_n_query", ["value"], "rank", "label").withColumn("order", F.lit(order)))
     per_ds = {
-        "trend_analysis": (per_dataset.answer_trend, ["value"], "idx", "period"),
-        "profit_analysis": (per_dataset.answer_profit, ["revenue", "profit", "margin_pct"], None, "verdict"),
-        "quality_check": (per_dataset.answer_quality, ["nulls", "null_pct", "duplicate_rows", "score"], "rank", "column"),
-        "average_stats": (per_dataset.answer_averages, ["mean", "min", "max", "median"], None, "column"),
-        "correlation_query": (per_dataset.answer_correlation, ["r"], "rank", "label"),
-        "revenue_summary": (per_dataset.answer_revenue, ["total", "mean", "median", "min", "max", "std"], None, None),
-        "summary_query": (per_dataset.answer_summary, ["n_rows", "n_columns", "null_cells", "duplicate_rows", "score"], None, None),
+        "trend_analysis": (per_dataset.trend_answers, ["value"], "idx", "period"),
+        "profit_analysis": (per_dataset.profit_answers, ["revenue", "profit", "margin_pct"], None, "verdict"),
+        "quality_check": (per_dataset.quality_answers, ["nulls", "null_pct", "duplicate_rows", "score"], "rank", "column"),
+        "average_stats": (per_dataset.average_answers, ["mean", "min", "max", "median"], None, "column"),
+        "correlation_query": (per_dataset.correlation_answers, ["r"], "rank", "label"),
+        "revenue_summary": (per_dataset.revenue_answers, ["total", "mean", "median", "min", "max", "std"], None, None),
+        "summary_query": (per_dataset.summary_answers, ["n_rows", "n_columns", "null_cells", "duplicate_rows", "score"], None, None),
     }
-    for intent, (job, metrics, rank, label) in per_ds.items():
-        asked = _asked(classified, intent).select(DATASET_KEY).distinct()
-        frame = job(spark, folder).join(asked, on=BY, how="left_semi")
+    for intent, (answers, metrics, rank, label) in per_ds.items():
+        frame = answers(lines)
         if intent == "correlation_query":
             frame = frame.withColumn("label", F.concat_ws(" ~ ", "col1", "col2"))
         parts.append(_metric_rows(frame, intent, metrics, rank, label))

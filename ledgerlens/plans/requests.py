@@ -99,7 +99,9 @@ def serve_forecasts(spark: SparkSession, folder: str, out_dir: str | None = None
         F.coalesce("method", F.lit(ts.LINEAR)).alias("method"),
         F.least(F.lit(MAX_HORIZON), F.greatest(F.lit(1), F.coalesce("periods", F.lit(DEFAULT_HORIZON)))).cast("int").alias("horizon"),
     )
-    history = monthly_measure_series(_requested_lines(spark, folder, reqs))
+    # Small (datasets x measures x 36 months) and used by both the detail write and the
+    # summary: checkpointed once so the line table is aggregated once.
+    history = monthly_measure_series(_requested_lines(spark, folder, reqs)).checkpoint(eager=True)
     keys = [DATASET_KEY, "column"]
     fit = ts.series_fit(history, keys)
     valid_target = _is_measure(F.col("target"))
@@ -176,8 +178,10 @@ def serve_outlier_scans(spark: SparkSession, folder: str, out_dir: str | None =
     """
     reqs = requests_of(spark, folder, "anomalies").select("request_id", DATASET_KEY, "target_column")
     lines = _requested_lines(spark, folder, reqs)
-    found = st.outliers(lines, ORDER_MEASURES, [ORDER_KEY], by=BY)
-    scanned = st.scanned_columns(lines, ORDER_MEASURES, by=BY)
+    # Findings and scanned columns are small (datasets x measures) and feed both the
+    # detail write and the totals: checkpointed so the lines are scanned once each.
+    found = st.outliers(lines, ORDER_MEASURES, [ORDER_KEY], by=BY).checkpoint(eager=True)
+    scanned = st.scanned_columns(lines, ORDER_MEASURES, by=BY).checkpoint(eager=True)
     per_column = scanned.join(
         found.groupBy(DATASET_KEY, "column").agg(
             F.sum(F.when(F.col("method") == st.IQR, F.col("count"))).alias("iqr"),
@@ -395,7 +399,7 @@ def serve_json_exports(spark: SparkSession, folder: str, generated_at: _dt.datet
     ds = orders_dataset(spark, folder)
     needed = reqs.select(DATASET_KEY).distinct()
     ds = dataclasses.replace(ds, df=ds.df.join(needed, on=BY, how="left_semi"))
-    fx = ins.facts(ds, BY)
+    fx = ins.facts(ds, BY).checkpoint(eager=True)
     meta = fx.select(DATASET_KEY, "n_rows", "n_columns", "null_cells", "duplicate_rows", "score", "grade")
     cards = kpis(ds, BY).groupBy(DATASET_KEY).agg(F.sort_array(F.collect_list(F.struct("pos", "kpi_id", "raw", "label", "share_pct"))).alias("kpis"))
     profile = prof.numeric_stats(ds.df, ds.measures, BY).groupBy(DATASET_KEY).agg(
