@@ -9,16 +9,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "ledgerlens") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "ledgerlens", driver_memory: str = "12g"
+) -> SparkSession:
     """A session with the settings the library is designed for.
 
     Adaptive execution re-plans joins from measured sizes and splits skewed
     partitions; the session time zone is UTC so that zone-less timestamps and
-    month boundaries are stable.
+    month boundaries are stable. In local mode the driver's heap is the
+    executors' heap, so it is sized explicitly (it only takes effect when this
+    call starts the JVM).
     """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
