@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.dataset import DATETIME, NUMERIC, column_kinds
 from ledgerlens.functions.expressions import correlation_plain_label, month_label, month_start, pct, rnd, sum0
-from ledgerlens.keys import attach
 from ledgerlens.operators import dashboard as dash
 from ledgerlens.operators import insights as ins
 from ledgerlens.operators import profile as prof

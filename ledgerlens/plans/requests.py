@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import correlation_strength, month_label, month_start, rnd, sum0
-from ledgerlens.keys import attach
 from ledgerlens.operators import insights as ins
 from ledgerlens.operators import profile as prof
 from ledgerlens.operators import statistics as st

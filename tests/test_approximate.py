@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from ledgerlens.plans import orders as jobs
 from tests.compare import duckdb_over, sql_rows
