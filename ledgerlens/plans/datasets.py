@@ -8,7 +8,7 @@ large share of all lines does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.dataset import DATETIME, NUMERIC, column_kinds
@@ -368,3 +368,75 @@ m AS (SELECT dataset_id, avg(quantity) AS quantity_mean, max(quantity)::DOUBLE A
   max(unit_price) AS unit_price_max, avg(discount) AS discount_mean, max(discount) AS discount_max FROM orders GROUP BY 1)
 SELECT dataset_id, n_rows, 19 AS n_columns, null_cells, duplicate_rows, score, quantity_mean, quantity_max,
   unit_price_mean, unit_price_max, discount_mean, discount_max FROM q JOIN m USING (dataset_id)"""
+
+
+# ---------------------------------------------------------------- further views per dataset
+
+
+def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each dataset's sales held by its top tenth of customers (at least one customer).
+
+    Customers are ranked by summed sales within their dataset (ties by
+    code); the top ceil(10% of customers) count. The ranking runs over
+    customer sums, one row per (dataset, customer), not over lines.
+    """
+    o = orders(spark, folder)
+    sums = o.where(F.col("customer_code").isNotNull()).groupBy(DATASET_KEY, "customer_code").agg(sum0(SALES).alias("value"))
+    ranked = rank_within(sums, BY, [F.col("value").desc(), F.col("customer_code").asc()], "_r")
+    counted = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(DATASET_KEY)))
+    top = F.ceil(F.col("_n") * 0.1)
+    g = counted.groupBy(DATASET_KEY).agg(
+        F.first("_n").alias("customers"),
+        F.max(top).cast("long").alias("top_customers"),
+        F.sum(F.when(F.col("_r") <= top, F.col("value")).otherwise(F.lit(0.0))).alias("_top"),
+        F.sum("value").alias("_all"),
+    )
+    return g.select(DATASET_KEY, "customers", "top_customers", pct("_top", "_all", 1).alias("top_share_pct"))
+
+
+CUSTOMER_CONCENTRATION_SQL = f"""WITH {ORDERS_CTE},
+s AS (SELECT dataset_id, customer_code, coalesce(sum(sales_amount), 0) AS value FROM orders WHERE customer_code IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY value DESC, customer_code) AS rk,
+  count(*) OVER (PARTITION BY dataset_id) AS n FROM s)
+SELECT dataset_id, any_value(n) AS customers, ceil(any_value(n) * 0.1)::BIGINT AS top_customers,
+  round_even(100 * sum(CASE WHEN rk <= ceil(n * 0.1) THEN value ELSE 0 END) / nullif(sum(value), 0), 1) AS top_share_pct
+FROM r GROUP BY 1"""
+
+
+def returns_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned lines (negative quantity) and returned sales per dataset and category."""
+    o = orders(spark, folder).where(F.col("category").isNotNull())
+    returned = F.col("quantity") < 0
+    g = o.groupBy(DATASET_KEY, "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(returned).alias("return_lines"),
+        sum0(F.when(returned, -F.col(SALES))).alias("returned_amount"),
+    )
+    return g.select(DATASET_KEY, "category", "lines", "return_lines", pct("return_lines", "lines", 2).alias("return_pct"), "returned_amount")
+
+
+RETURNS_BY_CATEGORY_SQL = f"""WITH {ORDERS_CTE}
+SELECT dataset_id, category, count(*) AS lines, count(*) FILTER (WHERE quantity < 0) AS return_lines,
+  round_even(100.0 * count(*) FILTER (WHERE quantity < 0) / count(*), 2) AS return_pct,
+  coalesce(sum(-sales_amount) FILTER (WHERE quantity < 0), 0) AS returned_amount
+FROM orders WHERE category IS NOT NULL GROUP BY ALL"""
+
+LATE_DAYS = 30
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that arrived 30 days or more after their order date, per dataset and order month."""
+    o = orders(spark, folder).where(F.col("order_date").isNotNull())
+    late = F.col("ingested_at") >= F.col("order_date") + F.expr(f"INTERVAL {LATE_DAYS} DAYS")
+    g = o.groupBy(DATASET_KEY, month_start("order_date").alias("_m")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"), sum0(F.when(late, F.col(SALES))).alias("late_amount")
+    )
+    return g.select(DATASET_KEY, month_label("_m").alias("period"), "lines", "late_lines", pct("late_lines", "lines", 2).alias("late_pct"), "late_amount")
+
+
+LATE_ARRIVALS_SQL = f"""WITH {ORDERS_CTE}
+SELECT dataset_id, strftime(date_trunc('month', order_date), '%Y-%m') AS period, count(*) AS lines,
+  count(*) FILTER (WHERE ingested_at >= order_date + INTERVAL {LATE_DAYS} DAYS) AS late_lines,
+  round_even(100.0 * count(*) FILTER (WHERE ingested_at >= order_date + INTERVAL {LATE_DAYS} DAYS) / count(*), 2) AS late_pct,
+  coalesce(sum(sales_amount) FILTER (WHERE ingested_at >= order_date + INTERVAL {LATE_DAYS} DAYS), 0) AS late_amount
+FROM orders WHERE order_date IS NOT NULL GROUP BY ALL"""

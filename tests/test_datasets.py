@@ -19,6 +19,9 @@ PAIRS = [
     (jobs.answer_correlation, jobs.ANSWER_CORRELATION_SQL),
     (jobs.answer_revenue, jobs.ANSWER_REVENUE_SQL),
     (jobs.answer_summary, jobs.ANSWER_SUMMARY_SQL),
+    (jobs.customer_concentration, jobs.CUSTOMER_CONCENTRATION_SQL),
+    (jobs.returns_by_category, jobs.RETURNS_BY_CATEGORY_SQL),
+    (jobs.late_arrivals, jobs.LATE_ARRIVALS_SQL),
 ]
 
 
