@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import correlation_strength, pct, pearson, rnd
-from ledgerlens.keys import attach, keyed, unkeyed
+from ledgerlens.keys import agg_by, attach, keyed, unkeyed
 from ledgerlens.operators.profile import QUARTILES, column_pairs, unpivot_row
 
 IQR = "IQR"
@@ -59,15 +59,6 @@ def _flags(c: str, i: int) -> tuple[Column, Column]:
     return iqr, z
 
 
-def _first_values(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], flag: str, k: int, name: str) -> DataFrame:
-    """The first ``k`` flagged values per (keys, column) in ``order_by`` order, as a 2 dp array."""
-    part = [*keys, "column"]
-    w = Window.partitionBy(*part).orderBy(*order_by)
-    first = rows.where(F.col(flag)).withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k)
-    arr = F.sort_array(F.collect_list(F.struct(F.col("_n"), rnd("value", 2).alias("v"))))
-    return first.groupBy(*part).agg(F.transform(arr, lambda s: s["v"]).alias(name))
-
-
 def outliers(
     df: DataFrame,
     columns: Sequence[str],
@@ -84,78 +75,69 @@ def outliers(
     (by..., column, position, method, n, count, pct, lower_fence,
     upper_fence, samples, severity); a column and method without outliers
     gives no row.
+
+    Plan: one wide aggregate for the statistics of every column; one pass
+    over the rows joined with them counts both kinds of outlier for every
+    column; only flagged rows are unpivoted, and the first sample values per
+    column and method come from a ``row_number`` limit applied inside each
+    partition before the shuffle.
     """
     d, keys = keyed(df, by)
     stats = distribution(d, columns, keys)
     joined = attach(d.select(*keys, *order_by, *columns), stats, keys)
+    flags = [_flags(c, i) for i, c in enumerate(columns)]
+    counts = agg_by(
+        joined,
+        keys,
+        *[x for i, (iqr, z) in enumerate(flags) for x in (F.count_if(iqr).alias(f"ci{i}"), F.count_if(z).alias(f"cz{i}"))],
+    )
+    cells = []
+    for i, c in enumerate(columns):
+        iqr, z = flags[i]
+        value = F.col(c).cast("double")
+        for method, flag in ((IQR, iqr), (ZSCORE, z)):
+            cells.append(F.struct(F.lit(c).alias("column"), F.lit(method).alias("method"), value.alias("value"), flag.alias("hit")))
+    flagged = joined.select(*keys, *order_by, F.inline(F.filter(F.array(*cells), lambda s: s["hit"])))
+    most = max(iqr_samples, z_samples)
+    part = [*keys, "column", "method"]
+    first = flagged.withColumn("_n", F.row_number().over(Window.partitionBy(*part).orderBy(*order_by))).where(F.col("_n") <= most)
+    first = first.where(F.col("_n") <= F.when(F.col("method") == IQR, iqr_samples).otherwise(z_samples))
+    arr = F.sort_array(F.collect_list(F.struct(F.col("_n"), rnd("value", 2).alias("v"))))
+    samples = first.groupBy(*part).agg(F.transform(arr, lambda x: x["v"]).alias("samples"))
     records = []
     for i, c in enumerate(columns):
-        iqr, z = _flags(c, i)
-        records.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.lit(i + 1).alias("position"),
-                F.col(c).cast("double").alias("value"),
-                iqr.alias("is_iqr"),
-                z.alias("is_z"),
-            )
-        )
-    flagged = joined.select(
-        *keys, *order_by, F.inline(F.filter(F.array(*records), lambda s: s["is_iqr"] | s["is_z"]))
-    )
-    counts = flagged.groupBy(*keys, "column").agg(
-        F.count_if("is_iqr").alias("iqr_count"), F.count_if("is_z").alias("z_count")
-    )
-    iqr_first = _first_values(flagged, keys, order_by, "is_iqr", iqr_samples, "iqr_samples")
-    z_first = _first_values(flagged, keys, order_by, "is_z", z_samples, "z_samples")
-    per_column = stats.select(
-        *unpivot_row(
-            keys,
-            [
+        for method, cnt, lo, hi in ((IQR, f"ci{i}", F.col(f"lo{i}"), F.col(f"hi{i}")), (ZSCORE, f"cz{i}", F.lit(None).cast("double"), F.lit(None).cast("double"))):
+            records.append(
                 {
                     "column": F.lit(c),
                     "position": F.lit(i + 1),
+                    "method": F.lit(method),
                     "n": F.col(f"n{i}"),
-                    "lo": F.col(f"lo{i}"),
-                    "hi": F.col(f"hi{i}"),
+                    "count": F.col(cnt),
+                    "lo": lo,
+                    "hi": hi,
                 }
-                for i, c in enumerate(columns)
-            ],
-        )
-    )
-    part = [*keys, "column"]
-    found = (
-        counts.join(per_column, on=part)
-        .join(iqr_first, on=part, how="left")
-        .join(z_first, on=part, how="left")
+            )
+    long = stats.join(counts, on=keys).select(*unpivot_row(keys, records)).where(F.col("count") > 0)
+    found = long.join(samples, on=part, how="left")
+    severity = (
+        F.when(F.col("method") == IQR, F.when(F.col("count") / F.col("n") > 0.05, "high").otherwise("low"))
+        .otherwise(F.when(F.col("count") > 5, "high").otherwise("low"))
     )
-    iqr_rows = found.where(F.col("iqr_count") > 0).select(
+    out = found.select(
         *keys,
         "column",
         "position",
-        F.lit(IQR).alias("method"),
+        "method",
         "n",
-        F.col("iqr_count").alias("count"),
-        pct("iqr_count", "n", 2).alias("pct"),
+        "count",
+        pct("count", "n", 2).alias("pct"),
         rnd("lo", 2).alias("lower_fence"),
         rnd("hi", 2).alias("upper_fence"),
-        F.col("iqr_samples").alias("samples"),
-        F.when(F.col("iqr_count") / F.col("n") > 0.05, "high").otherwise("low").alias("severity"),
+        "samples",
+        severity.alias("severity"),
     )
-    z_rows = found.where(F.col("z_count") > 0).select(
-        *keys,
-        "column",
-        "position",
-        F.lit(ZSCORE).alias("method"),
-        "n",
-        F.col("z_count").alias("count"),
-        pct("z_count", "n", 2).alias("pct"),
-        F.lit(None).cast("double").alias("lower_fence"),
-        F.lit(None).cast("double").alias("upper_fence"),
-        F.col("z_samples").alias("samples"),
-        F.when(F.col("z_count") > 5, "high").otherwise("low").alias("severity"),
-    )
-    return unkeyed(iqr_rows.unionByName(z_rows), by)
+    return unkeyed(out, by)
 
 
 def with_iqr_total(found: DataFrame, by: Sequence[str] = ()) -> DataFrame:
