@@ -18,7 +18,8 @@ def build_session(
     partitions; the session time zone is UTC so that zone-less timestamps and
     month boundaries are stable. In local mode the driver's heap is the
     executors' heap, so it is sized explicitly (it only takes effect when this
-    call starts the JVM).
+    call starts the JVM). A service runs the same query shapes again and
+    again, so the cache of generated code is enlarged to keep them all.
     """
     return (
         SparkSession.builder.master(master)
@@ -31,6 +32,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()
     )
 
