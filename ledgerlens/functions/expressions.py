@@ -163,4 +163,6 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     column yields null instead of an error under ANSI mode.
     """
     x, y = col(x), col(y)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    # Rounding error can push |r| a hair past 1; clamp, but keep an undefined r null.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))

@@ -362,7 +362,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         for k, (i, j) in enumerate(pairs)
     ]
     out = agg.select(*unpivot_row(keys, records)).select(
-        *keys, "col1", "col2", "i", "j", "n", rnd(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")), digits).alias("r")
+        *keys, "col1", "col2", "i", "j", "n", rnd("r", digits).alias("r")
     )
     return unkeyed(out, by)
 

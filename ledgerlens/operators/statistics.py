@@ -190,7 +190,7 @@ def top_correlations(
             ],
         )
     )
-    r = rnd(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r"))), digits)
+    r = rnd(F.col("r"), digits)
     valid = long.where(F.col("complete") >= min_complete).select(*keys, "complete", "col1", "col2", "i", "j", r.alias("r"))
     valid = valid.where(F.col("r").isNotNull())
     w = Window.partitionBy(*keys).orderBy(F.abs("r").desc(), "i", "j")

@@ -21,7 +21,7 @@ from ledgerlens.operators import timeseries as ts
 from ledgerlens.operators.aggregates import monthly_series, rank_within
 from ledgerlens.operators.roles import detect_roles_frame, schema_columns
 from ledgerlens.plans.orders import ORDER_ROLES_SQL
-from ledgerlens.plans.sql import GRADE_SQL, ORDERS_CTE, ROW_NULLS_SQL, SCORE_SQL
+from ledgerlens.plans.sql import GRADE_SQL, ORDERS_CTE, PEARSON_SQL, ROW_NULLS_SQL, SCORE_SQL
 from ledgerlens.plans.tables import DATASET_KEY, ORDER_KEY, ORDER_MEASURES, orders, orders_dataset, raw_orders, read_table
 
 BY = [DATASET_KEY]
@@ -302,7 +302,7 @@ def _ds_pairs_sql(digits: int) -> str:
             b = ORDER_MEASURES[j]
             parts.append(
                 f"SELECT dataset_id, '{a}' AS col1, '{b}' AS col2, {i} AS i, {j} AS j, "
-                f"round_even(CASE WHEN isnan(corr({b}, {a})) THEN NULL ELSE greatest(-1, least(1, corr({b}, {a}))) END, {digits}) AS r "
+                f"round_even({PEARSON_SQL.format(y=b, x=a)}, {digits}) AS r "
                 f"FROM orders GROUP BY 1"
             )
     return " UNION ALL ".join(parts)

@@ -26,7 +26,7 @@ from ledgerlens.operators import aggregates as agg
 from ledgerlens.operators import approximate
 from ledgerlens.operators import profile as prof
 from ledgerlens.operators.roles import detect_roles_frame, schema_columns
-from ledgerlens.plans.sql import ORDERS_CTE, ROW_NULLS_SQL, GRADE_SQL, SCORE_SQL
+from ledgerlens.plans.sql import GRADE_SQL, ORDERS_CTE, PEARSON_SQL, ROW_NULLS_SQL, SCORE_SQL
 from ledgerlens.plans.tables import (
     ORDER_KEY,
     ORDER_MEASURES,
@@ -221,7 +221,7 @@ def _pairs_sql(template: str) -> str:
 
 ORDER_CORRELATIONS_SQL = f"""WITH {ORDERS_CTE}
 {_pairs_sql("SELECT '{a}' AS col1, '{b}' AS col2, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
-            "round_even(CASE WHEN isnan(corr({b}, {a})) THEN NULL ELSE greatest(-1, least(1, corr({b}, {a}))) END, 4) AS r FROM orders")}"""
+            "round_even(" + PEARSON_SQL.replace("{y}", "{b}").replace("{x}", "{a}") + ", 4) AS r FROM orders")}"""
 
 
 # ---------------------------------------------------------------- group sums and rankings

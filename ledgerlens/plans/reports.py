@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import statistics as st
 from ledgerlens.operators import timeseries as ts
-from ledgerlens.plans.sql import ORDERS_CTE
+from ledgerlens.plans.sql import ORDERS_CTE, PEARSON_SQL
 from ledgerlens.plans.tables import ORDER_KEY, ORDER_MEASURES, orders
 
 SALES = "sales_amount"
@@ -105,7 +105,7 @@ def _corr_pairs_sql(round_digits: int = 4, group: str = "") -> str:
             sel = f"{group}, " if group else ""
             parts.append(
                 f"SELECT {sel}'{a}' AS col1, '{b}' AS col2, {i} AS i, {j} AS j, "
-                f"round_even(CASE WHEN isnan(corr({b}, {a})) THEN NULL ELSE greatest(-1, least(1, corr({b}, {a}))) END, {round_digits}) AS r "
+                f"round_even({PEARSON_SQL.format(y=b, x=a)}, {round_digits}) AS r "
                 f"FROM orders{' GROUP BY ' + group if group else ''}"
             )
     return " UNION ALL ".join(parts)

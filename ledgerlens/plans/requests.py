@@ -24,7 +24,7 @@ from ledgerlens.operators import profile as prof
 from ledgerlens.operators import statistics as st
 from ledgerlens.operators import timeseries as ts
 from ledgerlens.operators.dashboard import kpis
-from ledgerlens.plans.sql import ORDERS_CTE, ROW_NULLS_SQL, SCORE_SQL
+from ledgerlens.plans.sql import ORDERS_CTE, PEARSON_SQL, ROW_NULLS_SQL, SCORE_SQL
 from ledgerlens.plans.tables import DATASET_KEY, ORDER_KEY, ORDER_MEASURES, orders, orders_dataset, read_table
 from ledgerlens.session import checkpoint_dir
 
@@ -553,7 +553,7 @@ def _pairs_by_dataset_sql() -> str:
             b = ORDER_MEASURES[j]
             parts.append(
                 f"SELECT dataset_id, '{a}' AS col1, '{b}' AS col2, {i} AS i, {j} AS j, "
-                f"round_even(CASE WHEN isnan(corr({b}, {a})) THEN NULL ELSE greatest(-1, least(1, corr({b}, {a}))) END, 4) AS r "
+                f"round_even({PEARSON_SQL.format(y=b, x=a)}, 4) AS r "
                 f"FROM orders GROUP BY 1"
             )
     return " UNION ALL ".join(parts)

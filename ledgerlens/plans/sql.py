@@ -44,3 +44,6 @@ GRADE_SQL = """CASE WHEN {s} >= 95 THEN 'A+' WHEN {s} >= 90 THEN 'A' WHEN {s} >=
 
 SCORE_SQL = """greatest(0, round_even(100 - 40 * {nulls}::DOUBLE / greatest({cells}, 1)
   - 30 * {dups}::DOUBLE / greatest({rows}, 1), 0))::INT"""
+
+# Pearson r of two columns in [-1, 1]; null where DuckDB gives NULL or NaN (fewer than two rows, a constant side).
+PEARSON_SQL = "CASE WHEN corr({y}, {x}) IS NULL OR isnan(corr({y}, {x})) THEN NULL ELSE greatest(-1, least(1, corr({y}, {x}))) END"
