@@ -334,3 +334,21 @@ def role_view(typed: DataFrame, roles: DataFrame, keys: Sequence[str] = ("file_i
         F.max(F.when(F.col("role") == "category", F.col("text"))).alias("category"),
         F.max(F.when(F.col("role") == "region", F.col("text"))).alias("region"),
     )
+
+
+def read_csv_paths(spark, path: str, session_id: str = "files", max_rows: int | None = None) -> DataFrame:
+    """CSV files under ``path`` (a folder or glob) in the shape of stored uploads.
+
+    The files are read as bytes with Spark's binary-file source, so they go
+    through the same validation, decoding, splitting and cleaning as uploads.
+    ``file_id`` is a hash of the path.
+    """
+    raw = spark.read.format("binaryFile").load(path)
+    return raw.select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(session_id).alias("session_id"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        F.lit(max_rows).cast("int").alias("max_rows"),
+        "content",
+    )
