@@ -19,6 +19,7 @@ from ledgerlens.operators import profile as prof
 from ledgerlens.operators import statistics as st
 from ledgerlens.operators import timeseries as ts
 from ledgerlens.operators.aggregates import monthly_series, rank_within
+from ledgerlens.operators.quantiles import DISTRIBUTED, buffer_quantiles, quantile_method, wide_quantiles
 from ledgerlens.operators.roles import detect_roles_frame, schema_columns
 from ledgerlens.plans.orders import ORDER_ROLES_SQL
 from ledgerlens.plans.sql import GRADE_SQL, ORDERS_CTE, PEARSON_SQL, ROW_NULLS_SQL, SCORE_SQL
@@ -247,9 +248,17 @@ def answer_averages(spark: SparkSession, folder: str) -> DataFrame:
     return average_answers(orders(spark, folder))
 
 
+def _medians(lines: DataFrame, columns, aggs: list) -> DataFrame:
+    """Per dataset, ``aggs`` plus med{i}: the exact median of each column (buffer or distributed plan)."""
+    if quantile_method(lines) == DISTRIBUTED:
+        meds = wide_quantiles(lines, columns, [0.5], BY, prefix="_m")
+        out = lines.groupBy(DATASET_KEY).agg(*aggs).join(meds, on=BY, how="left")
+        return out.select("*", *[F.col(f"_m{i}")[0].alias(f"med{i}") for i in range(len(columns))])
+    return lines.groupBy(DATASET_KEY).agg(*aggs, *[buffer_quantiles(c, [0.5])[0].alias(f"med{i}") for i, c in enumerate(columns)])
+
+
 def average_answers(lines: DataFrame) -> DataFrame:
     """Mean, minimum, maximum and exact median of each measure column per dataset."""
-    o = lines
     aggs = []
     for i, c in enumerate(ORDER_MEASURES):
         v = F.col(c).cast("double")
@@ -258,9 +267,8 @@ def average_answers(lines: DataFrame) -> DataFrame:
             F.avg(v).alias(f"mean{i}"),
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),
-            F.percentile(v, 0.5).alias(f"med{i}"),
         ]
-    wide = o.groupBy(DATASET_KEY).agg(*aggs)
+    wide = _medians(lines, ORDER_MEASURES, aggs)
     long = wide.select(
         *prof.unpivot_row(
             BY,
@@ -322,17 +330,16 @@ def answer_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_answers(lines: DataFrame) -> DataFrame:
     """Total, mean, median, minimum, maximum and sample deviation of sales per dataset (4 dp)."""
-    o = lines
     v = F.col(SALES)
-    g = o.groupBy(DATASET_KEY).agg(
+    aggs = [
         F.count(v).alias("_n"),
         F.sum(v).alias("total"),
         F.avg(v).alias("mean"),
-        F.percentile(v, 0.5).alias("median"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.stddev_samp(v).alias("std"),
-    )
+    ]
+    g = _medians(lines, [SALES], aggs).withColumnRenamed("med0", "median")
     return g.where(F.col("_n") > 0).select(
         DATASET_KEY, *[rnd(c, 4).alias(c) for c in ("total", "mean", "median", "min", "max", "std")]
     )
