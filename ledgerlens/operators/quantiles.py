@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.keys import keyed, unkeyed
+from ledgerlens.session import checkpointed
 
 
 def exact_quantiles(
@@ -45,11 +46,8 @@ def exact_quantiles(
     group = [*keys, "column"]
     counts = values.groupBy(*group, "v").agg(F.count(F.lit(1)).alias("cnt"))
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (
-        counts.repartitionByRange(n_parts, *group, "v")
-        .sortWithinPartitions(*group, "v")
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    ranked = checkpointed(
+        counts.repartitionByRange(n_parts, *group, "v").sortWithinPartitions(*group, "v").withColumn("_pid", F.spark_partition_id())
     )
     within = Window.partitionBy("_pid", *group).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     blocks = ranked.groupBy("_pid", *group).agg(F.sum("cnt").alias("_block"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import month_label, pearson, present, rnd
 from ledgerlens.keys import agg_by, attach, keyed, unkeyed
 from ledgerlens.operators.aggregates import monthly_series
+from ledgerlens.session import checkpointed
 
 HISTORY_MONTHS = 36
 MIN_HISTORY = 6
@@ -52,14 +53,12 @@ def row_positions(df: DataFrame, order_col: str, keys: Sequence[str], name: str
     """
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n_parts, *keys, order_col).sortWithinPartitions(*keys, order_col)
-    tagged = (
+    tagged = checkpointed(
         ordered.select(
             "*",
             F.spark_partition_id().alias("_pid"),
             F.monotonically_increasing_id().alias("_mid"),
-        )
-        .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-        .checkpoint(eager=True)
+        ).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     )
     blocks = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -26,7 +26,7 @@ from ledgerlens.operators import timeseries as ts
 from ledgerlens.operators.dashboard import kpis
 from ledgerlens.plans.sql import ORDERS_CTE, PEARSON_SQL, ROW_NULLS_SQL, SCORE_SQL
 from ledgerlens.plans.tables import DATASET_KEY, ORDER_KEY, ORDER_MEASURES, orders, orders_dataset, read_table
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import checkpoint_dir, checkpointed
 
 BY = [DATASET_KEY]
 DEFAULT_TARGET = "sales_amount"
@@ -100,7 +100,7 @@ def serve_forecasts(spark: SparkSession, folder: str, out_dir: str | None = None
     )
     # Small (datasets x measures x 36 months) and used by both the detail write and the
     # summary: checkpointed once so the line table is aggregated once.
-    history = monthly_measure_series(_requested_lines(spark, folder, reqs)).checkpoint(eager=True)
+    history = checkpointed(monthly_measure_series(_requested_lines(spark, folder, reqs)))
     keys = [DATASET_KEY, "column"]
     fit = ts.series_fit(history, keys)
     valid_target = _is_measure(F.col("target"))
@@ -179,8 +179,8 @@ def serve_outlier_scans(spark: SparkSession, folder: str, out_dir: str | None =
     lines = _requested_lines(spark, folder, reqs)
     # Findings and scanned columns are small (datasets x measures) and feed both the
     # detail write and the totals: checkpointed so the lines are scanned once each.
-    found = st.outliers(lines, ORDER_MEASURES, [ORDER_KEY], by=BY).checkpoint(eager=True)
-    scanned = st.scanned_columns(lines, ORDER_MEASURES, by=BY).checkpoint(eager=True)
+    found = checkpointed(st.outliers(lines, ORDER_MEASURES, [ORDER_KEY], by=BY))
+    scanned = checkpointed(st.scanned_columns(lines, ORDER_MEASURES, by=BY))
     per_column = scanned.join(
         found.groupBy(DATASET_KEY, "column").agg(
             F.sum(F.when(F.col("method") == st.IQR, F.col("count"))).alias("iqr"),
@@ -398,7 +398,7 @@ def serve_json_exports(spark: SparkSession, folder: str, generated_at: _dt.datet
     ds = orders_dataset(spark, folder)
     needed = reqs.select(DATASET_KEY).distinct()
     ds = dataclasses.replace(ds, df=ds.df.join(needed, on=BY, how="left_semi"))
-    fx = ins.facts(ds, BY).checkpoint(eager=True)
+    fx = checkpointed(ins.facts(ds, BY))
     meta = fx.select(DATASET_KEY, "n_rows", "n_columns", "null_cells", "duplicate_rows", "score", "grade")
     cards = kpis(ds, BY).groupBy(DATASET_KEY).agg(F.sort_array(F.collect_list(F.struct("pos", "kpi_id", "raw", "label", "share_pct"))).alias("kpis"))
     profile = prof.numeric_stats(ds.df, ds.measures, BY).groupBy(DATASET_KEY).agg(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,15 +41,27 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Persistent outputs of streaming jobs and writers default to sub-folders of
-    it. Raises when it is unset: on a cluster it must name shared storage.
+    Checkpoints, persistent outputs of streaming jobs and writers go to
+    sub-folders of it. When it is unset, a single-machine (``local``) session
+    gets a new temporary folder, since every task runs on that machine; on a
+    cluster it must name shared storage, so this raises.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(str(path))
     return str(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder, with its lineage cut."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or set ``fallback`` when none is configured."""
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
