@@ -77,7 +77,7 @@ order_recommendations = _finding(ins.recommendations)
 order_digest = _finding(ins.digest)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _TRUNC = "CASE WHEN length({c}) > {n} THEN substr({c}, 1, {n} - 1) || '…' ELSE {c} END"
 

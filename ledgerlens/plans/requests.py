@@ -485,7 +485,7 @@ def analysis_json_exports(spark: SparkSession, folder: str) -> DataFrame:
     return serve_json_exports(spark, folder, latest_export_time(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _MEASURE_LIST = "(" + ", ".join(f"'{c}'" for c in ORDER_MEASURES) + ")"
 

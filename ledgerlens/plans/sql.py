@@ -1,6 +1,6 @@
-"""SQL building blocks shared by the reference SQL of the jobs.
+"""SQL building blocks shared by the result SQL of the jobs.
 
-The reference SQL states in DuckDB's dialect what a job returns, over views
+The result SQL states in DuckDB's dialect what a job returns, over views
 named like the service's tables; the tests compare each job with it.
 """
 

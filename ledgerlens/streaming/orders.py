@@ -128,7 +128,7 @@ def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return stream_monthly_revenue(spark, folder)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 
 _CLEAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 

@@ -6,7 +6,7 @@ import os
 
 from ledgerlens.operators.cleaning import clean
 from ledgerlens.sources import uploads as up
-from tests.test_fixtures import DIRTY_CSV
+from tests.test_golden import DIRTY_CSV
 
 
 def test_clean_wide_text_table(spark):

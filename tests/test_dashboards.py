@@ -1,4 +1,4 @@
-"""KPI, chart and finding jobs against reference SQL; sampled charts by their properties."""
+"""KPI, chart and finding jobs against their result SQL; sampled charts by their properties."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Per-dataset jobs against reference SQL."""
+"""Per-dataset jobs against their result SQL."""
 
 from __future__ import annotations
 

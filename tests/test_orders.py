@@ -1,4 +1,4 @@
-"""Whole-table jobs over the order lines against their reference SQL."""
+"""Whole-table jobs over the order lines against their result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Outlier, correlation, regression and forecast jobs against reference SQL and hand checks."""
+"""Outlier, correlation, regression and forecast jobs against their result SQL and hand checks."""
 
 from __future__ import annotations
 

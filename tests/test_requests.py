@@ -1,4 +1,4 @@
-"""Request-serving jobs against reference SQL, plus written outputs read back."""
+"""Request-serving jobs against their result SQL, plus written outputs read back."""
 
 from __future__ import annotations
 

@@ -56,7 +56,7 @@ def _date(cell: str):
     return None
 
 
-def reference(folder: str) -> dict:
+def python_reading(folder: str) -> dict:
     """Everything the upload jobs report, computed file by file in plain Python."""
     table = pq.read_table(os.path.join(folder, "uploaded_files.parquet")).to_pylist()
     out = {}
@@ -127,7 +127,7 @@ def reference(folder: str) -> dict:
 
 @pytest.fixture(scope="module")
 def expected(folder):
-    return reference(folder)
+    return python_reading(folder)
 
 
 def test_validation(spark, folder, expected):
