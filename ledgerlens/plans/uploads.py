@@ -11,6 +11,7 @@ from ledgerlens.operators import insights as ins
 from ledgerlens.operators.roles import detect_roles_frame
 from ledgerlens.plans.requests import output_folder
 from ledgerlens.plans.tables import read_table, spread
+from ledgerlens.session import checkpointed
 from ledgerlens.sources import uploads as up
 
 FILE_KEY = "file_id"
@@ -90,20 +91,32 @@ def upload_analysis(spark: SparkSession, folder: str, out_dir: str | None = None
     """The whole upload job: validate, parse, clean, infer kinds and roles, then analyse each accepted upload.
 
     Returns one row per upload with its status and, for accepted ones, size,
-    roles, quality, headline figures and the executive summary. The column
-    kinds, KPI cards, dashboard tables and findings of every upload are
-    written under ``out_dir``.
+    roles, quality, headline figures and the executive summary. Under
+    ``out_dir`` it stores the typed cells of every upload, one row per upload
+    row with its role values, and the column kinds, KPI cards, chart tables and
+    recommendations of every upload.
+
+    The uploads are decoded and split once: the raw cells and the small
+    per-column and per-upload frames are checkpointed, and the stored tables
+    are read back, so the later steps never return to the raw bytes.
     """
     files = uploaded_files(spark, folder)
     checked = up.validate(files).select(FILE_KEY, "session_id", "file_name", "status")
-    _, cells, kinds = _cleaning(spark, folder)
-    typed = up.typed_cells(cells, kinds)
-    roles = detect_roles_frame(kinds, [FILE_KEY])
-    quality = up.upload_quality(typed, kinds)
-    view = up.role_view(typed, roles)
+    names = up.normalized_names(up.scanned_files(files))
+    cells = checkpointed(up.raw_cells(up.scanned_lines(files)))
+    kinds = checkpointed(up.column_kinds(cells, names))
+    roles = checkpointed(detect_roles_frame(kinds, [FILE_KEY]))
+    if out_dir is None:
+        out_dir = output_folder(spark, "upload_analysis")
+    up.typed_cells(cells, kinds).write.mode("errorifexists").parquet(f"{out_dir}/cells")
+    typed = spark.read.parquet(f"{out_dir}/cells")
+    up.role_view(typed, roles).write.mode("errorifexists").parquet(f"{out_dir}/role_rows")
+    view = spark.read.parquet(f"{out_dir}/role_rows")
+    quality = checkpointed(up.upload_quality(typed, kinds))
     ds = Dataset(df=view, roles=UPLOAD_ROLES, measures=("revenue", "profit"), order_by=("row_no",))
     by = [FILE_KEY]
-    fx = ins.facts(ds, by).select(
+    facts = checkpointed(ins.facts(ds, by))
+    fx = facts.select(
         FILE_KEY,
         F.col("total").alias("total_revenue"),
         F.col("profit").alias("total_profit"),
@@ -111,16 +124,14 @@ def upload_analysis(spark: SparkSession, folder: str, out_dir: str | None = None
         F.col("top").alias("top_category"),
         F.col("leader").alias("best_region"),
     )
-    summary = ins.executive_summary(ds, by).groupBy(FILE_KEY).agg(
+    summary = ins.executive_summary(ds, by, facts).groupBy(FILE_KEY).agg(
         F.sort_array(F.collect_list(F.struct("pos", "topic", "subject", "value", "verdict"))).alias("summary")
     )
-    if out_dir is None:
-        out_dir = output_folder(spark, "upload_analysis")
     kinds.write.mode("errorifexists").parquet(f"{out_dir}/column_kinds")
     dash.kpis(ds, by).write.mode("errorifexists").parquet(f"{out_dir}/kpis")
     dash.chart_category_revenue(ds, by).write.mode("errorifexists").parquet(f"{out_dir}/chart_category_revenue")
     dash.chart_monthly_revenue(ds, by).write.mode("errorifexists").parquet(f"{out_dir}/chart_monthly_revenue")
-    ins.recommendations(ds, by).write.mode("errorifexists").parquet(f"{out_dir}/recommendations")
+    ins.recommendations(ds, by, facts).write.mode("errorifexists").parquet(f"{out_dir}/recommendations")
     analysed = (
         quality.join(roles, on=FILE_KEY, how="left")
         .join(fx, on=FILE_KEY, how="left")
