@@ -74,7 +74,8 @@ def null_profile(df: DataFrame, by: Sequence[str] = (), digits: int = 2) -> Data
 
 
 def _null_cells_per_row(cols: Sequence[str]) -> Column:
-    return sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0).cast("long"))
+    """Missing cells of a row, as one SQL expression (one call to build, however wide the table)."""
+    return F.expr(" + ".join(f"CAST(`{c}` IS NULL AS BIGINT)" for c in cols) or "CAST(0 AS BIGINT)")
 
 
 def row_quality_counts(df: DataFrame, by: Sequence[str] = (), copy_key: str | None = None) -> DataFrame:

@@ -103,19 +103,23 @@ def exact_quantiles(
 
 BUFFER = "buffer"
 DISTRIBUTED = "distributed"
-# Inputs with more partitions than this many per core count as large.
-LARGE_INPUT_PARTITIONS_PER_CORE = 4
+# Inputs estimated above this size use the distributed plan.
+LARGE_INPUT_BYTES = 8 * 1024**3
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes, pruned to the columns read); no job runs."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def quantile_method(df: DataFrame) -> str:
     """'distributed' for large inputs, 'buffer' (Spark's ``percentile``) for small ones.
 
-    A table read in many more partitions than the cluster has cores is large
-    enough for one group's distinct values to overflow a single task; a small
-    table is answered faster by the one-pass buffer.
+    An input estimated above ``LARGE_INPUT_BYTES`` may hold a group whose
+    distinct values overflow a single task; a smaller one is answered faster
+    by the one-pass buffer.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return DISTRIBUTED if df.rdd.getNumPartitions() > LARGE_INPUT_PARTITIONS_PER_CORE * cores else BUFFER
+    return DISTRIBUTED if estimated_bytes(df) > LARGE_INPUT_BYTES else BUFFER
 
 
 def buffer_quantiles(column, probs: Sequence[float]):

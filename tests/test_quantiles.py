@@ -14,10 +14,11 @@ from ledgerlens.plans import orders as jobs
 MEASURES = list(jobs.ORDER_MEASURES)
 
 
-def _many_partitions(df):
-    """The same rows in enough partitions to count as a large input."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(4 * cores + 8)
+def _as_large(monkeypatch):
+    """Make every input count as large, so the distributed plan runs on the test tables."""
+    from ledgerlens.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "LARGE_INPUT_BYTES", -1)
 
 
 @pytest.mark.parametrize("by", [[], ["dataset_id"]])
@@ -42,21 +43,22 @@ def test_small_rows_with_ties_and_nulls(spark):
     assert {r["g"]: r["q"] for r in ref.collect()} == {g: q for g, (_, q) in got.items()}
 
 
-def test_operators_agree_across_plans(spark, folder):
-    small = jobs.orders(spark, folder)
-    large = _many_partitions(small)
-    assert quantile_method(small) == BUFFER and quantile_method(large) == DISTRIBUTED
+def test_operators_agree_across_plans(spark, folder, monkeypatch):
+    df = jobs.orders(spark, folder)
+    assert quantile_method(df) == BUFFER
     key = lambda r: tuple(str(x) for x in r)
-    assert sorted(prof.quartile_stats(small, MEASURES).collect(), key=key) == sorted(prof.quartile_stats(large, MEASURES).collect(), key=key)
-    a = sorted(st.outliers(small, MEASURES, ["line_id"], by=["dataset_id"]).collect(), key=key)
-    b = sorted(st.outliers(large, MEASURES, ["line_id"], by=["dataset_id"]).collect(), key=key)
-    assert a == b
-    avg_a = {(r["dataset_id"], r["column"]): r for r in per_dataset.average_answers(small).collect()}
-    avg_b = {(r["dataset_id"], r["column"]): r for r in per_dataset.average_answers(large).collect()}
+    quart_a = sorted(prof.quartile_stats(df, MEASURES).collect(), key=key)
+    out_a = sorted(st.outliers(df, MEASURES, ["line_id"], by=["dataset_id"]).collect(), key=key)
+    avg_a = {(r["dataset_id"], r["column"]): r for r in per_dataset.average_answers(df).collect()}
+    pa = {r["name"]: (r["q1"], r["median"], r["q3"], r["outliers"]) for r in prof.full_profile(df, MEASURES).collect()}
+    _as_large(monkeypatch)
+    assert quantile_method(df) == DISTRIBUTED
+    assert sorted(prof.quartile_stats(df, MEASURES).collect(), key=key) == quart_a
+    assert sorted(st.outliers(df, MEASURES, ["line_id"], by=["dataset_id"]).collect(), key=key) == out_a
+    avg_b = {(r["dataset_id"], r["column"]): r for r in per_dataset.average_answers(df).collect()}
     assert avg_a.keys() == avg_b.keys()
     for k, r in avg_a.items():
         assert (r["min"], r["max"], r["median"]) == (avg_b[k]["min"], avg_b[k]["max"], avg_b[k]["median"])
         assert r["mean"] == pytest.approx(avg_b[k]["mean"], rel=1e-12)
-    pa = {r["name"]: (r["q1"], r["median"], r["q3"], r["outliers"]) for r in prof.full_profile(small, MEASURES).collect()}
-    pb = {r["name"]: (r["q1"], r["median"], r["q3"], r["outliers"]) for r in prof.full_profile(large, MEASURES).collect()}
+    pb = {r["name"]: (r["q1"], r["median"], r["q3"], r["outliers"]) for r in prof.full_profile(df, MEASURES).collect()}
     assert pa == pb
