@@ -447,3 +447,50 @@ SELECT dataset_id, strftime(date_trunc('month', order_date), '%Y-%m') AS period,
   round_even(100.0 * count(*) FILTER (WHERE ingested_at >= order_date + INTERVAL {LATE_DAYS} DAYS) / count(*), 2) AS late_pct,
   coalesce(sum(sales_amount) FILTER (WHERE ingested_at >= order_date + INTERVAL {LATE_DAYS} DAYS), 0) AS late_amount
 FROM orders WHERE order_date IS NOT NULL GROUP BY ALL"""
+
+
+def segment_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and lines per dataset, customer segment and channel, with each cell's share of the dataset's sales."""
+    o = orders(spark, folder).where(F.col("customer_segment").isNotNull() & F.col("channel").isNotNull())
+    cells = o.groupBy(DATASET_KEY, "customer_segment", "channel").agg(sum0(SALES).alias("value"), F.count(F.lit(1)).alias("lines"))
+    totals = orders(spark, folder).groupBy(DATASET_KEY).agg(sum0(SALES).alias("_total"))
+    return cells.join(totals, on=BY).select(
+        DATASET_KEY, "customer_segment", "channel", "value", "lines", pct("value", "_total", 1).alias("share_pct")
+    )
+
+
+SEGMENT_CHANNEL_MIX_SQL = f"""WITH {ORDERS_CTE},
+t AS (SELECT dataset_id, coalesce(sum(sales_amount), 0) AS total FROM orders GROUP BY 1)
+SELECT o.dataset_id, customer_segment, channel, coalesce(sum(sales_amount), 0) AS value, count(*) AS lines,
+  round_even(100 * coalesce(sum(sales_amount), 0) / nullif(any_value(total), 0), 1) AS share_pct
+FROM orders o JOIN t USING (dataset_id) WHERE customer_segment IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2, 3"""
+
+def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit margin per dataset, category and discount band: profit / sales * 100 at 1 dp.
+
+    Bands: none (0), up to 10% (above 0, below 0.10), 10-25% (0.10 to below
+    0.25), 25-50% (0.25 to 0.5); discounts outside 0..0.5 are left out.
+    """
+    o = orders(spark, folder).where(F.col("category").isNotNull() & F.col("discount").isNotNull())
+    d = F.col("discount")
+    band = (
+        F.when(d == 0, F.lit("none"))
+        .when((d > 0) & (d < 0.10), F.lit("up to 10%"))
+        .when((d >= 0.10) & (d < 0.25), F.lit("10-25%"))
+        .when((d >= 0.25) & (d <= 0.5), F.lit("25-50%"))
+    )
+    g = o.groupBy(DATASET_KEY, "category", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("lines"), sum0(SALES).alias("sales"), sum0("profit").alias("profit")
+    )
+    return g.where(F.col("band").isNotNull()).select(
+        DATASET_KEY, "category", "band", "lines", "sales", "profit", pct("profit", "sales", 1).alias("margin_pct")
+    )
+
+
+DISCOUNT_EFFECT_SQL = f"""WITH {ORDERS_CTE},
+b AS (SELECT *, CASE WHEN discount = 0 THEN 'none' WHEN discount > 0 AND discount < 0.10 THEN 'up to 10%'
+  WHEN discount >= 0.10 AND discount < 0.25 THEN '10-25%' WHEN discount >= 0.25 AND discount <= 0.5 THEN '25-50%' END AS band
+  FROM orders WHERE category IS NOT NULL AND discount IS NOT NULL)
+SELECT dataset_id, category, band, count(*) AS lines, coalesce(sum(sales_amount), 0) AS sales, coalesce(sum(profit), 0) AS profit,
+  round_even(100 * coalesce(sum(profit), 0) / nullif(coalesce(sum(sales_amount), 0), 0), 1) AS margin_pct
+FROM b WHERE band IS NOT NULL GROUP BY ALL"""

@@ -24,6 +24,7 @@ def test_roles_from_names_on_order_lines(spark, folder):
 
 
 def test_revenue_falls_back_to_largest_sum_and_overrides_apply(spark):
+    # Made up for the test: no column name suggests revenue.
     rows = [(1, 10.0, 500.0, "a", dt.datetime(2024, 1, 1)), (2, 20.0, 700.0, "b", dt.datetime(2024, 2, 1))]
     df = spark.createDataFrame(rows, "id long, cost double, score double, label string, seen timestamp_ntz")
     ds = Dataset.from_frame(df)

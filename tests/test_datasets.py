@@ -22,6 +22,8 @@ PAIRS = [
     (jobs.customer_concentration, jobs.CUSTOMER_CONCENTRATION_SQL),
     (jobs.returns_by_category, jobs.RETURNS_BY_CATEGORY_SQL),
     (jobs.late_arrivals, jobs.LATE_ARRIVALS_SQL),
+    (jobs.segment_channel_mix, jobs.SEGMENT_CHANNEL_MIX_SQL),
+    (jobs.discount_effect, jobs.DISCOUNT_EFFECT_SQL),
 ]
 
 

@@ -32,7 +32,8 @@ def test_matches_sql_on_odd_rows(spark, job, sql):
     assert_same(job(spark, odd), duckdb_over(odd), sql)
 
 
-# Sample questions with the intent and count each must get; the last ones probe edge cases.
+# Made up for the test: sample questions with the intent and count each must get;
+# the last ones probe edge cases.
 CASES = [
     ("Which region has highest revenue?", "region_analysis", None, False),
     ("Top 5 categories", "category_analysis", 5, False),
