@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import month_label, month_start, pct, present, sum0
 from ledgerlens.keys import attach, keyed, unkeyed
+from ledgerlens.operators.positions import row_positions
+from ledgerlens.operators.quantiles import LARGE_INPUT_BYTES, estimated_bytes
 
 # Most distinct values a cross tab pivots into columns; more is rejected rather than truncated.
 MAX_PIVOT_VALUES = 10_000
@@ -114,12 +116,22 @@ def share_of_total(df: DataFrame, key: str, value: str, by: Sequence[str] = (),
     """Every key's summed value with rank and percent share (1 dp) of the grand total.
 
     The total includes rows whose key is null. Returns (by..., rank, label, value, share_pct).
+    A top-N ranking uses a window limited to N rows per partition; a full
+    ranking of a large input uses range-partitioned positions instead.
     """
     d, keys = keyed(df, by)
     sums = d.groupBy(*keys, key).agg(sum0(value).alias("value"))
     totals = sums.groupBy(*keys).agg(F.sum("value").alias("_total"))
     labelled = sums.where(F.col(key).isNotNull()).select(*keys, F.col(key).cast("string").alias("label"), "value")
-    ranked = rank_within(labelled, keys, [F.col("value").desc(), F.col("label").asc()])
+    if n is None and estimated_bytes(labelled) > LARGE_INPUT_BYTES:
+        # A full ranking of a large input: positions from a range partitioning, so no
+        # task holds all keys of one group.
+        order = F.struct((-F.col("value")).alias("v"), F.col("label").alias("l"))
+        ranked = row_positions(labelled.withColumn("_ord", order), "_ord", keys, "_pos").select(
+            *keys, "label", "value", (F.col("_pos") + 1).cast("int").alias("rank")
+        )
+    else:
+        ranked = rank_within(labelled, keys, [F.col("value").desc(), F.col("label").asc()])
     if n is not None:
         ranked = ranked.where(F.col("rank") <= n)
     out = attach(ranked, totals, keys).select(

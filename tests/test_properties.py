@@ -59,3 +59,12 @@ def test_forecast_band_contains_value(spark, values):
     for method in ts.METHODS:
         for r in ts.forecast(series, method).collect():
             assert r["lower"] <= r["value"] <= r["upper"]
+
+
+def test_full_ranking_by_positions_equals_window(spark, folder, monkeypatch):
+    base = jobs.orders(spark, folder)
+    key = lambda r: tuple(str(x) for x in r)
+    by_window = sorted(agg.share_of_total(base, "product_name", "sales_amount", by=["dataset_id"]).collect(), key=key)
+    monkeypatch.setattr(agg, "LARGE_INPUT_BYTES", -1)
+    by_positions = sorted(agg.share_of_total(base, "product_name", "sales_amount", by=["dataset_id"]).collect(), key=key)
+    assert by_positions == by_window
