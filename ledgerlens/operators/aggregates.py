@@ -37,6 +37,21 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str =
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
+def full_rank(df: DataFrame, keys: Sequence[str], descending: bool = True, name: str = "rank") -> DataFrame:
+    """Rank every (label, value) row of each group: by value (descending or ascending), ties by label.
+
+    Small inputs use a window per group. Inputs estimated above
+    ``LARGE_INPUT_BYTES`` use range-partitioned positions, so no task holds
+    all keys of one group.
+    """
+    if estimated_bytes(df) <= LARGE_INPUT_BYTES:
+        value = F.col("value").desc() if descending else F.col("value").asc()
+        return rank_within(df, keys, [value, F.col("label").asc()], name)
+    order = F.struct((-F.col("value") if descending else F.col("value")).alias("v"), F.col("label").alias("l"))
+    placed = row_positions(df.withColumn("_ord", order), "_ord", keys, "_pos")
+    return placed.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_ord", "_pos")
+
+
 def group_sum(
     df: DataFrame, key: str, value: str, n: int = 10, ascending: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -123,17 +138,10 @@ def share_of_total(df: DataFrame, key: str, value: str, by: Sequence[str] = (),
     sums = d.groupBy(*keys, key).agg(sum0(value).alias("value"))
     totals = sums.groupBy(*keys).agg(F.sum("value").alias("_total"))
     labelled = sums.where(F.col(key).isNotNull()).select(*keys, F.col(key).cast("string").alias("label"), "value")
-    if n is None and estimated_bytes(labelled) > LARGE_INPUT_BYTES:
-        # A full ranking of a large input: positions from a range partitioning, so no
-        # task holds all keys of one group.
-        order = F.struct((-F.col("value")).alias("v"), F.col("label").alias("l"))
-        ranked = row_positions(labelled.withColumn("_ord", order), "_ord", keys, "_pos").select(
-            *keys, "label", "value", (F.col("_pos") + 1).cast("int").alias("rank")
-        )
+    if n is None:
+        ranked = full_rank(labelled, keys)
     else:
-        ranked = rank_within(labelled, keys, [F.col("value").desc(), F.col("label").asc()])
-    if n is not None:
-        ranked = ranked.where(F.col("rank") <= n)
+        ranked = rank_within(labelled, keys, [F.col("value").desc(), F.col("label").asc()]).where(F.col("rank") <= n)
     out = attach(ranked, totals, keys).select(
         *keys, "rank", "label", "value", pct("value", "_total", 1).alias("share_pct")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import questions as q
-from ledgerlens.operators.aggregates import group_sums, rank_within, share_of_total
+from ledgerlens.operators.aggregates import full_rank, group_sums, share_of_total
 from ledgerlens.plans import datasets as per_dataset
 from ledgerlens.plans.sql import ORDERS_CTE
 from ledgerlens.plans.tables import DATASET_KEY, orders, read_table
@@ -124,8 +124,7 @@ def answer_top_n(spark: SparkSession, folder: str) -> DataFrame:
     """N best or worst categories (default five) of the asked dataset by sales."""
     asked = _asked(classify(questions(spark, folder)), "top_n_query")
     sums = group_sums(_needed(orders(spark, folder), asked), "category", SALES, BY)
-    ranked = rank_within(sums, BY, [F.col("value").desc(), F.col("label").asc()], "_down")
-    ranked = rank_within(ranked, BY, [F.col("value").asc(), F.col("label").asc()], "_up")
+    ranked = full_rank(full_rank(sums, BY, descending=True, name="_down"), BY, descending=False, name="_up")
     joined = asked.join(ranked, on=BY).select(
         "question_id", F.when(F.col("ascending"), F.col("_up")).otherwise(F.col("_down")).alias("rank"), "label", "value", "n"
     )
@@ -194,8 +193,8 @@ def answer_table(spark: SparkSession, folder: str, classified: DataFrame) -> Dat
     cats = share_of_total(lines, "category", SALES, by=BY)
     parts.append(_metric_rows(cats, "category_analysis", ["value", "share_pct"], "rank", "label"))
     sums = group_sums(lines, "category", SALES, BY)
-    for order, direction in (("desc", F.col("value").desc()), ("asc", F.col("value").asc())):
-        ranked = rank_within(sums, BY, [direction, F.col("label").asc()])
+    for order, descending in (("desc", True), ("asc", False)):
+        ranked = full_rank(sums, BY, descending=descending)
         parts.append(_metric_rows(ranked, "top_n_query", ["value"], "rank", "label").withColumn("order", F.lit(order)))
     per_ds = {
         "trend_analysis": (per_dataset.trend_answers, ["value"], "idx", "period"),

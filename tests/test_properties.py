@@ -68,3 +68,12 @@ def test_full_ranking_by_positions_equals_window(spark, folder, monkeypatch):
     monkeypatch.setattr(agg, "LARGE_INPUT_BYTES", -1)
     by_positions = sorted(agg.share_of_total(base, "product_name", "sales_amount", by=["dataset_id"]).collect(), key=key)
     assert by_positions == by_window
+
+
+def test_both_direction_ranks_by_positions_equal_window(spark, folder, monkeypatch):
+    sums = agg.group_sums(jobs.orders(spark, folder), "category", "sales_amount", ["dataset_id"])
+    key = lambda r: tuple(str(x) for x in r)
+    by_window = {d: sorted(agg.full_rank(sums, ["dataset_id"], descending=d).collect(), key=key) for d in (True, False)}
+    monkeypatch.setattr(agg, "LARGE_INPUT_BYTES", -1)
+    for d in (True, False):
+        assert sorted(agg.full_rank(sums, ["dataset_id"], descending=d).collect(), key=key) == by_window[d]
