@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 
 # Split pattern of the vocabulary: merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 250_000
-MAX_CACHED_PIECES = 300_000
+MAX_STATES = 300_000
+MAX_CACHED_PIECES = 400_000
 _START = -1
+_MARKS = frozenset(".,;:!?")  # never part of the piece of the word before
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -130,24 +132,56 @@ class BpeTransducer:
         return out
 
 
-class TextEncoder(dict):
-    """Token ids (little-endian unsigned 32-bit) of whole texts; remembers frequent pieces."""
+class PieceCache(dict):
+    """Packed ids (little-endian unsigned 32-bit) of frequent pieces."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer = BpeTransducer(ranks)
-        self.split = regex.compile(pattern).findall
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.transducer.encode_piece(piece.encode()), dtype="<u4").tobytes()
         if len(piece) <= 64:
+            if len(self) >= MAX_CACHED_PIECES:
+                self.clear()
             self[piece] = ids
         return ids
 
+
+class TextEncoder(dict):
+    """Packed token ids of whole texts.
+
+    A space before other text always starts a new piece, so a text is looked
+    up word by word: the dictionary maps a word to the ids of a space and that
+    word. Texts with wider gaps are split by the pattern as a whole.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        super().__init__()
+        self.pieces = PieceCache(ranks)
+        self.split = regex.compile(pattern).findall
+        self.wide_gap = re.compile(r" (?:\s|\Z)").search
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            if len(self) >= MAX_CACHED_PIECES:
+                self.clear()
+            ids = np.array(self.pieces.transducer.encode_piece(f" {word}".encode()), dtype="<u4").tobytes()
+            if len(word) <= 64:
+                self[word] = ids
+            return ids
+        if word[:-1].isalpha() and word[-1] in _MARKS:
+            return self[word[:-1]] + self.pieces[word[-1]]
+        return self._whole(" " + word)
+
     def encode(self, text: str) -> bytes:
-        if len(self) > MAX_CACHED_PIECES:
-            self.clear()
-        return b"".join(map(self.__getitem__, self.split(text)))
+        if self.wide_gap(text):
+            return self._whole(text)
+        first, *words = text.split(" ")
+        return self._whole(first) + b"".join(map(self.__getitem__, words))
 
 
 class StreamDecoder:
@@ -180,7 +214,7 @@ def _coder(shared) -> tuple[TextEncoder, dict[int, bytes]]:
     """This worker process's encoder for a broadcast vocabulary, built once."""
     if shared.coder_id not in _coders:
         encoder = TextEncoder(shared.ranks.value)
-        _coders[shared.coder_id] = (encoder, encoder.transducer.tokens)
+        _coders[shared.coder_id] = (encoder, encoder.pieces.transducer.tokens)
     return _coders[shared.coder_id]
 
 
