@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language, pages, tokens
+from ledgerlens.llm import language, leaks, lines, pages, shards, tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -49,3 +49,33 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | No
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str, n_shards: int = 40) -> DataFrame:
+    """Every document in one of ``n_shards`` shards of equal row counts and equal source mixture."""
+    rows = read_table(spark, folder, "documents").select(
+        "doc_id",
+        "source",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"),
+    )
+    placed = shards.interleave(rows, F.col("source"), ["doc_id", "size", "text_crc32"], n_shards)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many sources repeat."""
+    return lines.remove_widespread_lines(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and share of the match."""
+    return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
