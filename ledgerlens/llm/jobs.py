@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language, leaks, lines, pages, shards, tokens
+from ledgerlens.llm import identifiers, language, leaks, lines, pages, shards, tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -79,3 +79,19 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the place and share of the match."""
     return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by format, and all spans."""
+    found = identifiers.find_identifiers(read_table(spark, folder, "documents"), ["doc_id"])
+    base = F.filter("spans", lambda s: s["rank"] < len(identifiers.KINDS))
+
+    def count(rank: int) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[count(rank).alias(f"n_{kind}") for rank, kind in enumerate(identifiers.KINDS)],
+        F.sha2(identifiers.describe(base), 256).alias("base_sha256"),
+        identifiers.describe(F.col("spans")).alias("spans"),
+    )
