@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import identifiers, language, leaks, lines, pages, shards, tokens
+from ledgerlens.llm import identifiers, language, leaks, lines, pages, shards, similar, tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -95,3 +95,8 @@ def document_identifiers(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(identifiers.describe(base), 256).alias("base_sha256"),
         identifiers.describe(F.col("spans")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return similar.link_similar(read_table(spark, folder, "documents"))
