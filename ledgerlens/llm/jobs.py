@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import identifiers, language, leaks, lines, pages, shards, similar, tokens
+from ledgerlens.llm import identifiers, language, leaks, lines, neighbours, pages, shards, similar, tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -100,3 +100,9 @@ def document_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return similar.link_similar(read_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str, every: int = 100) -> DataFrame:
+    """The 10 nearest vectors of every vector whose id is divisible by ``every``."""
+    rows = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % every == 0))
