@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import identifiers, language, leaks, lines, neighbours, pages, shards, similar, tokens
+from ledgerlens.llm import identifiers, language, leaks, lines, neighbours, pages, passages, shards, similar, tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -106,3 +106,8 @@ def vector_neighbours(spark: SparkSession, folder: str, every: int = 100) -> Dat
     """The 10 nearest vectors of every vector whose id is divisible by ``every``."""
     rows = read_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % every == 0))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 or more words that several documents hold."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
