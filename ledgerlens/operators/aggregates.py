@@ -19,9 +19,6 @@ from ledgerlens.keys import attach, keyed, unkeyed
 from ledgerlens.operators.positions import row_positions
 from ledgerlens.operators.quantiles import LARGE_INPUT_BYTES, estimated_bytes
 
-# Most distinct values a cross tab pivots into columns; more is rejected rather than truncated.
-MAX_PIVOT_VALUES = 10_000
-
 
 def group_sums(df: DataFrame, key: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Sum of ``value`` per non-null ``key`` (and ``by`` keys): (by..., label, value)."""
@@ -110,21 +107,16 @@ def monthly_trend(df: DataFrame, date: str, value: str, last_n: int = 18, by: Se
 def cross_tab(df: DataFrame, row: str, column: str, value: str) -> DataFrame:
     """Sum of ``value`` for every pair of a ``row`` value and a ``column`` value; absent pairs are 0.
 
-    A pivot: the distinct column values (at most ``MAX_PIVOT_VALUES``) become
-    columns of one grouped aggregate, which is then turned back into long form.
+    The grid is made of the labels that the summed pairs hold, so it is as
+    large as the result and no label passes through the driver.
     """
-    rows = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    values = [r[0] for r in rows.select(column).distinct().orderBy(column).limit(MAX_PIVOT_VALUES + 1).collect()]
-    if len(values) > MAX_PIVOT_VALUES:
-        raise ValueError(f"cross_tab: {column} has more than {MAX_PIVOT_VALUES} distinct values")
-    if not values:
-        return rows.select(F.col(row), F.col(column), F.lit(0.0).alias("value")).limit(0)
-    wide = rows.groupBy(row).pivot(column, values).agg(F.sum(value)).toDF(row, *[f"_c{i}" for i in range(len(values))])
-    cells = [
-        F.struct(F.lit(v).cast(df.schema[column].dataType).alias(column), F.coalesce(F.col(f"_c{i}"), F.lit(0.0)).cast("double").alias("value"))
-        for i, v in enumerate(values)
-    ]
-    return wide.select(row, F.inline(F.array(*cells)))
+    pairs = (
+        df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
+        .groupBy(row, column)
+        .agg(F.sum(value).cast("double").alias("value"))
+    )
+    grid = pairs.select(row).distinct().crossJoin(pairs.select(column).distinct())
+    return grid.join(pairs, [row, column], "left").select(row, column, F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
 def share_of_total(df: DataFrame, key: str, value: str, by: Sequence[str] = (), n: int | None = None) -> DataFrame:

@@ -80,13 +80,13 @@ def approx_distinct(df: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int =
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
-    """(key, approx_count, share_pct) for keys holding at least ``min_share`` of all rows.
+    """(key, approx_count, share_pct) for non-null keys holding at least ``min_share`` of all rows.
 
     Counts are combined inside each partition before the shuffle, so a key
     holding a large share of rows costs one row per partition. The row total
     (read from file footers for Parquet) sets the threshold.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("approx_count"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("approx_count"))
     rows = df.count()
     return counts.where(F.col("approx_count") >= F.lit(min_share * rows)).select(
         key, "approx_count", (F.col("approx_count") * 100.0 / F.lit(max(rows, 1))).alias("share_pct")

@@ -53,8 +53,8 @@ def null_profile(df: DataFrame, by: Sequence[str] = (), digits: int = 2) -> Data
     """Per column: non_null, nulls and null_pct of rows (0 when there are no rows)."""
     d, keys = keyed(df, by)
     cols = [c for c in df.columns if c not in by]
-    agg = d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)]
+    agg = agg_by(
+        d, keys, F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)]
     )
     records = [
         {"position": F.lit(i + 1), "name": F.lit(c), "non_null": F.col(f"_nn{i}"), "_rows": F.col("_rows")}
@@ -355,7 +355,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     for k, (i, j) in enumerate(pairs):
         x, y = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
         aggs += [F.count_if(x.isNotNull() & y.isNotNull()).alias(f"n{k}"), pearson(x, y).alias(f"r{k}")]
-    agg = d.groupBy(*keys).agg(*aggs)
+    agg = agg_by(d, keys, *aggs)
     records = [
         {
             "col1": F.lit(columns[i]),

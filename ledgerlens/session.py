@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -20,7 +21,8 @@ def build_session(
     month boundaries are stable. In local mode the driver's heap is the
     executors' heap, so it is sized explicitly (it only takes effect when this
     call starts the JVM). A service runs the same query shapes again and
-    again, so the cache of generated code is enlarged to keep them all.
+    again, so the cache of generated code is enlarged to keep them all. Streams
+    keep their state in RocksDB, on disk, since it grows with the lines seen.
     """
     return (
         SparkSession.builder.master(master)
@@ -34,6 +36,7 @@ def build_session(
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
         .getOrCreate()
     )
 

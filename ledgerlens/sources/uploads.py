@@ -49,16 +49,24 @@ NUMERIC_SHARE = 0.8
 DATETIME_SHARE = 0.4
 
 
-def _split_pattern(sep: str) -> str:
-    """The separator, outside double-quoted stretches of the line."""
-    return re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+def _fields(line: Column, sep: str) -> Column:
+    """The fields of a line, with their quotes.
+
+    A field that starts with a quote runs to its closing quote, if a separator
+    or the line's end follows; any other quote is an ordinary character. The
+    repeats are possessive, which Java runs as loops, so neither long lines
+    nor many quotes can exhaust the stack.
+    """
+    other = f"[^{re.escape(sep)}]"
+    pattern = rf'{re.escape(sep)}("[^"]*+(?:""[^"]*+)*+"(?!{other})|{other}*+)'
+    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), F.lit(1))
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
     """Quote-aware split of a line on the upload's separator."""
     out = None
     for sep in DELIMITERS:
-        branch = F.split(line, _split_pattern(sep), -1)
+        branch = _fields(line, sep)
         out = F.when(delimiter == sep, branch) if out is None else out.when(delimiter == sep, branch)
     return out
 
@@ -110,12 +118,11 @@ def accepted(files: DataFrame) -> DataFrame:
 
 def latest_upload_per_session(files: DataFrame) -> DataFrame:
     """Per session, the accepted upload that holds the session's dataset (latest, ties to the larger id)."""
-    ok = accepted(files)
-    counts = ok.groupBy("session_id").agg(F.count(F.lit(1)).alias("accepted_uploads"))
-    latest = ok.groupBy("session_id").agg(
-        F.max(F.struct("uploaded_at", "file_id", "file_name")).alias("_u")
+    latest = accepted(files).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("accepted_uploads"),
+        F.max(F.struct("uploaded_at", "file_id", "file_name")).alias("_u"),
     )
-    return latest.join(counts, on="session_id").select(
+    return latest.select(
         "session_id", "_u.file_id", "_u.file_name", "_u.uploaded_at", "accepted_uploads"
     )
 
@@ -137,7 +144,7 @@ def scanned_files(files: DataFrame) -> DataFrame:
     header_line = F.get(F.col("lines"), 0)
     delimiter = None
     for sep in DELIMITERS[:-1]:
-        wide = F.size(F.split(header_line, _split_pattern(sep), -1)) > 1
+        wide = F.size(_fields(header_line, sep)) > 1
         delimiter = F.when(wide, F.lit(sep)) if delimiter is None else delimiter.when(wide, F.lit(sep))
     delimiter = delimiter.otherwise(F.lit(DELIMITERS[-1]))
     with_delim = lines.withColumn("delimiter", delimiter)

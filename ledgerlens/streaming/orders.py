@@ -3,7 +3,7 @@
 Sources are Parquet files arriving in a folder. Re-delivered copies of a
 line share its ``line_id`` and are dropped by streaming deduplication, whose
 state is kept per ``line_id`` in the state store (partitioned by key across
-the cluster; use the RocksDB provider for large state). No watermark is set:
+the cluster; ``build_session`` keeps it in RocksDB). No watermark is set:
 late lines must still count, however late they arrive.
 
 Progress lives in a checkpoint folder, so a stopped job resumes where it left
@@ -15,7 +15,6 @@ replayed batch never double counts.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +44,11 @@ KEY = "line_id"
 def order_stream(
     spark: SparkSession, source_dir: str, schema: StructType, pattern: str = ORDER_FILES, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Order-line files in ``source_dir`` read as a stream, NaN turned into null."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Order-line files, or folders of part files, in ``source_dir`` read as a stream, NaN turned into null."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return table_source(reader.parquet(source_dir))
+    return table_source(reader.parquet(f"{source_dir.rstrip('/')}/{pattern}"))
 
 
 def start_ingest(lines: DataFrame, table_dir: str, progress_dir: str, available_now: bool = True) -> StreamingQuery:
@@ -71,13 +70,17 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
 def start_monthly_totals(lines: DataFrame, result_dir: str, progress_dir: str, available_now: bool = True) -> StreamingQuery:
     """Keep the monthly totals current: every batch writes the complete result as a new snapshot.
 
-    Snapshots go to ``result_dir/batch_id=<n>/attempt=<id>``; a replayed batch
-    writes another attempt with the same content, so nothing is overwritten
-    or deleted. ``latest_totals`` reads the newest snapshot.
+    Each attempt at a batch writes its own folder under ``result_dir`` and, once
+    it is complete, a row in the ``finished`` table. A replayed batch writes
+    another attempt with the same content, so nothing is overwritten or
+    deleted. ``latest_totals`` reads the newest finished snapshot.
     """
 
     def write_snapshot(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{result_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        snapshot = f"batch-{batch_id}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{result_dir}/{snapshot}")
+        done = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(snapshot).alias("snapshot"))
+        done.write.mode("append").parquet(f"{result_dir}/finished")
 
     writer = monthly_totals(lines).writeStream.outputMode("complete").foreachBatch(write_snapshot)
     writer = writer.option("checkpointLocation", progress_dir)
@@ -86,27 +89,33 @@ def start_monthly_totals(lines: DataFrame, result_dir: str, progress_dir: str, a
 
 
 def latest_totals(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The newest complete snapshot of the monthly totals."""
-    snaps = spark.read.parquet(result_dir)
-    newest = snaps.agg(F.max("batch_id").alias("b")).first()["b"]
-    this = snaps.where(F.col("batch_id") == newest)
-    attempt = this.agg(F.min("attempt").alias("a")).first()["a"]
-    return this.where(F.col("attempt") == attempt).drop("batch_id", "attempt")
+    """The newest complete snapshot of the monthly totals; attempts that never finished are ignored."""
+    finished = spark.read.parquet(f"{result_dir}/finished")
+    newest = finished.agg(F.max(F.struct("batch_id", "snapshot")).alias("last")).first()["last"]
+    return spark.read.parquet(f"{result_dir}/{newest['snapshot']}")
 
 
-def _stream_home(spark: SparkSession, name: str, source_dir: str) -> str:
-    """A stable folder per job and source under the shared checkpoint folder, so reruns resume."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+def _stream_home(spark: SparkSession, name: str, source_dir: str, pattern: str = ORDER_FILES) -> str:
+    """A stable folder per job and source under the shared checkpoint folder, so reruns resume.
+
+    It is named for the source's path and its oldest file. New files leave it
+    as it is; a table that was replaced starts afresh.
+    """
+    files = spark.read.parquet(f"{source_dir.rstrip('/')}/{pattern}").select("_metadata")
+    oldest = files.agg(
+        F.min(F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_size")).alias("f")
+    ).first()["f"]
+    tag = hashlib.sha1(f"{source_dir.rstrip('/')} {oldest}".encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens-streams/{name}-{tag}"
 
 
 def _schema(spark: SparkSession, source_dir: str, pattern: str) -> StructType:
-    return spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{pattern}").schema
 
 
 def ingest_orders(spark: SparkSession, source_dir: str, home: str | None = None, pattern: str = ORDER_FILES) -> DataFrame:
     """Run the ingest stream over the files present now (resuming from saved progress) and return the table."""
-    home = home or _stream_home(spark, "order_ingest", source_dir)
+    home = home or _stream_home(spark, "order_ingest", source_dir, pattern)
     stream = order_stream(spark, source_dir, _schema(spark, source_dir, pattern), pattern)
     start_ingest(stream, f"{home}/table", f"{home}/progress").awaitTermination()
     return spark.read.parquet(f"{home}/table").select(*INGEST_COLUMNS)
@@ -114,7 +123,7 @@ def ingest_orders(spark: SparkSession, source_dir: str, home: str | None = None,
 
 def stream_monthly_revenue(spark: SparkSession, source_dir: str, home: str | None = None, pattern: str = ORDER_FILES) -> DataFrame:
     """Run the monthly-totals stream over the files present now (resuming) and return the current totals."""
-    home = home or _stream_home(spark, "monthly_revenue", source_dir)
+    home = home or _stream_home(spark, "monthly_revenue", source_dir, pattern)
     stream = order_stream(spark, source_dir, _schema(spark, source_dir, pattern), pattern)
     start_monthly_totals(stream, f"{home}/result", f"{home}/progress").awaitTermination()
     return latest_totals(spark, f"{home}/result")

@@ -57,3 +57,21 @@ def test_restart_gives_the_uninterrupted_result(spark, small_folder, scratch):
     assert [r[:2] + (r[4],) for r in a] == [r[:2] + (r[4],) for r in b]
     for x, y in zip(a, b):
         assert abs(x[2] - y[2]) < 1e-6 and abs(x[3] - y[3]) < 1e-6
+
+
+def test_folder_of_part_files_and_a_replaced_table(spark, small_folder, scratch):
+    orders = spark.read.parquet(os.path.join(small_folder, "retail_orders.parquet"))
+    table = os.path.join(scratch, "retail_orders.parquet")
+    few = orders.where("line_id % 10 = 0")
+    few.repartition(3).write.parquet(table)
+    assert streams.streaming_order_ingest(spark, scratch).count() == few.select("line_id").distinct().count()
+    orders.repartition(3).write.mode("overwrite").parquet(table)
+    assert streams.streaming_order_ingest(spark, scratch).count() == orders.select("line_id").distinct().count()
+
+
+def test_unfinished_snapshot_is_ignored(spark, small_folder, scratch):
+    home = os.path.join(scratch, "home")
+    totals = streams.stream_monthly_revenue(spark, small_folder, home=home)
+    whole = totals.count()
+    totals.limit(1).write.parquet(os.path.join(home, "result", "batch-9-unfinished"))
+    assert streams.latest_totals(spark, os.path.join(home, "result")).count() == whole

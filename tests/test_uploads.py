@@ -10,8 +10,10 @@ import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import uploads as jobs
+from ledgerlens.sources import uploads
 
 MISSING = {"", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None", "#N/A"}
 
@@ -195,3 +197,17 @@ def test_whole_upload_job(spark, folder, scratch, expected):
     for r in rows:
         if r["status"] == "accepted":
             assert r["score"] == expected[r["file_id"]]["quality"][4]
+
+
+def test_quotes_split_as_a_csv_reader_does(spark):
+    """Lines made up for the test: many quoted fields, stray quotes, a surplus field after one."""
+    lines = {
+        ",".join(['"a,b"'] * 20_000): ["a,b"] * 20_000,
+        'z,5" Disk,7,8': ["z", '5" Disk', "7", "8"],
+        'x,"say ""hi"", now",': ["x", 'say "hi", now', ""],
+        '"' + '""' * 20_000 + '",1': ['"' * 20_000, "1"],
+        "": [""],
+    }
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = df.select("line", F.transform(uploads.split_fields(F.col("line"), F.lit(",")), uploads.unquote).alias("fields"))
+    assert {r.line: r.fields for r in found.collect()} == lines
