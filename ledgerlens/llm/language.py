@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.workers import held_model
+
 UNDETERMINED = "und"
 # The labelled sample: at most this many texts per language, each at most this long.
 SAMPLE_TEXTS = 200
 SAMPLE_TEXT_CHARS = 20_000
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FIELD = 40  # bits per language in a packed phrase count
 
@@ -135,9 +137,6 @@ def labelled_sample(labelled: DataFrame, key: str, text: str, lang: str) -> dict
     return {name: found for name, found in words.items() if found}
 
 
-_counters: dict[int, PhraseCounter] = {}
-
-
 class LanguageModel:
     """Word samples of the known languages, shared with all tasks."""
 
@@ -147,10 +146,7 @@ class LanguageModel:
         self.model_id = hash(tuple((name, len(found), min(found), max(found)) for name, found in sorted(samples.items())))
 
     def counter(self) -> PhraseCounter:
-        if self.model_id not in _counters:
-            _counters.clear()
-            _counters[self.model_id] = PhraseCounter(self.samples.value)
-        return _counters[self.model_id]
+        return held_model(("language", self.model_id), lambda: PhraseCounter(self.samples.value))
 
 
 def identify(text: Column, model: LanguageModel) -> Column:

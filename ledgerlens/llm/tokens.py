@@ -23,10 +23,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.workers import held_model
+
 # Split pattern of the vocabulary: merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 300_000
-MAX_CACHED_PIECES = 400_000
+MAX_STATES = 200_000
+MAX_CACHED_PIECES = 300_000
 _START = -1
 _MARKS = frozenset(".,;:!?")  # never part of the piece of the word before
 
@@ -207,17 +209,6 @@ class StreamDecoder:
         yield self.finish()
 
 
-_coders: dict[int, tuple[TextEncoder, dict[int, bytes]]] = {}
-
-
-def _coder(shared) -> tuple[TextEncoder, dict[int, bytes]]:
-    """This worker process's encoder for a broadcast vocabulary, built once."""
-    if shared.coder_id not in _coders:
-        encoder = TextEncoder(shared.ranks.value)
-        _coders[shared.coder_id] = (encoder, encoder.pieces.transducer.tokens)
-    return _coders[shared.coder_id]
-
-
 class Vocabulary:
     """A rank table that tasks share: broadcast once, compiled once per worker.
 
@@ -226,7 +217,10 @@ class Vocabulary:
 
     def __init__(self, spark: SparkSession, path: str):
         self.ranks = spark.sparkContext.broadcast(read_ranks(path))
-        self.coder_id = hash(path)
+        self.path = path
+
+    def encoder(self) -> TextEncoder:
+        return held_model(("tokens", self.path), lambda: TextEncoder(self.ranks.value))
 
 
 def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
@@ -238,7 +232,7 @@ def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, _ = _coder(vocabulary)
+        encoder = vocabulary.encoder()
         return pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary(), size=len(texts))
 
     return encode(F.coalesce(text, F.lit("")))
@@ -249,7 +243,7 @@ def decode_tokens(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
-        _, tokens = _coder(vocabulary)
+        tokens = vocabulary.encoder().pieces.transducer.tokens
         return pa.array(
             (
                 None if not p.is_valid else "".join(StreamDecoder(tokens).decode(np.frombuffer(p.as_py(), dtype="<u4")))
