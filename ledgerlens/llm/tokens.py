@@ -27,8 +27,8 @@ from ledgerlens.llm.workers import held_model
 
 # Split pattern of the vocabulary: merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_CACHED_PIECES = 300_000
+MAX_STATES = 120_000
+MAX_CACHED_PIECES = 200_000
 _START = -1
 _MARKS = frozenset(".,;:!?")  # never part of the piece of the word before
 
@@ -82,7 +82,7 @@ class BpeTransducer:
         """Whether ``token`` may follow ``last`` (or start a piece)."""
         known = self.pairs.get((last, token))
         if known is None:
-            if len(self.pairs) > 4 * self.max_states:
+            if len(self.pairs) > self.max_states:
                 self.pairs.clear()
             before = [] if last == _START else [last]
             joined = b"".join(self.tokens[t] for t in (*before, token))
@@ -243,7 +243,7 @@ def decode_tokens(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
-        tokens = vocabulary.encoder().pieces.transducer.tokens
+        tokens = {rank: token for token, rank in vocabulary.ranks.value.items()}
         return pa.array(
             (
                 None if not p.is_valid else "".join(StreamDecoder(tokens).decode(np.frombuffer(p.as_py(), dtype="<u4")))
