@@ -259,12 +259,23 @@ def decode_tokens(ids: Column, vocabulary: Vocabulary) -> Column:
 def tokenize(df: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """``df`` with ``token_ids`` (packed), ``n_tokens`` and ``decoded`` (the text read back).
 
-    Columns of these names are replaced; all others stay.
+    Columns of these names are replaced; all others stay. One function makes
+    both, declared non-deterministic so that no later filter repeats it.
     """
-    encoded = df.withColumn("token_ids", encode_text(F.col(text), vocabulary))
-    return encoded.withColumns(
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def code(texts: pa.Array) -> pa.Array:
+        encoder = vocabulary.encoder()
+        tokens = encoder.pieces.transducer.tokens
+        ids = pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary(), size=len(texts))
+        decoded = ("".join(StreamDecoder(tokens).decode(np.frombuffer(i.as_py(), dtype="<u4"))) for i in ids)
+        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.string(), size=len(ids))], names=["ids", "decoded"])
+
+    coded = df.withColumn("_coded", code.asNondeterministic()(F.coalesce(F.col(text), F.lit(""))))
+    return coded.withColumns(
         {
-            "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-            "decoded": decode_tokens(F.col("token_ids"), vocabulary),
+            "token_ids": F.col("_coded.ids"),
+            "n_tokens": (F.octet_length("_coded.ids") / 4).cast("long"),
+            "decoded": F.col("_coded.decoded"),
         }
-    )
+    ).drop("_coded")

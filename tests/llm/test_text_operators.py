@@ -38,6 +38,9 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, rank_file):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == expected.encode_ordinary(text)
         assert row.n_tokens == len(row.token_ids) // 4
         assert row.decoded == text
+    vocabulary = tokens.Vocabulary(spark, rank_file)
+    apart = df.select("text", tokens.encode_text(F.col("text"), vocabulary).alias("ids"))
+    assert all(r.back == (r.text or "") for r in apart.withColumn("back", tokens.decode_tokens(F.col("ids"), vocabulary)).collect())
 
 
 def test_decoder_waits_for_whole_characters():
