@@ -3,11 +3,12 @@
 A BPE encoding is fixed by its neighbouring token pairs: a token sequence is
 the encoding of its bytes exactly when every adjacent pair, merged on its own,
 stays those two tokens. That turns the merge list into a transducer over
-bytes. A hypothesis says "the text up to here ended with token t, and the
-bytes since lead to this node of the vocabulary's prefix tree"; a state is the
-set of live hypotheses. States and their transitions are built when first
-needed, and tokens are emitted as soon as all hypotheses agree on them, which
-the length of the longest token bounds.
+bytes. A hypothesis says "these tokens are not emitted yet, and the bytes since
+lead to this node of the vocabulary's prefix tree"; a state is the set of live
+hypotheses. States and their transitions are built when first needed, and
+tokens are emitted as soon as all hypotheses agree on them, which the length
+of the longest token bounds. What follows an emitted token is encoded as if it
+stood alone, so states never remember emitted tokens and stay few.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_STATES = 120_000
 MAX_CACHED_PIECES = 200_000
 _START = -1
+_NO_RANK = 1 << 40
 _MARKS = frozenset(".,;:!?")  # never part of the piece of the word before
 
 
@@ -39,17 +41,22 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in (line.split() for line in lines if line.strip())}
 
 
-def merge_bytes(ranks: dict[bytes, int], piece: bytes) -> list[int]:
-    """Plain BPE: merge the neighbouring pair of lowest rank until none is left."""
+def merge_bytes(ranks: dict[bytes, int], piece: bytes, below: int = _NO_RANK) -> list[int]:
+    """Plain BPE: merge the neighbouring pair of lowest rank until none under ``below`` is left."""
     parts = [piece[i : i + 1] for i in range(len(piece))]
     while len(parts) > 1:
-        rank, at = min((ranks.get(parts[i] + parts[i + 1], 1 << 40), i) for i in range(len(parts) - 1))
-        if rank == 1 << 40:
+        rank, at = min((ranks.get(parts[i] + parts[i + 1], _NO_RANK), i) for i in range(len(parts) - 1))
+        if rank >= below:
             break
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 class BpeTransducer:
     """Deterministic transducer from the bytes of one piece to its token ids."""
 
@@ -71,67 +78,91 @@ class BpeTransducer:
                     self.token_at.append(_START)
             self.token_at[node] = rank
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.ids = {((_START, (), 0),): 0}
-        self.states = [((_START, (), 0),)]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.ids = {(((), 0),): 0}
+        self.states = [(((), 0),)]
+        self.endings = [b""]
+        self.moves: dict[int, tuple[int, bytes]] = {}
+
+    def _split(self, token: int) -> list[int]:
+        """The two tokens whose merge makes ``token``; a token that no merge makes stays whole."""
+        if token not in self.halves:
+            self.halves[token] = merge_bytes(self.ranks, self.tokens[token], below=token)
+        return self.halves[token]
+
+    def _apart(self, left: int, right: int) -> bool:
+        """Whether neighbours ``left`` and ``right`` stay two tokens.
+
+        Undo the merges of both, latest first. The parts that meet at the
+        border at any time must not merge before the merge undone last.
+        """
+        before = _NO_RANK
+        while self.ranks.get(self.tokens[left] + self.tokens[right], _NO_RANK) >= before:
+            latest = max(left, right)
+            if len(self.tokens[latest]) == 1:
+                return True
+            if left > right:
+                before, left = left, self._split(left)[-1]
+            else:  # of equal merges the left one comes first, so the border wins a tie
+                before, right = right + 1, self._split(right)[0]
+        return False
 
     def _fits(self, last: int, token: int) -> bool:
         """Whether ``token`` may follow ``last`` (or start a piece)."""
+        if last == _START:
+            return len(self.tokens[token]) == 1 or len(self._split(token)) == 2
         known = self.pairs.get((last, token))
         if known is None:
             if len(self.pairs) > self.max_states:
                 self.pairs.clear()
-            before = [] if last == _START else [last]
-            joined = b"".join(self.tokens[t] for t in (*before, token))
-            known = self.pairs[last, token] = merge_bytes(self.ranks, joined) == [*before, token]
+            known = self.pairs[last, token] = self._fits(_START, token) and self._apart(last, token)
         return known
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _move(self, state: int, byte: int) -> tuple[int, bytes]:
         """Build the transition from ``state`` on ``byte``: next state and emitted tokens."""
         live = []
         ended = None
-        for last, pending, node in self.states[state]:
+        for pending, node in self.states[state]:
             node = self.children.get(node << 8 | byte, 0)
             if node:
                 if node in self.inner:
-                    live.append((last, pending, node))
+                    live.append((pending, node))
                 token = self.token_at[node]
-                if token != _START and ended is None and self._fits(last, token):
-                    ended = (token, (*pending, token), 0)
+                if token != _START and ended is None and self._fits(pending[-1] if pending else _START, token):
+                    ended = ((*pending, token), 0)
         if ended is not None:
             live.append(ended)
         agreed = 0
-        shortest = min(len(pending) for _, pending, _ in live)
-        while agreed < shortest and len({pending[agreed] for _, pending, _ in live}) == 1:
+        shortest = min(len(pending) for pending, _ in live)
+        while agreed < shortest and len({pending[agreed] for pending, _ in live}) == 1:
             agreed += 1
-        emitted = live[0][1][:agreed]
-        key = tuple((last, pending[agreed:], node) for last, pending, node in live)
+        emitted = live[0][0][:agreed]
+        key = tuple((pending[agreed:], node) for pending, node in live)
         target = self.ids.get(key)
         if target is None:
             target = self.ids[key] = len(self.states)
             self.states.append(key)
-        move = self.moves[state << 8 | byte] = (target, emitted)
+            self.endings.append(b"".join(map(_packed, (pending for pending, node in key if node == 0))))
+        move = self.moves[state << 8 | byte] = (target, _packed(emitted))
         return move
 
-    def encode_piece(self, piece: bytes) -> list[int]:
+    def encode_piece(self, piece: bytes) -> bytes:
+        """Packed token ids of one piece."""
         if piece in self.ranks:
-            return [self.ranks[piece]]
+            return _packed([self.ranks[piece]])
         if len(self.states) > self.max_states:
             self._forget()
-        out: list[int] = []
+        out = b""
         state, moves = 0, self.moves
         for byte in piece:
             move = moves.get(state << 8 | byte) or self._move(state, byte)
             state = move[0]
             if move[1]:
                 out += move[1]
-        for _, pending, node in self.states[state]:
-            if node == 0:
-                out += pending
-        return out
+        return out + self.endings[state]
 
 
 class PieceCache(dict):
@@ -142,7 +173,7 @@ class PieceCache(dict):
         self.transducer = BpeTransducer(ranks)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode_piece(piece.encode()), dtype="<u4").tobytes()
+        ids = self.transducer.encode_piece(piece.encode())
         if len(piece) <= 64:
             if len(self) >= MAX_CACHED_PIECES:
                 self.clear()
@@ -171,7 +202,7 @@ class TextEncoder(dict):
         if word.isalpha():
             if len(self) >= MAX_CACHED_PIECES:
                 self.clear()
-            ids = np.array(self.pieces.transducer.encode_piece(f" {word}".encode()), dtype="<u4").tobytes()
+            ids = self.pieces.transducer.encode_piece(f" {word}".encode())
             if len(word) <= 64:
                 self[word] = ids
             return ids
