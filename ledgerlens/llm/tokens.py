@@ -28,8 +28,8 @@ from ledgerlens.llm.workers import held_model
 
 # Split pattern of the vocabulary: merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 120_000
-MAX_CACHED_PIECES = 200_000
+MAX_STATES = 400_000
+MAX_CACHED_PIECES = 600_000
 _START = -1
 _NO_RANK = 1 << 40
 _MARKS = frozenset(".,;:!?")  # never part of the piece of the word before
