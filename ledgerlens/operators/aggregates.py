@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import month_label, month_start, pct, present, sum0
 from ledgerlens.keys import attach, keyed, unkeyed
 from ledgerlens.operators.positions import row_positions
-from ledgerlens.operators.quantiles import LARGE_INPUT_BYTES, estimated_bytes
 
 
 def group_sums(df: DataFrame, key: str, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -37,13 +36,9 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence, name: str =
 def full_rank(df: DataFrame, keys: Sequence[str], descending: bool = True, name: str = "rank") -> DataFrame:
     """Rank every (label, value) row of each group: by value (descending or ascending), ties by label.
 
-    Small inputs use a window per group. Inputs estimated above
-    ``LARGE_INPUT_BYTES`` use range-partitioned positions, so no task holds
-    all keys of one group.
+    Ranks come from range-partitioned positions, so no task holds all keys of
+    one group.
     """
-    if estimated_bytes(df) <= LARGE_INPUT_BYTES:
-        value = F.col("value").desc() if descending else F.col("value").asc()
-        return rank_within(df, keys, [value, F.col("label").asc()], name)
     order = F.struct((-F.col("value") if descending else F.col("value")).alias("v"), F.col("label").alias("l"))
     placed = row_positions(df.withColumn("_ord", order), "_ord", keys, "_pos")
     return placed.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_ord", "_pos")
@@ -124,7 +119,7 @@ def share_of_total(df: DataFrame, key: str, value: str, by: Sequence[str] = (),
 
     The total includes rows whose key is null. Returns (by..., rank, label, value, share_pct).
     A top-N ranking uses a window limited to N rows per partition; a full
-    ranking of a large input uses range-partitioned positions instead.
+    ranking uses range-partitioned positions instead.
     """
     d, keys = keyed(df, by)
     sums = d.groupBy(*keys, key).agg(sum0(value).alias("value"))

@@ -272,14 +272,13 @@ def recommendations(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None =
     return listed.select(*by, (F.col("_p") + 1).cast("int").alias("pos"), "_s.*")
 
 
-def digest(ds: Dataset, by: Sequence[str] = (), columns: int = 14, sample_rows: int = 3, max_chars: int = 500) -> DataFrame:
+def digest(ds: Dataset, by: Sequence[str] = (), columns: int = 14, sample_rows: int = 3) -> DataFrame:
     """A compact digest: one row per group with size, roles, quality, key figures of the first columns and sample rows as JSON.
 
     (by..., n_rows, n_columns, roles, score, grade, columns, sample) where
     ``columns`` is an array of per-column summaries (sum/mean/min/max/nulls
     for numeric, distinct/top three/nulls for text, the kind otherwise) and
-    ``sample`` the first rows in ``order_by`` order as JSON cut to
-    ``max_chars`` characters.
+    ``sample`` the first rows in ``order_by`` order as a JSON array.
     """
     d, keys = keyed(ds.df, by)
     cols = [(p, n, k) for p, n, k in ds.kinds if n not in by][:columns]
@@ -319,10 +318,8 @@ def digest(ds: Dataset, by: Sequence[str] = (), columns: int = 14, sample_rows:
         summaries.append(text)
     first = rank_within(d, keys, [F.col(c) for c in ds.order_by] or [F.lit(0)], "_row").where(F.col("_row") <= sample_rows)
     sample = first.groupBy(*keys).agg(
-        F.substring(
-            F.to_json(F.transform(F.sort_array(F.collect_list(F.struct("_row", F.struct(*[F.col(c) for c in ds.columns]).alias("r")))), lambda s: s["r"])),
-            1,
-            max_chars,
+        F.to_json(
+            F.transform(F.sort_array(F.collect_list(F.struct("_row", F.struct(*[F.col(c) for c in ds.columns]).alias("r")))), lambda s: s["r"])
         ).alias("sample")
     )
     quality_row = quality(d, keys, ds.copy_key).select(*keys, "score", "grade")

@@ -29,7 +29,7 @@ from ledgerlens.functions.expressions import (
     skew_label,
 )
 from ledgerlens.keys import ALL_KEY, agg_by, attach, keyed, unkeyed
-from ledgerlens.operators.quantiles import DISTRIBUTED, buffer_quantiles, quantile_method, wide_quantiles
+from ledgerlens.operators.quantiles import with_quantiles
 
 
 def unpivot_row(keys: Sequence[str], records: Sequence[dict[str, Column]]) -> list[Column]:
@@ -210,15 +210,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 def quartile_fences(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group and column (wide): n, exact q1/median/q3 and the 1.5 IQR fences, unrounded."""
-    distributed = quantile_method(df) == DISTRIBUTED
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.count(F.col(c)).alias(f"n{i}"))
-        if not distributed:
-            aggs.append(buffer_quantiles(c, QUARTILES).alias(f"q{i}"))
-    agg = df.groupBy(*keys).agg(*aggs)
-    if distributed:
-        agg = agg.join(wide_quantiles(df, columns, QUARTILES, keys), on=list(keys), how="left")
+    counts = df.groupBy(*keys).agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)])
+    agg = with_quantiles(counts, df, columns, QUARTILES, keys)
     cols = list(keys)
     for i in range(len(columns)):
         q1, q3 = F.col(f"q{i}")[0], F.col(f"q{i}")[2]
@@ -385,15 +378,14 @@ def full_profile(
     mean_length, cardinality; for timestamps first, last, span_days,
     distinct_instants; and, on every row, n_rows, n_columns, score and grade.
 
-    Presence counts, moments, quartiles and correlations come from one wide
-    aggregate; outlier counts need its fences and take a second pass; text
-    and timestamp columns and the quality score add their own grouped passes.
+    Presence counts, moments and correlations come from one wide aggregate;
+    exact quartiles, outlier counts (which need the fences), text and
+    timestamp columns and the quality score add their own grouped passes.
     """
     kinds = column_kinds(df)
     text = [n for _, n, k in kinds if k == CATEGORICAL]
     stamps = [n for _, n, k in kinds if k == DATETIME]
     d, keys = keyed(df, ())
-    distributed = quantile_method(df) == DISTRIBUTED
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for p, name, _ in kinds:
         aggs.append(F.count(F.col(name)).alias(f"nn{p}"))
@@ -408,14 +400,10 @@ def full_profile(
             F.skewness(v).alias(f"skew{j}"),
             F.kurtosis(v).alias(f"kurt{j}"),
         ]
-        if not distributed:
-            aggs.append(buffer_quantiles(c, QUARTILES).alias(f"q{j}"))
     pairs = column_pairs(measures)
     for k, (i, j) in enumerate(pairs):
         aggs.append(pearson(F.col(measures[i]).cast("double"), F.col(measures[j]).cast("double")).alias(f"r{k}"))
-    wide = agg_by(d, keys, *aggs)
-    if distributed:
-        wide = wide.join(wide_quantiles(d, measures, QUARTILES, keys), on=keys, how="left")
+    wide = with_quantiles(agg_by(d, keys, *aggs), d, measures, QUARTILES, keys)
     fence_cols = []
     for j in range(len(measures)):
         q1, q3 = F.col(f"q{j}")[0], F.col(f"q{j}")[2]

@@ -1,21 +1,15 @@
 """Exact quantiles that never hold one group's values in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one buffer
-and merges a group's buffers in one task. For a group holding a large share
-of a very large table this plan is used instead:
+Spark's ``percentile`` keeps every distinct value of a group in one buffer.
+Here a small sketch per group only says where to look:
 
-1. count each distinct value per group (combined inside each partition before
-   the shuffle, spread over reducers by value);
-2. range-partition those (group, value, count) rows, so a large group is split
-   over many tasks, and sort each partition;
-3. a small table of per-partition totals gives each partition's offset within
-   its group; a running sum inside the partition gives every value's rank
-   interval;
-4. the values at the ranks a quantile needs are picked by a filter and
-   interpolated linearly, as ``percentile`` does.
+1. ``percentile_approx`` gives two cuts close around each quantile;
+2. one aggregate counts the values below and up to each cut, so the ranks of
+   the cuts are exact, however good the sketch was;
+3. only the values between the cuts around a wanted rank are grouped and
+   ranked, some thousandths of a group.
 
-The ranked value counts are checkpointed, so the totals and the ranks are read
-from one and the same partitioning.
+Every step combines inside each partition before its shuffle.
 """
 
 from __future__ import annotations
@@ -25,8 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.keys import keyed, unkeyed
-from ledgerlens.session import checkpointed
+from ledgerlens.keys import attach, keyed, unkeyed
+
+# The sketch's relative rank error is 1 / ACCURACY; cuts lie MARGIN to both sides of a quantile.
+ACCURACY = 5_000
+MARGIN = 0.0005
 
 
 def exact_quantiles(
@@ -39,95 +36,73 @@ def exact_quantiles(
     floor(pos). Nulls are skipped; columns without values give no row.
     """
     d, keys = keyed(df, by)
-    values = d.select(
-        *keys,
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])),
-    ).where(F.col("v").isNotNull())
-    group = [*keys, "column"]
-    counts = values.groupBy(*group, "v").agg(F.count(F.lit(1)).alias("cnt"))
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = checkpointed(
-        counts.repartitionByRange(n_parts, *group, "v").sortWithinPartitions(*group, "v").withColumn("_pid", F.spark_partition_id())
-    )
-    within = Window.partitionBy("_pid", *group).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = ranked.groupBy("_pid", *group).agg(F.sum("cnt").alias("_block"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "_pid",
-        *group,
-        F.coalesce(F.sum("_block").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_block").over(Window.partitionBy(*group)).alias("n"),
-    )
-    spans = ranked.join(offsets, on=["_pid", *group]).select(
-        *group,
-        "n",
-        "v",
-        (F.col("_offset") + F.sum("cnt").over(within) - F.col("cnt")).alias("_lo"),
-        (F.col("_offset") + F.sum("cnt").over(within)).alias("_hi"),
+    d = d.select(*keys, *[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)])
+    places = sorted({min(max(p + side, 0.0), 1.0) for p in probs for side in (-MARGIN, MARGIN)})
+    cuts = d.groupBy(*keys).agg(
+        *[F.percentile_approx(f"v{i}", places, ACCURACY).alias(f"cuts{i}") for i in range(len(columns))]
     )
-    targets = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("i"),
-                F.floor((F.col("n") - 1) * p).cast("long").alias("k"),
-                ((F.col("n") - 1) * F.lit(p)).alias("pos"),
+    counts = []
+    for i in range(len(columns)):
+        counts += [F.count(f"v{i}").alias(f"n{i}"), F.any_value(f"cuts{i}").alias(f"cuts{i}")]
+        for j in range(len(places)):
+            cut = F.col(f"cuts{i}")[j]
+            counts += [
+                F.count_if(F.col(f"v{i}") < cut).alias(f"below{i}_{j}"),
+                F.count_if(F.col(f"v{i}") <= cut).alias(f"upto{i}_{j}"),
+            ]
+    ranked_cuts = attach(d, cuts, keys).groupBy(*keys).agg(*counts)
+
+    ranges, wanted = [], []
+    for i, c in enumerate(columns):
+        n = F.col(f"n{i}")
+        for t, p in enumerate(probs):
+            pos = (n - 1) * F.lit(float(p))
+            k = F.floor(pos)
+            lower = [F.col(f"below{i}_{j}") <= k for j in range(len(places))]
+            upper = [F.col(f"upto{i}_{j}") >= F.least(k + 2, n) for j in range(len(places))]
+            cut = [F.col(f"cuts{i}")[j] for j in range(len(places))]
+            name = f"range{i}_{t}"
+            ranges.append(
+                F.struct(
+                    F.lit(c).alias("column"),
+                    F.lit(t).alias("t"),
+                    n.alias("n"),
+                    pos.alias("pos"),
+                    F.coalesce(
+                        F.greatest(*[F.when(ok, F.col(f"below{i}_{j}")) for j, ok in enumerate(lower)]), F.lit(0)
+                    ).alias("before"),
+                    F.greatest(*[F.when(ok, x) for ok, x in zip(lower, cut)]).alias("lo"),
+                    F.least(*[F.when(ok, x) for ok, x in zip(upper, cut)]).alias("hi"),
+                ).alias(name)
             )
-            for i, p in enumerate(probs)
-        ]
-    )
-    # Each value row keeps the targets whose rank k or k + 1 falls in its interval.
-    hits = spans.select(*group, "n", "v", "_lo", "_hi", F.inline(targets)).where(
-        ((F.col("k") >= F.col("_lo")) & (F.col("k") < F.col("_hi")))
-        | ((F.col("k") + 1 >= F.col("_lo")) & (F.col("k") + 1 < F.col("_hi")))
-    )
-    picked = hits.select(
-        *group,
-        "n",
-        "i",
-        "k",
-        "pos",
-        F.when((F.col("k") >= F.col("_lo")) & (F.col("k") < F.col("_hi")), F.col("v")).alias("_at_k"),
-        F.when((F.col("k") + 1 >= F.col("_lo")) & (F.col("k") + 1 < F.col("_hi")), F.col("v")).alias("_after"),
+            v, r = F.col(f"v{i}"), F.col(name)
+            inside = v.isNotNull() & (r["lo"].isNull() | (v >= r["lo"])) & (r["hi"].isNull() | (v <= r["hi"]))
+            fields = [r[f].alias(f) for f in ("column", "t", "n", "pos", "before")]
+            wanted.append(F.when(inside, F.struct(*fields, v.alias("v"))))
+    near = attach(d, ranked_cuts.select(*keys, *ranges), keys).select(*keys, F.inline(F.array_compact(F.array(*wanted))))
+    target = [*keys, "column", "t", "n", "pos", "before"]
+    values = near.groupBy(*target, "v").agg(F.count(F.lit(1)).alias("cnt"))
+    upto = F.sum("cnt").over(Window.partitionBy(*target).orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    pos, k = F.col("pos"), F.floor("pos")
+    found = (
+        values.withColumn("upto", F.col("before") + upto)
+        .groupBy(*target)
+        .agg(F.min(F.when(F.col("upto") > k, F.col("v"))).alias("a"), F.min(F.when(F.col("upto") > k + 1, F.col("v"))).alias("b"))
     )
-    per_target = picked.groupBy(*group, "n", "i", "k", "pos").agg(F.max("_at_k").alias("a"), F.max("_after").alias("b"))
-    # The same interpolation formula as Spark's percentile, so both plans agree to the last bit.
-    pos = F.col("pos")
-    q = F.when(F.col("b").isNull() | (pos == F.col("k")), F.col("a")).otherwise(
-        (F.ceil(pos) - pos) * F.col("a") + (pos - F.col("k")) * F.col("b")
-    )
-    out = per_target.groupBy(*group, "n").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("i", q.alias("q")))), lambda s: s["q"]).alias("q")
+    # The same interpolation formula as Spark's percentile, so both agree to the last bit.
+    q = F.when(F.col("b").isNull() | (pos == k), F.col("a")).otherwise((F.ceil(pos) - pos) * F.col("a") + (pos - k) * F.col("b"))
+    out = found.groupBy(*keys, "column", "n").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("t", q.alias("q")))), lambda s: s["q"]).alias("q")
     )
     return unkeyed(out, by)
 
 
-BUFFER = "buffer"
-DISTRIBUTED = "distributed"
-# Inputs estimated above this size use the distributed plan.
-LARGE_INPUT_BYTES = 8 * 1024**3
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes, pruned to the columns read); no job runs."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def quantile_method(df: DataFrame) -> str:
-    """'distributed' for large inputs, 'buffer' (Spark's ``percentile``) for small ones.
-
-    An input estimated above ``LARGE_INPUT_BYTES`` may hold a group whose
-    distinct values overflow a single task; a smaller one is answered faster
-    by the one-pass buffer.
-    """
-    return DISTRIBUTED if estimated_bytes(df) > LARGE_INPUT_BYTES else BUFFER
-
-
-def buffer_quantiles(column, probs: Sequence[float]):
-    """The one-pass aggregate: an array of exact quantiles of ``column`` at ``probs``."""
-    return F.percentile(F.col(column).cast("double"), F.array(*[F.lit(p) for p in probs]))
-
-
-def wide_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], keys: Sequence[str], prefix: str = "q") -> DataFrame:
-    """(keys..., {prefix}0..{prefix}m): per group, one array of quantiles per column, by the distributed plan."""
+def with_quantiles(
+    stats: DataFrame, df: DataFrame, columns: Sequence[str], probs: Sequence[float], keys: Sequence[str]
+) -> DataFrame:
+    """``stats`` (one row per group of ``df``) with q0..qm: one array of exact quantiles per column."""
     long = exact_quantiles(df, columns, probs, keys)
-    return long.groupBy(*keys).agg(*[F.max(F.when(F.col("column") == c, F.col("q"))).alias(f"{prefix}{i}") for i, c in enumerate(columns)])
+    wide = long.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("column") == c, F.col("q"))).alias(f"q{i}") for i, c in enumerate(columns)]
+    )
+    return stats.join(wide, on=list(keys), how="left")

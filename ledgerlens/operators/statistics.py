@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.expressions import correlation_strength, pct, pearson, rnd
 from ledgerlens.keys import agg_by, attach, keyed, unkeyed
 from ledgerlens.operators.profile import QUARTILES, column_pairs, unpivot_row
-from ledgerlens.operators.quantiles import DISTRIBUTED, buffer_quantiles, quantile_method, wide_quantiles
+from ledgerlens.operators.quantiles import with_quantiles
 
 IQR = "IQR"
 ZSCORE = "Z-score"
@@ -27,19 +27,13 @@ MIN_VALUES = 10
 def distribution(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Wide per-group statistics: n, quartiles, IQR fences, mean and population std per column.
 
-    Quartiles are exact: from the one-pass ``percentile`` buffer for small
-    inputs, from the distributed plan of ``operators.quantiles`` for large ones.
+    Quartiles are exact (``operators.quantiles``).
     """
-    distributed = quantile_method(df) == DISTRIBUTED
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_pop(v).alias(f"sd{i}")]
-        if not distributed:
-            aggs.append(buffer_quantiles(c, QUARTILES).alias(f"q{i}"))
-    stats = df.groupBy(*keys).agg(*aggs)
-    if distributed:
-        stats = stats.join(wide_quantiles(df, columns, QUARTILES, keys), on=list(keys), how="left")
+    stats = with_quantiles(df.groupBy(*keys).agg(*aggs), df, columns, QUARTILES, keys)
     cols = list(keys)
     for i in range(len(columns)):
         q1, q3 = F.col(f"q{i}")[0], F.col(f"q{i}")[2]

@@ -19,7 +19,7 @@ from ledgerlens.operators import profile as prof
 from ledgerlens.operators import statistics as st
 from ledgerlens.operators import timeseries as ts
 from ledgerlens.operators.aggregates import monthly_series, rank_within
-from ledgerlens.operators.quantiles import DISTRIBUTED, buffer_quantiles, quantile_method, wide_quantiles
+from ledgerlens.operators.quantiles import with_quantiles
 from ledgerlens.operators.roles import detect_roles_frame, schema_columns
 from ledgerlens.plans.orders import ORDER_ROLES_SQL
 from ledgerlens.plans.sql import GRADE_SQL, ORDERS_CTE, PEARSON_SQL, ROW_NULLS_SQL, SCORE_SQL
@@ -249,12 +249,9 @@ def answer_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _medians(lines: DataFrame, columns, aggs: list) -> DataFrame:
-    """Per dataset, ``aggs`` plus med{i}: the exact median of each column (buffer or distributed plan)."""
-    if quantile_method(lines) == DISTRIBUTED:
-        meds = wide_quantiles(lines, columns, [0.5], BY, prefix="_m")
-        out = lines.groupBy(DATASET_KEY).agg(*aggs).join(meds, on=BY, how="left")
-        return out.select("*", *[F.col(f"_m{i}")[0].alias(f"med{i}") for i in range(len(columns))])
-    return lines.groupBy(DATASET_KEY).agg(*aggs, *[buffer_quantiles(c, [0.5])[0].alias(f"med{i}") for i, c in enumerate(columns)])
+    """Per dataset, ``aggs`` plus med{i}: the exact median of each column."""
+    out = with_quantiles(lines.groupBy(DATASET_KEY).agg(*aggs), lines, columns, [0.5], BY)
+    return out.select("*", *[F.col(f"q{i}")[0].alias(f"med{i}") for i in range(len(columns))])
 
 
 def average_answers(lines: DataFrame) -> DataFrame:
@@ -469,7 +466,7 @@ def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Profit margin per dataset, category and discount band: profit / sales * 100 at 1 dp.
 
     Bands: none (0), up to 10% (above 0, below 0.10), 10-25% (0.10 to below
-    0.25), 25-50% (0.25 to 0.5); discounts outside 0..0.5 are left out.
+    0.25), 25-50% (0.25 to 0.5), other (outside 0 to 0.5).
     """
     o = orders(spark, folder).where(F.col("category").isNotNull() & F.col("discount").isNotNull())
     d = F.col("discount")
@@ -478,19 +475,20 @@ def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
         .when((d > 0) & (d < 0.10), F.lit("up to 10%"))
         .when((d >= 0.10) & (d < 0.25), F.lit("10-25%"))
         .when((d >= 0.25) & (d <= 0.5), F.lit("25-50%"))
+        .otherwise(F.lit("other"))
     )
     g = o.groupBy(DATASET_KEY, "category", band.alias("band")).agg(
         F.count(F.lit(1)).alias("lines"), sum0(SALES).alias("sales"), sum0("profit").alias("profit")
     )
-    return g.where(F.col("band").isNotNull()).select(
+    return g.select(
         DATASET_KEY, "category", "band", "lines", "sales", "profit", pct("profit", "sales", 1).alias("margin_pct")
     )
 
 
 DISCOUNT_EFFECT_SQL = f"""WITH {ORDERS_CTE},
 b AS (SELECT *, CASE WHEN discount = 0 THEN 'none' WHEN discount > 0 AND discount < 0.10 THEN 'up to 10%'
-  WHEN discount >= 0.10 AND discount < 0.25 THEN '10-25%' WHEN discount >= 0.25 AND discount <= 0.5 THEN '25-50%' END AS band
+  WHEN discount >= 0.10 AND discount < 0.25 THEN '10-25%' WHEN discount >= 0.25 AND discount <= 0.5 THEN '25-50%' ELSE 'other' END AS band
   FROM orders WHERE category IS NOT NULL AND discount IS NOT NULL)
 SELECT dataset_id, category, band, count(*) AS lines, coalesce(sum(sales_amount), 0) AS sales, coalesce(sum(profit), 0) AS profit,
   round_even(100 * coalesce(sum(profit), 0) / nullif(coalesce(sum(sales_amount), 0), 0), 1) AS margin_pct
-FROM b WHERE band IS NOT NULL GROUP BY ALL"""
+FROM b GROUP BY ALL"""

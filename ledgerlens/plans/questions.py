@@ -228,12 +228,10 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     answers = answer_table(spark, folder, classified)
     wanted_order = F.when(F.col("intent") == "top_n_query", F.when(F.col("ascending"), "asc").otherwise("desc")).otherwise("any")
     asked = classified.withColumn("order", wanted_order)
-    limit = (
-        F.when(F.col("intent") == "region_analysis", F.coalesce(F.col("n"), F.lit(1 << 30)))
-        .when(F.col("intent").isin("category_analysis", "top_n_query"), F.coalesce(F.col("n"), F.lit(DEFAULT_N)))
-        .otherwise(F.lit(1 << 30))
+    limit = F.when(F.col("intent") == "region_analysis", F.col("n")).when(
+        F.col("intent").isin("category_analysis", "top_n_query"), F.coalesce(F.col("n"), F.lit(DEFAULT_N))
     )
     joined = asked.join(answers, on=[DATASET_KEY, "intent", "order"], how="left").where(
-        F.col("rank").isNull() | (F.col("rank") <= limit)
+        F.col("rank").isNull() | limit.isNull() | (F.col("rank") <= limit)
     )
     return joined.select("question_id", DATASET_KEY, "status", "intent", "n", "ascending", "rank", "label", "metric", "value")

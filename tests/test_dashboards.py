@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from ledgerlens.plans import dashboards as jobs
@@ -63,4 +65,4 @@ def test_digest_has_one_row_with_first_columns(spark, folder):
     rows = jobs.order_digest(spark, folder).collect()
     assert len(rows) == 1
     assert len(rows[0]["columns"]) == 14
-    assert len(rows[0]["sample"]) <= 500
+    assert len(json.loads(rows[0]["sample"])) == 3

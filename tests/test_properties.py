@@ -61,19 +61,10 @@ def test_forecast_band_contains_value(spark, values):
             assert r["lower"] <= r["value"] <= r["upper"]
 
 
-def test_full_ranking_by_positions_equals_window(spark, folder, monkeypatch):
-    base = jobs.orders(spark, folder)
-    key = lambda r: tuple(str(x) for x in r)
-    by_window = sorted(agg.share_of_total(base, "product_name", "sales_amount", by=["dataset_id"]).collect(), key=key)
-    monkeypatch.setattr(agg, "LARGE_INPUT_BYTES", -1)
-    by_positions = sorted(agg.share_of_total(base, "product_name", "sales_amount", by=["dataset_id"]).collect(), key=key)
-    assert by_positions == by_window
-
-
-def test_both_direction_ranks_by_positions_equal_window(spark, folder, monkeypatch):
-    sums = agg.group_sums(jobs.orders(spark, folder), "category", "sales_amount", ["dataset_id"])
-    key = lambda r: tuple(str(x) for x in r)
-    by_window = {d: sorted(agg.full_rank(sums, ["dataset_id"], descending=d).collect(), key=key) for d in (True, False)}
-    monkeypatch.setattr(agg, "LARGE_INPUT_BYTES", -1)
-    for d in (True, False):
-        assert sorted(agg.full_rank(sums, ["dataset_id"], descending=d).collect(), key=key) == by_window[d]
+@pytest.mark.parametrize("descending", [True, False])
+def test_full_ranking_equals_a_window(spark, folder, descending):
+    sums = agg.group_sums(jobs.orders(spark, folder), "product_name", "sales_amount", ["dataset_id"])
+    value = F.col("value").desc() if descending else F.col("value").asc()
+    expected = agg.rank_within(sums, ["dataset_id"], [value, F.col("label").asc()])
+    got = agg.full_rank(sums, ["dataset_id"], descending=descending)
+    assert sorted(map(str, got.select(expected.columns).collect())) == sorted(map(str, expected.collect()))

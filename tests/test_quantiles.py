@@ -1,26 +1,17 @@
-"""Exact quantiles by the distributed plan agree with the one-buffer plan."""
+"""Exact quantiles agree with those of Spark's one-buffer aggregate."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import profile as prof
-from ledgerlens.operators import statistics as st
-from ledgerlens.operators.quantiles import BUFFER, DISTRIBUTED, exact_quantiles, quantile_method
-from ledgerlens.plans import datasets as per_dataset
+from ledgerlens.operators import quantiles
+from ledgerlens.operators.quantiles import exact_quantiles
 from ledgerlens.plans import orders as jobs
 
 MEASURES = list(jobs.ORDER_MEASURES)
 
 
-def _as_large(monkeypatch):
-    """Make every input count as large, so the distributed plan runs on the test tables."""
-    from ledgerlens.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "LARGE_INPUT_BYTES", -1)
-
-
 @pytest.mark.parametrize("by", [[], ["dataset_id"]])
 def test_distributed_equals_percentile(spark, folder, by):
     df = jobs.orders(spark, folder)
@@ -43,22 +34,9 @@ def test_small_rows_with_ties_and_nulls(spark):
     assert {r["g"]: r["q"] for r in ref.collect()} == {g: q for g, (_, q) in got.items()}
 
 
-def test_operators_agree_across_plans(spark, folder, monkeypatch):
-    df = jobs.orders(spark, folder)
-    assert quantile_method(df) == BUFFER
-    key = lambda r: tuple(str(x) for x in r)
-    quart_a = sorted(prof.quartile_stats(df, MEASURES).collect(), key=key)
-    out_a = sorted(st.outliers(df, MEASURES, ["line_id"], by=["dataset_id"]).collect(), key=key)
-    avg_a = {(r["dataset_id"], r["column"]): r for r in per_dataset.average_answers(df).collect()}
-    pa = {r["name"]: (r["q1"], r["median"], r["q3"], r["outliers"]) for r in prof.full_profile(df, MEASURES).collect()}
-    _as_large(monkeypatch)
-    assert quantile_method(df) == DISTRIBUTED
-    assert sorted(prof.quartile_stats(df, MEASURES).collect(), key=key) == quart_a
-    assert sorted(st.outliers(df, MEASURES, ["line_id"], by=["dataset_id"]).collect(), key=key) == out_a
-    avg_b = {(r["dataset_id"], r["column"]): r for r in per_dataset.average_answers(df).collect()}
-    assert avg_a.keys() == avg_b.keys()
-    for k, r in avg_a.items():
-        assert (r["min"], r["max"], r["median"]) == (avg_b[k]["min"], avg_b[k]["max"], avg_b[k]["median"])
-        assert r["mean"] == pytest.approx(avg_b[k]["mean"], rel=1e-12)
-    pb = {r["name"]: (r["q1"], r["median"], r["q3"], r["outliers"]) for r in prof.full_profile(df, MEASURES).collect()}
-    assert pa == pb
+def test_coarse_sketch_still_gives_exact_quantiles(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "ACCURACY", 2)
+    df = spark.range(5000).select((F.pmod(F.xxhash64("id"), F.lit(900)) / 7).alias("v"))
+    probs = [0.0, 0.3, 0.5, 0.99, 1.0]
+    (got,) = quantiles.exact_quantiles(df, ["v"], probs).collect()
+    assert got["q"] == df.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0]
