@@ -37,49 +37,44 @@ def exact_quantiles(
     """
     d, keys = keyed(df, by)
     d = d.select(*keys, *[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)])
-    places = sorted({min(max(p + side, 0.0), 1.0) for p in probs for side in (-MARGIN, MARGIN)})
+    places = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-MARGIN, MARGIN)]
     cuts = d.groupBy(*keys).agg(
         *[F.percentile_approx(f"v{i}", places, ACCURACY).alias(f"cuts{i}") for i in range(len(columns))]
     )
     counts = []
     for i in range(len(columns)):
-        counts += [F.count(f"v{i}").alias(f"n{i}"), F.any_value(f"cuts{i}").alias(f"cuts{i}")]
-        for j in range(len(places)):
-            cut = F.col(f"cuts{i}")[j]
+        v, cut = F.col(f"v{i}"), F.col(f"cuts{i}")
+        counts += [F.count(v).alias(f"n{i}"), F.any_value(cut).alias(f"cuts{i}")]
+        for t in range(len(probs)):
             counts += [
-                F.count_if(F.col(f"v{i}") < cut).alias(f"below{i}_{j}"),
-                F.count_if(F.col(f"v{i}") <= cut).alias(f"upto{i}_{j}"),
+                F.count_if(v < cut[2 * t]).alias(f"below{i}_{t}"),
+                F.count_if(v <= cut[2 * t + 1]).alias(f"upto{i}_{t}"),
             ]
     ranked_cuts = attach(d, cuts, keys).groupBy(*keys).agg(*counts)
 
+    # A cut on the wrong side of the wanted ranks is left out, which opens the range on that side.
     ranges, wanted = [], []
     for i, c in enumerate(columns):
-        n = F.col(f"n{i}")
+        v, n, cut = F.col(f"v{i}"), F.col(f"n{i}"), F.col(f"cuts{i}")
         for t, p in enumerate(probs):
             pos = (n - 1) * F.lit(float(p))
-            k = F.floor(pos)
-            lower = [F.col(f"below{i}_{j}") <= k for j in range(len(places))]
-            upper = [F.col(f"upto{i}_{j}") >= F.least(k + 2, n) for j in range(len(places))]
-            cut = [F.col(f"cuts{i}")[j] for j in range(len(places))]
-            name = f"range{i}_{t}"
+            below, upto = F.col(f"below{i}_{t}"), F.col(f"upto{i}_{t}")
+            from_low = below <= F.floor(pos)
+            r = F.col(f"range{i}_{t}")
             ranges.append(
                 F.struct(
                     F.lit(c).alias("column"),
                     F.lit(t).alias("t"),
                     n.alias("n"),
                     pos.alias("pos"),
-                    F.coalesce(
-                        F.greatest(*[F.when(ok, F.col(f"below{i}_{j}")) for j, ok in enumerate(lower)]), F.lit(0)
-                    ).alias("before"),
-                    F.greatest(*[F.when(ok, x) for ok, x in zip(lower, cut)]).alias("lo"),
-                    F.least(*[F.when(ok, x) for ok, x in zip(upper, cut)]).alias("hi"),
-                ).alias(name)
+                    F.when(from_low, below).otherwise(0).alias("before"),
+                    F.when(from_low, cut[2 * t]).otherwise(float("-inf")).alias("lo"),
+                    F.when(upto >= F.least(F.floor(pos) + 2, n), cut[2 * t + 1]).otherwise(float("inf")).alias("hi"),
+                ).alias(f"range{i}_{t}")
             )
-            v, r = F.col(f"v{i}"), F.col(name)
-            inside = v.isNotNull() & (r["lo"].isNull() | (v >= r["lo"])) & (r["hi"].isNull() | (v <= r["hi"]))
-            fields = [r[f].alias(f) for f in ("column", "t", "n", "pos", "before")]
-            wanted.append(F.when(inside, F.struct(*fields, v.alias("v"))))
+            wanted.append(F.when(v.between(r["lo"], r["hi"]), F.struct(r.alias("r"), v.alias("v"))))
     near = attach(d, ranked_cuts.select(*keys, *ranges), keys).select(*keys, F.inline(F.array_compact(F.array(*wanted))))
+    near = near.select(*keys, "r.*", "v")
     target = [*keys, "column", "t", "n", "pos", "before"]
     values = near.groupBy(*target, "v").agg(F.count(F.lit(1)).alias("cnt"))
     upto = F.sum("cnt").over(Window.partitionBy(*target).orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
