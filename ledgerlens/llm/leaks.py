@@ -1,9 +1,8 @@
 """Benchmark decontamination with spaced seeds.
 
 A seed is a fixed mask over neighbouring words; masked-out positions may
-differ. Every position of a benchmark item is hashed, and every ``STRIDE``-th
-position of the corpus, so any common passage of span + stride - 1 words
-meets. Each hit fixes an alignment, along which words are compared one by one.
+differ. Every position of the benchmark items and of the corpus is hashed, so
+any common passage of ``SPAN`` words meets. Each hit fixes an alignment, along which words are compared one by one.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from ledgerlens.session import checkpointed
 # Word positions that each mask compares.
 MASKS = ((0, 1, 3, 6), (0, 2, 3, 5))
 SPAN = 7
-STRIDE = 3
 MIN_SHARE = 0.75
 # Broadcast the benchmark's seeds up to this many (16 bytes each); shuffle beyond.
 BROADCAST_SEEDS = 2_000_000
@@ -27,10 +25,10 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _seeds(words: Column, stride: int) -> Column:
-    """Hashes of all masks at every ``stride``-th position, mask by mask."""
+def _seeds(words: Column) -> Column:
+    """Hashes of all masks at every position, mask by mask."""
     last = F.size(words) - SPAN
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
     def hashed(number: int, mask: tuple[int, ...]) -> Column:
         return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get(words, i + k) for k in mask]))
@@ -38,10 +36,9 @@ def _seeds(words: Column, stride: int) -> Column:
     return F.concat(*[hashed(number, mask) for number, mask in enumerate(MASKS)])
 
 
-def _seed_start(at: str, words: str, stride: int) -> Column:
+def _seed_start(at: str, words: str) -> Column:
     """Word position of the ``at``-th seed of a text."""
-    per_mask = F.floor((F.size(words) - SPAN) / stride) + 1
-    return (F.col(at) % per_mask * stride).cast("int")
+    return (F.col(at) % (F.size(words) - SPAN + 1)).cast("int")
 
 
 def find_leaks(
@@ -56,14 +53,13 @@ def find_leaks(
 
     Returns ``key``, ``item_key``, ``start`` (word position of the item in the
     text), ``matched`` and ``share``: the words of the item that equal the
-    text's words along the best alignment. Items need ``SPAN`` + ``STRIDE`` - 1
-    words to be found for certain and ``SPAN`` to be searched at all; null and
-    shorter texts match nothing. Repeated rows give repeated keys once.
+    text's words along the best alignment. Items need ``SPAN`` words; null and shorter
+    texts match nothing. Repeated rows give repeated keys once.
     """
     items = benchmark.select(F.col(item_key).alias("_item"), _words(F.col(text)).alias("_item_words")).distinct()
     item_seeds = checkpointed(
-        items.select("*", F.posexplode(_seeds(F.col("_item_words"), 1)).alias("_item_at", "_seed"))
-        .withColumn("_item_start", _seed_start("_item_at", "_item_words", 1))
+        items.select("*", F.posexplode(_seeds(F.col("_item_words"))).alias("_item_at", "_seed"))
+        .withColumn("_item_start", _seed_start("_item_at", "_item_words"))
         .drop("_item_at")
     )
     wanted = item_seeds.select("_seed", "_item", "_item_start").distinct()
@@ -71,9 +67,9 @@ def find_leaks(
         wanted = F.broadcast(wanted)
     hits = (
         corpus.select(F.col(key).alias("_key"), _words(F.col(text)).alias("_words"))
-        .select("_key", "_words", F.posexplode(_seeds(F.col("_words"), STRIDE)).alias("_at", "_seed"))
+        .select("_key", "_words", F.posexplode(_seeds(F.col("_words"))).alias("_at", "_seed"))
         .join(wanted, "_seed")
-        .withColumn("_start", _seed_start("_at", "_words", STRIDE) - F.col("_item_start"))
+        .withColumn("_start", _seed_start("_at", "_words") - F.col("_item_start"))
         .select("_key", "_item", "_start", "_words")
     )
     length = F.size("_item_words")
