@@ -7,7 +7,7 @@ any common passage of ``SPAN`` words meets. Each hit fixes an alignment, along w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpointed
@@ -16,6 +16,10 @@ from ledgerlens.session import checkpointed
 MASKS = ((0, 1, 3, 6), (0, 2, 3, 5))
 SPAN = 7
 MIN_SHARE = 0.75
+# So many equal words close together are a leak, however long the item is.
+MIN_OVERLAP = 20
+# Words that a copy may have more or less than the item at one place.
+MAX_SHIFT = 3
 # Broadcast the benchmark's seeds up to this many (16 bytes each); shuffle beyond.
 BROADCAST_SEEDS = 2_000_000
 
@@ -49,11 +53,14 @@ def find_leaks(
     text: str = "text",
     min_share: float = MIN_SHARE,
 ) -> DataFrame:
-    """Corpus texts that hold a benchmark item, substituted words allowed.
+    """Corpus texts that hold a benchmark item or a long part of it, edited words allowed.
+
+    An item is found if ``min_share`` of its words are there, or of any part of
+    it with ``MIN_OVERLAP`` equal words.
 
     Returns ``key``, ``item_key``, ``start`` (word position of the item in the
     text), ``matched`` and ``share``: the words of the item that equal the
-    text's words along the best alignment. Items need ``SPAN`` words; null and shorter
+    text's words along the best alignment and those next to it. Items need ``SPAN`` words; null and shorter
     texts match nothing. Repeated rows give repeated keys once.
     """
     items = benchmark.select(F.col(item_key).alias("_item"), _words(F.col(text)).alias("_item_words")).distinct()
@@ -66,11 +73,11 @@ def find_leaks(
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
     hits = (
-        corpus.select(F.col(key).alias("_key"), _words(F.col(text)).alias("_words"))
-        .select("_key", "_words", F.posexplode(_seeds(F.col("_words"))).alias("_at", "_seed"))
+        corpus.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_text"), _words(F.col(text)).alias("_words"))
+        .select("_key", "_text", "_words", F.posexplode(_seeds(F.col("_words"))).alias("_at", "_seed"))
         .join(wanted, "_seed")
         .withColumn("_start", _seed_start("_at", "_words") - F.col("_item_start"))
-        .select("_key", "_item", "_start", "_words")
+        .select("_key", "_text", "_item", "_start", "_words")
     )
     length = F.size("_item_words")
     equal = F.filter(
@@ -78,13 +85,21 @@ def find_leaks(
         lambda k: (F.col("_start") + k >= 0)
         & F.get("_words", F.greatest(F.col("_start") + k, F.lit(0))).eqNullSafe(F.get("_item_words", k)),
     )
+    aligned = hits.join(items, "_item").select("_key", "_text", "_item", "_start", equal.alias("_equal"), length.alias("_length")).distinct()
+    # A word more or less in the copy moves the rest of the item to an alignment nearby.
+    near = Window.partitionBy("_key", "_text", "_item").orderBy("_start").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    places = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_equal").over(near))))
+    dense = F.exists(
+        F.sequence(F.lit(0), F.col("matched").cast("int") - MIN_OVERLAP),
+        lambda i: F.get("_places", i + MIN_OVERLAP - 1) - F.get("_places", i) < MIN_OVERLAP / min_share,
+    )
     found = (
-        hits.join(items, "_item")
-        .select("_key", "_item", "_start", F.size(equal).cast("long").alias("matched"), length.alias("_length"))
-        .where(F.col("matched") >= min_share * F.col("_length"))
+        aligned.withColumn("_places", places)
+        .withColumn("matched", F.size("_places").cast("long"))
+        .where((F.col("matched") >= min_share * F.col("_length")) | F.when(F.col("matched") >= MIN_OVERLAP, dense))
     )
     best = found.groupBy("_key", "_item").agg(
-        F.max(F.struct(F.col("matched"), (-F.col("_start")).alias("back"), "_length")).alias("best")
+        F.max(F.struct("matched", F.size("_equal").alias("own"), (-F.col("_start")).alias("back"), "_length")).alias("best")
     )
     return best.select(
         F.col("_key").alias(key),
