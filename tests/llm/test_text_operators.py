@@ -126,6 +126,16 @@ def test_widespread_lines_go_and_copied_texts_stay(spark):
     assert lines.remove_widespread_lines(docs(spark, [])).count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_and_copied_lines_stay(spark):
+    footer = "Subscribe to our weekly newsletter and never miss a story"
+    article = "\n".join(f"Sentence {i} of an article that many sites print" for i in range(5))
+    rows = [(i, f"Own {i}\n{footer}", "en", f"s{i}") for i in range(12)]
+    rows += [(100 + i, f"Site {i}\n{article}\nPage {i}", "en", f"s{i}") for i in range(12)]
+    found = {r.doc_id: r for r in lines.remove_widespread_lines(docs(spark, rows)).collect()}
+    assert all(found[i].text == f"Own {i}" and found[i].lines_removed == 1 for i in range(12))
+    assert all(found[100 + i].text == rows[12 + i][1] and found[100 + i].lines_removed == 0 for i in range(12))
+
+
 def test_shards_are_equal_and_mixed(spark):
     rows = [(i, str(i % 50), None, "big" if i % 4 else None) for i in range(1003)]
     df = docs(spark, rows)
