@@ -119,15 +119,20 @@ def labelled_sample(labelled: DataFrame, key: str, text: str, lang: str) -> dict
     """Distinct words of a bounded sample of labelled texts, by language.
 
     Rows are picked by a hash of ``key``, about ``SAMPLE_TEXTS`` per language
-    and never more than twice that many in all; texts longer than
-    ``SAMPLE_TEXT_CHARS`` aren't used.
+    and never more than twice that many in all. Of texts longer than
+    ``SAMPLE_TEXT_CHARS``, the start is used if their language has no others.
     """
-    usable = labelled.where(
-        F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= SAMPLE_TEXT_CHARS)
-    ).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = {row.lang: row.n for row in usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).alias("key"),
+        F.substring(text, 1, SAMPLE_TEXT_CHARS).alias("text"),
+        F.col(lang).alias("lang"),
+        (F.length(text) > SAMPLE_TEXT_CHARS).alias("long"),
+    )
+    sizes = known.groupBy("lang").agg(F.count_if(~F.col("long")).alias("short"), F.count(F.lit(1)).alias("n")).collect()
+    if not sizes:
         return {}
+    counts = {row.lang: row.short or row.n for row in sizes}
+    usable = known.where(~F.col("long") | F.col("lang").isin([row.lang for row in sizes if not row.short]))
     place = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, SAMPLE_TEXTS / n)])
     picked = usable.where(place < share[F.col("lang")]).orderBy(place).limit(2 * SAMPLE_TEXTS * len(counts))

@@ -61,6 +61,14 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert {r.lang_pred for r in language.with_language(asked, nothing).collect()} == {"und"}
 
 
+def test_a_language_with_long_texts_only_is_learnt(spark):
+    rows = [(i, "the cat sat on the mat with some other cats", "en", None) for i in range(20)]
+    rows += [(100 + i, "der Hund schläft unter dem großen Baum " * 600, "de", None) for i in range(20)]
+    model = language.LanguageModel(docs(spark, rows))
+    found = language.with_language(docs(spark, [(1, "unter dem Baum schläft der Hund", None, None)]), model).first()
+    assert found.lang_pred == "de"
+
+
 def test_phrases_are_the_longest_matches():
     words = {" banana ", " band ", " an "}
     automaton = language.SuffixAutomaton(words)
