@@ -2,7 +2,8 @@
 
 A seed is a fixed mask over neighbouring words; masked-out positions may
 differ. Every position of the benchmark items and of the corpus is hashed, so
-any common passage of ``SPAN`` words meets. Each hit fixes an alignment, along which words are compared one by one.
+any common passage of ``SPAN`` words meets. Each hit
+fixes an alignment, along which words are compared one by one.
 """
 
 from __future__ import annotations
