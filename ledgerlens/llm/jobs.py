@@ -11,9 +11,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import identifiers, language, leaks, lines, neighbours, pages, passages, shards, similar, tokens
+from ledgerlens.llm import (
+    budgets,
+    collocations,
+    identifiers,
+    language,
+    leaks,
+    lines,
+    neighbours,
+    pages,
+    passages,
+    shards,
+    similar,
+    tokens,
+    whitening,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+COUNTING_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +126,29 @@ def vector_neighbours(spark: SparkSession, folder: str, every: int = 100) -> Dat
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 or more words that several documents hold."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None, limit: int = 2048) -> DataFrame:
+    """Length of every document in bytes and tokens, and how many of its characters fit into ``limit`` tokens."""
+    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], COUNTING_FILE)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.withColumn("found", budgets.measure(F.col("text"), budgets.CountingVocabulary(spark, path), limit))
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "found.n_tokens",
+        (F.col("found.n_tokens") > limit).alias("over_limit"),
+        "found.fitting_chars",
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every vector, in steps of 1/256."""
+    rows = read_table(spark, folder, "embeddings").where(whitening.usable(F.col("embedding")))
+    found = whitening.whiten(rows, "vec_id", whitening.fixed_point(F.col("embedding")))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
