@@ -31,8 +31,9 @@ SCORE_UNIT = 1_000_000
 NO_LANGUAGE = "und"
 WORD = r"[^ .,;:!?\x09-\x0D]+"
 
-_BLOCK_BYTES = 1 << 23
-_BUCKET_BYTES = 1 << 23
+_BLOCK_BYTES = 1 << 20
+_WORDS_AT_ONCE = 1 << 20
+_BUCKET_BYTES = 1 << 22
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAPS = _BREAKS.copy()
@@ -153,8 +154,14 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     n_buckets = size // _BUCKET_BYTES + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[np.ndarray] = []
         for _, block in _blocks(batches):
-            yield _packed(_summed(block.edges()), 3, n_buckets)
+            found.append(block.edges())
+            if sum(edges.shape[1] for edges in found) >= _WORDS_AT_ONCE:
+                yield _packed(_summed(np.concatenate(found, axis=1)), 3, n_buckets)
+                found = []
+        if found:
+            yield _packed(_summed(np.concatenate(found, axis=1)), 3, n_buckets)
 
     flow = texts.select("lang", "text").mapInArrow(count, "bucket int, entries binary")
     for level in (3, 2):
