@@ -7,14 +7,15 @@ occurs is the flow out of its pairs, with corrections for pieces of text that
 end there. Chains of edges that all texts run through whole are compacted to
 one path: the fixed phrase that a triple belongs to.
 
-Every sum goes to the task that its own words pick, after summing in the task
-before, so a word or pair that fills a third of all texts loads no task.
+The edges out of a node are summed in one task, so that only words are left to
+sum in a second step. Nodes that hold a large part of all texts are spread over
+all tasks by the edge instead, and summed in the second step too.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shingles import mix
+from ledgerlens.llm.workers import written
 from ledgerlens.session import checkpointed
 
 MIN_COUNT = 10
@@ -32,8 +34,10 @@ NO_LANGUAGE = "und"
 WORD = r"[^ .,;:!?\x09-\x0D]+"
 
 _BLOCK_BYTES = 1 << 20
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 19
 _BUCKET_BYTES = 1 << 22
+# Word pairs with more than one in this many words are hot; there can't be more of them.
+_HOT_SHARE = 1000
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAPS = _BREAKS.copy()
@@ -113,35 +117,51 @@ def _summed(entries: np.ndarray) -> np.ndarray:
     return found
 
 
-def _packed(entries: np.ndarray, words: int, n_buckets: int) -> pa.RecordBatch:
-    """``entries`` as one row per bucket; their first ``words`` words pick the bucket."""
-    buckets = (_keys(entries, words) % np.uint64(n_buckets)).astype(np.int32)
+def _is_hot(entries: np.ndarray, hot: np.ndarray) -> np.ndarray:
+    return np.isin(_keys(entries, 2), hot)
+
+
+def _packed(entries: np.ndarray, keys: np.ndarray, n_buckets: int, settled: bool) -> pa.RecordBatch:
+    """``entries`` as one row per bucket, which ``keys`` pick; neighbours are alike, so they compress well."""
+    buckets = (keys % np.uint64(n_buckets)).astype(np.int32)
     order = np.lexsort((entries[1], entries[0], buckets))
     names, firsts = np.unique(buckets[order], return_index=True)
     parts = np.split(entries[:, order], firsts[1:], axis=1) if len(names) else []
-    return pa.record_batch({"bucket": pa.array(names, pa.int32()), "entries": pa.array([p.tobytes() for p in parts], pa.binary())})
+    return pa.record_batch(
+        {"bucket": pa.array(names, pa.int32()), "settled": pa.array([settled] * len(names), pa.bool_()), "entries": pa.array([p.tobytes() for p in parts], pa.binary())}
+    )
+
+
+def _unpacked(group: pa.Table, settled: bool) -> np.ndarray:
+    parts = [e for e, s in zip(group["entries"].to_pylist(), group["settled"].to_pylist()) if s == settled]
+    return np.concatenate([np.empty((4, 0), dtype=np.uint64), *[np.frombuffer(p, dtype=np.uint64).reshape(4, -1) for p in parts]], axis=1)
+
 
+def _shortened(entries: np.ndarray, words: int) -> np.ndarray:
+    """The flow of ``entries`` into their first ``words`` words."""
+    shorter = entries.copy()
+    shorter[words:3] = 0
+    return _summed(shorter)
 
-def _settle(level: int, min_count: int, n_buckets: int) -> Callable[[pa.Table], pa.Table]:
-    """Sum the phrases of ``level`` words, keep the frequent ones and pass the flow on to their first words.
 
-    Entries of ``level`` words are parts of sums; longer ones are settled and
-    pass unchanged.
+def _hot_pairs(texts: DataFrame) -> np.ndarray:
+    """Keys of the pairs that hold over one in a thousand words of the first block of every task.
+
+    They only decide where sums are made, never what is counted.
     """
 
-    def settle(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(part, dtype=np.uint64).reshape(4, -1) for part in group["entries"].to_pylist()]
-        entries = np.concatenate(parts, axis=1)
-        settled = entries[level] != 0 if level < 3 else np.zeros(entries.shape[1], dtype=bool)
-        sums = _summed(entries[:, ~settled])
-        frequent = sums[:, (sums[level - 1] != 0) & (sums[3] >= min_count)]
-        kept = np.concatenate([entries[:, settled], frequent], axis=1)
-        if level == 1:
-            return pa.table(dict(zip("abcn", kept.view(np.int64))))
-        sums[level - 1] = 0
-        return pa.Table.from_batches([_packed(np.concatenate([kept, _summed(sums)], axis=1), level - 1, n_buckets)])
+    def first_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in _blocks(batches):
+            nodes = _shortened(block.edges(), 2)
+            nodes = nodes[:, nodes[3] * _HOT_SHARE > len(block.ids)]
+            keys = np.append(_keys(nodes, 2), np.uint64(0))  # key 0 holds all words
+            yield pa.record_batch({"pair": pa.array(keys.view(np.int64)), "n": pa.array([*nodes[3].tolist(), len(block.ids)], pa.int64())})
+            return
 
-    return settle
+    found = texts.mapInArrow(first_block, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    total = F.max(F.when(F.col("pair") == 0, F.col("n"))).over(Window.partitionBy())
+    hot = found.withColumn("total", total).where((F.col("pair") != 0) & (F.col("n") * _HOT_SHARE > F.col("total")))
+    return np.array([row.pair for row in hot.select("pair").collect()], dtype=np.int64).view(np.uint64)
 
 
 def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -150,23 +170,44 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     ``texts`` has the columns ``lang`` and ``text`` without nulls. ``b`` and
     ``c`` are 0 in shorter phrases.
     """
+    texts = texts.select("lang", "text")
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     n_buckets = size // _BUCKET_BYTES + 1
+    hot = _hot_pairs(texts)
+
+    def packed_edges(found: list[np.ndarray]) -> pa.RecordBatch:
+        edges = _summed(np.concatenate(found, axis=1))
+        return _packed(edges, np.where(_is_hot(edges, hot), _keys(edges), _keys(edges, 2)), n_buckets, False)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
         for _, block in _blocks(batches):
             found.append(block.edges())
             if sum(edges.shape[1] for edges in found) >= _WORDS_AT_ONCE:
-                yield _packed(_summed(np.concatenate(found, axis=1)), 3, n_buckets)
+                yield packed_edges(found)
                 found = []
         if found:
-            yield _packed(_summed(np.concatenate(found, axis=1)), 3, n_buckets)
+            yield packed_edges(found)
+
+    def frequent(sums: np.ndarray, words: int) -> np.ndarray:
+        return sums[:, (sums[words - 1] != 0) & (sums[3] >= min_count)]
+
+    def sum_edges(group: pa.Table) -> pa.Table:
+        edges = _summed(_unpacked(group, False))
+        nodes = _shortened(edges, 2)
+        spread = _is_hot(nodes, hot)
+        settled = np.concatenate([frequent(edges, 3), frequent(nodes[:, ~spread], 2)], axis=1)
+        flow = np.concatenate([_shortened(nodes[:, ~spread], 1), nodes[:, spread]], axis=1)
+        return pa.Table.from_batches([_packed(part, _keys(part, 1), n_buckets, done) for part, done in ((settled, True), (flow, False))])
+
+    def sum_words(group: pa.Table) -> pa.Table:
+        flow = _summed(_unpacked(group, False))
+        found = np.concatenate([_unpacked(group, True), frequent(flow, 2), frequent(_shortened(flow, 1), 1)], axis=1)
+        return pa.table(dict(zip("abcn", found.view(np.int64))))
 
-    flow = texts.select("lang", "text").mapInArrow(count, "bucket int, entries binary")
-    for level in (3, 2):
-        flow = flow.groupBy("bucket").applyInArrow(_settle(level, min_count, n_buckets), "bucket int, entries binary")
-    return flow.groupBy("bucket").applyInArrow(_settle(1, min_count, n_buckets), "a long, b long, c long, n long")
+    entries = "bucket int, settled boolean, entries binary"
+    nodes = texts.mapInArrow(count, entries).groupBy("bucket").applyInArrow(sum_edges, entries)
+    return nodes.groupBy("bucket").applyInArrow(sum_words, "a long, b long, c long, n long")
 
 
 def compact_paths(counts: DataFrame) -> DataFrame:
@@ -274,7 +315,8 @@ def collocations(
     )
     phrases = checkpointed(own_pairs.unionByName(own_triples))
 
-    ids = phrases.select(F.explode(F.array("a", "b", "c")).alias("id")).distinct()
+    # As a written table its size is known, so that a small one reaches the words before their shuffle.
+    ids = written(phrases.select(F.explode(F.array("a", "b", "c")).alias("id")).distinct())
     spelled = checkpointed(_spelled(texts, ids))
     for column in "abc":
         named = spelled.select(F.col("id").alias(column), F.col("word").alias(f"word_{column}"), F.col("lang").alias(f"lang_{column}"))

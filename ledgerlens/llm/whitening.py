@@ -9,7 +9,6 @@ sums are exact.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.llm.workers import written
 
 # Vectors that make up over one in this many rows are joined by broadcast; there can't be more of them.
 HOT_SHARE = 1000
@@ -38,13 +37,6 @@ def fixed_point(vector: Column, steps: int = 256) -> Column:
     return F.transform(vector, lambda c: F.floor(c.cast("double") * steps).cast("long"))
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to a new folder of the shared checkpoint folder and read back."""
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/vectors-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
     return batch[column].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
@@ -107,7 +99,7 @@ def whiten(df: DataFrame, key: str, vector: Column, components: int = 4, by_copi
     # Two independent hashes stand for a vector, so that only they are shuffled with the rows.
     rows = rows.where(F.size("x") == width).withColumns({"h1": F.xxhash64("x"), "h2": F.hash("x")})
     grouped = rows.groupBy("h1", "h2").agg(F.first("x").alias("x"), F.count(F.lit(1)).alias("copies"))
-    distinct = _stored(grouped.withColumn("weight", F.col("copies") if by_copies else F.lit(1).cast("long")))
+    distinct = written(grouped.withColumn("weight", F.col("copies") if by_copies else F.lit(1).cast("long")))
     if distinct.isEmpty():
         none = F.lit(None)
         return rows.select(
@@ -139,7 +131,7 @@ def whiten(df: DataFrame, key: str, vector: Column, components: int = 4, by_copi
                 }
             )
 
-    whitened = _stored(
+    whitened = written(
         distinct.mapInArrow(
             project, "h1 long, h2 int, copies long, weight long, squares long, products long, white array<double>"
         )

@@ -1,11 +1,16 @@
-"""Large models held by a Python worker process."""
+"""What the operators share at run time: large models held by a Python worker, and tables written between steps."""
 
 from __future__ import annotations
 
 import gc
+import uuid
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
+
+from ledgerlens.session import checkpoint_dir
+
 Model = TypeVar("Model")
 _held: dict[Hashable, object] = {}
 
@@ -21,3 +26,10 @@ def held_model(name: Hashable, build: Callable[[], Model]) -> Model:
         gc.collect()
         _held[name] = build()
     return _held[name]
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder of the shared checkpoint folder and read back: compressed, and of known size."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
