@@ -142,16 +142,18 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 5, columns: Sequenc
     return first.select(F.row_number().over(Window.orderBy(*order_by)).alias("pos"), *cols)
 
 
-def seeded_sample(df: DataFrame, n: int, seed: int = 42, columns: Sequence[str] | None = None) -> DataFrame:
+def seeded_sample(
+    df: DataFrame, n: int, seed: int = 42, columns: Sequence[str] | None = None, row_key: Sequence[str] | None = None
+) -> DataFrame:
     """A repeatable sample of ``min(n, rows)`` rows without replacement.
 
-    Each row gets a pseudo-random rank from a seeded hash of all its values,
-    and the ``n`` lowest ranks are kept (a per-partition top-n, then a merge),
+    Each row gets a pseudo-random rank from a seeded hash of ``row_key`` (all
+    columns unless given), and the ``n`` lowest ranks are kept (a per-partition top-n, then a merge),
     so the choice does not depend on partitioning or file layout. Copies of a
     row share a rank and are interchangeable in the output.
     """
     cols = list(columns) if columns else df.columns
-    rank = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    rank = F.xxhash64(F.lit(seed), *[F.col(c) for c in row_key or df.columns])
     return df.select(*cols, rank.alias("_rank")).orderBy("_rank", *cols).limit(n).drop("_rank")
 
 

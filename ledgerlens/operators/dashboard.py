@@ -33,11 +33,11 @@ def profit_margin(df: DataFrame, revenue: str, profit: str, by: Sequence[str] =
     return unkeyed(out, by)
 
 
-def _leader(df: DataFrame, key: str, value: str, keys: Sequence[str], prefix: str) -> DataFrame:
-    """Per group, the key with the largest summed value (ties by label): {prefix}_label, {prefix}_value."""
+def _leader(df: DataFrame, key: str, value: str, keys: Sequence[str], name: str) -> DataFrame:
+    """Per group, the key with the largest summed value (ties by label): {name}, {name}_value."""
     sums = group_sums(df, key, value, keys)
     best = sums.groupBy(*keys).agg(F.min(F.struct((-F.col("value")).alias("nv"), F.col("label").alias("l"))).alias("_b"))
-    return best.select(*keys, F.col("_b.l").alias(f"{prefix}_label"), (-F.col("_b.nv")).alias(f"{prefix}_value"))
+    return best.select(*keys, F.col("_b.l").alias(name), (-F.col("_b.nv")).alias(f"{name}_value"))
 
 
 def kpis(ds: Dataset, by: Sequence[str] = (), keep: int = KPI_LIMIT) -> DataFrame:
@@ -52,15 +52,24 @@ def kpis(ds: Dataset, by: Sequence[str] = (), keep: int = KPI_LIMIT) -> DataFram
     totals = agg_by(
         d,
         keys,
-        F.count(F.lit(1)).alias("_rows"),
-        *([sum0(r.revenue).alias("_rev")] if r.revenue else []),
-        *([sum0(r.profit).alias("_profit")] if r.profit else []),
+        F.count(F.lit(1)).alias("n_rows"),
+        (sum0(r.revenue) if r.revenue else F.lit(None).cast("double")).alias("total"),
+        (sum0(r.profit) if r.profit else F.lit(None).cast("double")).alias("profit"),
     )
     facts = totals.join(quality(d, keys, ds.copy_key).select(*keys, "score"), on=keys, how="left")
-    if r.revenue and r.category:
-        facts = facts.join(_leader(d, r.category, r.revenue, keys, "cat"), on=keys, how="left")
-    if r.revenue and r.region:
-        facts = facts.join(_leader(d, r.region, r.revenue, keys, "reg"), on=keys, how="left")
+    for role, label in ((r.category, "top"), (r.region, "leader")):
+        if r.revenue and role:
+            facts = facts.join(_leader(d, role, r.revenue, keys, label), on=keys, how="left")
+        else:
+            facts = facts.withColumns({label: F.lit(None).cast("string"), f"{label}_value": F.lit(None).cast("double")})
+    return unkeyed(kpi_cards(facts, keys, keep), by)
+
+
+def kpi_cards(facts: DataFrame, keys: Sequence[str], keep: int = KPI_LIMIT) -> DataFrame:
+    """Cards of one facts row per group: total, profit, top, leader (with values), score and n_rows.
+
+    A card whose number or label is null is left out.
+    """
 
     def card(kpi_id: str, raw, label=None, share=None, when=None):
         s = F.struct(
@@ -71,29 +80,17 @@ def kpis(ds: Dataset, by: Sequence[str] = (), keep: int = KPI_LIMIT) -> DataFram
         )
         return F.when(when, s) if when is not None else s
 
-    cards = []
-    if r.revenue:
-        cards.append(card("total_revenue", F.col("_rev")))
-    if r.profit:
-        cards.append(card("total_profit", F.col("_profit")))
-    if r.revenue and r.profit:
-        cards.append(card("profit_margin", pct("_profit", "_rev", 1), when=F.col("_rev") != 0))
-    for prefix, kpi_id, ok in (("cat", "top_category", r.category), ("reg", "best_region", r.region)):
-        if r.revenue and ok:
-            cards.append(
-                card(
-                    kpi_id,
-                    F.col(f"{prefix}_value"),
-                    truncate_label(f"{prefix}_label", 12),
-                    pct_or_zero(f"{prefix}_value", "_rev", 1),
-                    when=F.col(f"{prefix}_label").isNotNull(),
-                )
-            )
-    cards.append(card("data_quality", F.col("score")))
-    cards.append(card("total_records", F.col("_rows")))
+    cards = [
+        card("total_revenue", F.col("total"), when=F.col("total").isNotNull()),
+        card("total_profit", F.col("profit"), when=F.col("profit").isNotNull()),
+        card("profit_margin", pct("profit", "total", 1), when=F.col("profit").isNotNull() & (F.col("total") != 0)),
+    ]
+    for kpi_id, label in (("top_category", "top"), ("best_region", "leader")):
+        value = F.col(f"{label}_value")
+        cards.append(card(kpi_id, value, truncate_label(label, 12), pct_or_zero(value, "total", 1), when=F.col(label).isNotNull()))
+    cards += [card("data_quality", F.col("score")), card("total_records", F.col("n_rows"))]
     listed = facts.select(*keys, F.posexplode(F.array_compact(F.array(*cards))).alias("_p", "_card"))
-    out = listed.where(F.col("_p") < keep).select(*keys, (F.col("_p") + 1).cast("int").alias("pos"), "_card.*")
-    return unkeyed(out, by)
+    return listed.where(F.col("_p") < keep).select(*keys, (F.col("_p") + 1).cast("int").alias("pos"), "_card.*")
 
 
 def _with_gate(ranked: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
@@ -167,19 +164,26 @@ def chart_revenue_vs_profit(ds: Dataset, by: Sequence[str] = (), n: int = 6) ->
 
 
 def chart_scatter(ds: Dataset, by: Sequence[str] = (), n: int = 600, seed: int = 42, min_pairs: int = 11) -> DataFrame:
-    """Up to ``n`` complete pairs of the first two measures, drawn by a seeded hash (4 dp)."""
-    x, y = ds.measures[0], ds.measures[1]
-    return scatter_sample(ds.df, x, y, by, n, seed, min_pairs)
+    """Up to ``n`` complete pairs of revenue and profit, or of the first two measures where a role is missing."""
+    r = ds.roles
+    x, y = (r.revenue, r.profit) if r.revenue and r.profit else ds.measures[:2]
+    return scatter_sample(ds.df, x, y, ds.order_by, by, n, seed, min_pairs)
+
 
+def scatter_sample(
+    df: DataFrame, x: str, y: str, row_key: Sequence[str], by: Sequence[str] = (), n: int = 600, seed: int = 42, min_pairs: int = 11
+) -> DataFrame:
+    """(by..., x, y at 4 dp) for up to ``n`` complete pairs; empty when there are fewer than ``min_pairs``.
 
-def scatter_sample(df: DataFrame, x: str, y: str, by: Sequence[str] = (), n: int = 600, seed: int = 42, min_pairs: int = 11) -> DataFrame:
-    """(by..., x, y) for up to ``n`` complete pairs; empty when there are fewer than ``min_pairs``."""
+    Rows are drawn by a seeded hash of ``row_key``, so the pairs stay the same
+    on every run and layout.
+    """
     d, keys = keyed(df, by)
-    complete = d.where(present(x) & present(y))
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    complete = d.where(present(x) & present(y)).select(
+        *keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), F.xxhash64(F.lit(seed), *row_key).alias("_h")
+    )
     counts = agg_by(complete, keys, F.count(F.lit(1)).alias("_n"))
-    ranked = complete.select(*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), h.alias("_h"))
-    picked = rank_within(ranked, keys, ["_h", "_x", "_y"], "_k").where(F.col("_k") <= n)
+    picked = rank_within(complete, keys, ["_h", "_x", "_y"], "_k").where(F.col("_k") <= n)
     out = attach(picked, counts, keys).where(F.col("_n") >= min_pairs).select(
         *keys, rnd("_x", 4).alias("x"), rnd("_y", 4).alias("y")
     )

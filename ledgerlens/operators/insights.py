@@ -1,9 +1,9 @@
 """Rule-based findings, executive summary, recommendations and a dataset digest.
 
-All rules read one **facts** row per group, built from a handful of
-aggregates: revenue and profit totals, region and category sums (leader,
-weakest, top two), the quality score and the revenue skewness. Each finding is
-then a projection of that row with a filter for its condition.
+All rules read one **facts** row per group: revenue and profit totals and
+skewness and, where a rule needs them, region sums (leader, weakest), category
+sums (top two) and the quality score. Each finding is a projection of that row
+with a filter for its condition.
 """
 
 from __future__ import annotations
@@ -23,90 +23,87 @@ MARGIN_BENCHMARK = 20.0
 CONCENTRATION_LIMIT = 65.0
 SKEW_LIMIT = 1.0
 
+# Parts of the facts that cost a grouping of their own.
+REGIONS = "regions"
+CATEGORIES = "categories"
+QUALITY = "quality"
+PARTS = (REGIONS, CATEGORIES, QUALITY)
 
-def facts(ds: Dataset, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with every number the rules need.
 
-    Columns: keys, total, profit, margin_pct, skewness, n_regions,
-    leader/leader_value, weakest/weakest_value, n_categories, top/top_value,
-    second/second_value, top2_pct, and the quality counts, score and grade.
+def _region_facts(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    place = F.struct((-F.col("value")).alias("nv"), F.col("label").alias("l"))
+    ends = sums.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_regions"), F.min(place).alias("_lead"), F.max(place).alias("_weak"))
+    return ends.select(
+        *keys,
+        "n_regions",
+        F.col("_lead.l").alias("leader"),
+        (-F.col("_lead.nv")).alias("leader_value"),
+        F.col("_weak.l").alias("weakest"),
+        (-F.col("_weak.nv")).alias("weakest_value"),
+    )
+
+
+def _category_facts(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    best = rank_within(sums, keys, [F.col("value").desc(), F.col("label").asc()]).where(F.col("rank") <= 2)
+    return best.groupBy(*keys).agg(
+        *[
+            F.max(F.when(F.col("rank") == rank, F.col(column))).alias(name)
+            for rank, label, value in ((1, "top", "top_value"), (2, "second", "second_value"))
+            for column, name in (("label", label), ("value", value))
+        ]
+    )
+
+
+def facts(
+    ds: Dataset, by: Sequence[str] = (), parts: Sequence[str] = PARTS, quality_rows: DataFrame | None = None
+) -> DataFrame:
+    """One row per group with the numbers that the rules need.
+
+    Always total, profit, margin_pct and skewness; with "regions" n_regions,
+    leader, leader_value, weakest and weakest_value; with "categories" top,
+    top_value, second, second_value and top2_pct; with "quality" the quality
+    counts, score and grade, taken from ``quality_rows`` if given. Groups that
+    only ``quality_rows`` has get a row too. Parts not asked for cost nothing.
     """
     r = ds.roles
     d, keys = keyed(ds.df, by)
-    rev = F.col(r.revenue).cast("double") if r.revenue else F.lit(None).cast("double")
-    prof = F.col(r.profit).cast("double") if r.profit else F.lit(None).cast("double")
-    totals = agg_by(
+    none = F.lit(None)
+    rev = F.col(r.revenue).cast("double") if r.revenue else none.cast("double")
+    out = agg_by(
         d,
         keys,
         sum0(rev).alias("total"),
-        (sum0(prof) if r.profit else F.lit(None).cast("double")).alias("profit"),
+        (sum0(F.col(r.profit).cast("double")) if r.profit else none.cast("double")).alias("profit"),
         rnd(F.skewness(rev), 4).alias("skewness"),
     )
-    out = totals.join(
-        quality(d, keys, ds.copy_key).select(*keys, "n_rows", "n_columns", "null_cells", "duplicate_rows", "score", "grade"),
-        on=keys,
-        how="left",
-    )
-    if r.region and r.revenue:
-        regions = group_sums(d, r.region, r.revenue, keys)
-        region_facts = regions.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n_regions"),
-            F.min(F.struct((-F.col("value")).alias("nv"), F.col("label").alias("l"))).alias("_lead"),
-            F.max(F.struct((-F.col("value")).alias("nv"), F.col("label").alias("l"))).alias("_weak"),
-        )
-        out = out.join(region_facts, on=keys, how="left")
-    else:
-        no_region = F.lit(None).cast("struct<nv:double,l:string>")
-        out = out.select("*", F.lit(None).cast("long").alias("n_regions"), no_region.alias("_lead"), no_region.alias("_weak"))
-    if r.category and r.revenue:
-        cats = group_sums(d, r.category, r.revenue, keys)
-        top2 = rank_within(cats, keys, [F.col("value").desc(), F.col("label").asc()]).where(F.col("rank") <= 2)
-        cat_facts = top2.groupBy(*keys).agg(
-            F.max(F.when(F.col("rank") == 1, F.col("label"))).alias("top"),
-            F.max(F.when(F.col("rank") == 1, F.col("value"))).alias("top_value"),
-            F.max(F.when(F.col("rank") == 2, F.col("label"))).alias("second"),
-            F.max(F.when(F.col("rank") == 2, F.col("value"))).alias("second_value"),
-        )
-        n_cats = cats.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_categories"))
-        out = out.join(cat_facts, on=keys, how="left").join(n_cats, on=keys, how="left")
-    else:
-        out = out.select(
-            "*",
-            *[F.lit(None).cast(t).alias(c) for c, t in (("top", "string"), ("top_value", "double"), ("second", "string"), ("second_value", "double"), ("n_categories", "long"))],
-        )
-    both_top = F.when(F.col("second").isNotNull(), F.col("top_value") + F.col("second_value"))
-    return out.select(
-        *keys,
-        "total",
-        "profit",
-        (pct("profit", "total", 1) if r.profit else F.lit(None).cast("double")).alias("margin_pct"),
-        "skewness",
-        F.coalesce(F.col("n_regions"), F.lit(0).cast("long")).alias("n_regions"),
-        F.col("_lead.l").alias("leader"),
-        (-F.col("_lead.nv")).alias("leader_value"),
-        F.col("_weak.l").alias("weakest"),
-        (-F.col("_weak.nv")).alias("weakest_value"),
-        F.coalesce(F.col("n_categories"), F.lit(0).cast("long")).alias("n_categories"),
-        "top",
-        "top_value",
-        "second",
-        "second_value",
-        F.coalesce(pct_or_zero(both_top, "total", 1), F.lit(0.0)).alias("top2_pct"),
-        "n_rows",
-        "n_columns",
-        "null_cells",
-        "duplicate_rows",
-        "score",
-        "grade",
-    )
+    if QUALITY in parts:
+        counts = quality(d, keys, ds.copy_key) if quality_rows is None else quality_rows
+        counts = counts.select(*keys, "n_rows", "n_columns", "null_cells", "duplicate_rows", "score", "grade")
+        out = counts.join(out, on=keys, how="left").fillna(0.0, ["total"])
+    if REGIONS in parts:
+        if r.region and r.revenue:
+            out = out.join(_region_facts(group_sums(d, r.region, r.revenue, keys), keys), on=keys, how="left")
+        else:
+            types = {"n_regions": "long", "leader": "string", "leader_value": "double", "weakest": "string", "weakest_value": "double"}
+            out = out.withColumns({name: none.cast(t) for name, t in types.items()})
+        out = out.fillna(0, ["n_regions"])
+    if CATEGORIES in parts:
+        if r.category and r.revenue:
+            out = out.join(_category_facts(group_sums(d, r.category, r.revenue, keys), keys), on=keys, how="left")
+        else:
+            types = {"top": "string", "top_value": "double", "second": "string", "second_value": "double"}
+            out = out.withColumns({name: none.cast(t) for name, t in types.items()})
+        both_top = F.when(F.col("second").isNotNull(), F.col("top_value") + F.col("second_value"))
+        out = out.withColumn("top2_pct", pct_or_zero(both_top, "total", 1))
+    return out.withColumn("margin_pct", pct("profit", "total", 1))
 
 
-def _facts(ds: Dataset, by: Sequence[str], fx: DataFrame | None) -> DataFrame:
-    return fx if fx is not None else facts(ds, by)
+def _facts(ds: Dataset, by: Sequence[str], fx: DataFrame | None, *parts: str) -> DataFrame:
+    return fx if fx is not None else facts(ds, by, parts)
 
 
 def region_leader(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
-    f = _facts(ds, by, fx).where(F.col("leader").isNotNull())
+    f = _facts(ds, by, fx, REGIONS).where(F.col("leader").isNotNull())
     share = pct_or_zero("leader_value", "total", 1)
     return f.select(
         *by,
@@ -119,7 +116,7 @@ def region_leader(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = No
 
 
 def top_category(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
-    f = _facts(ds, by, fx).where(F.col("top").isNotNull())
+    f = _facts(ds, by, fx, CATEGORIES).where(F.col("top").isNotNull())
     top_pct = pct_or_zero("top_value", "total", 1)
     second_pct = F.when(F.col("second").isNotNull(), pct_or_zero("second_value", "total", 1))
     return f.select(
@@ -135,7 +132,7 @@ def top_category(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = Non
 
 
 def concentration(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
-    f = _facts(ds, by, fx).where(F.col("top2_pct") > 0)
+    f = _facts(ds, by, fx, CATEGORIES).where(F.col("top2_pct") > 0)
     return f.select(
         *by,
         "top2_pct",
@@ -145,7 +142,7 @@ def concentration(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = No
 
 
 def weak_region(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
-    f = _facts(ds, by, fx).where(F.col("n_regions") >= 2)
+    f = _facts(ds, by, fx, REGIONS).where(F.col("n_regions") >= 2)
     return f.select(
         *by,
         F.col("weakest").alias("region"),
@@ -173,7 +170,7 @@ def margin(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) ->
 
 
 def quality_finding(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
-    f = _facts(ds, by, fx)
+    f = _facts(ds, by, fx, QUALITY)
     return f.select(
         *by,
         "n_rows",
@@ -196,7 +193,7 @@ def quality_finding(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None =
 
 
 def region_uplift(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
-    f = _facts(ds, by, fx).where(F.col("n_regions") >= 2)
+    f = _facts(ds, by, fx, REGIONS).where(F.col("n_regions") >= 2)
     uplift = rnd(F.greatest(F.lit(0.0), F.col("total") / F.col("n_regions") - F.col("weakest_value")), 2)
     return f.select(
         *by,
@@ -222,7 +219,7 @@ def skew(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> Da
 
 def executive_summary(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
     """Up to five statements: (by..., pos, topic, subject, value, verdict, text)."""
-    f = _facts(ds, by, fx)
+    f = _facts(ds, by, fx, *PARTS)
 
     def stmt(topic: str, subject, value, verdict, text, when):
         s = F.struct(
@@ -251,7 +248,7 @@ def executive_summary(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None
 
 def recommendations(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
     """Ordered actions: (by..., pos, action, subject, text)."""
-    f = _facts(ds, by, fx)
+    f = _facts(ds, by, fx, REGIONS, CATEGORIES)
 
     def item(action: str, subject, text, when):
         return F.when(when, F.struct(F.lit(action).alias("action"), subject.cast("string").alias("subject"), text.alias("text")))

@@ -236,17 +236,24 @@ def t_test_p_value(r: Column, n: Column) -> Column:
 
 
 def regression(
-    df: DataFrame, x: str, y: str, by: Sequence[str] = (), points: int = 300, seed: int = 42, min_pairs: int = MIN_VALUES
+    df: DataFrame,
+    x: str,
+    y: str,
+    row_key: Sequence[str],
+    by: Sequence[str] = (),
+    points: int = 300,
+    seed: int = 42,
+    min_pairs: int = MIN_VALUES,
 ) -> DataFrame:
     """Ordinary least squares of ``y`` on ``x`` over complete pairs.
 
     Returns (by..., n, slope, intercept, r2, mae, p_value, significant, points)
     for groups with at least ``min_pairs`` pairs; ``points`` holds up to that
-    many pairs picked by a seeded hash (4 dp).
+    many pairs picked by a seeded hash of ``row_key`` (4 dp).
     """
     d, keys = keyed(df, by)
     xv, yv = F.col(x).cast("double"), F.col(y).cast("double")
-    pairs = d.where(xv.isNotNull() & yv.isNotNull()).select(*keys, xv.alias("_x"), yv.alias("_y"), F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]).alias("_h"))
+    pairs = d.where(xv.isNotNull() & yv.isNotNull()).select(*keys, xv.alias("_x"), yv.alias("_y"), F.xxhash64(F.lit(seed), *row_key).alias("_h"))
     fit = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_slope("_y", "_x").alias("_b"),

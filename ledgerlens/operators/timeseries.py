@@ -41,14 +41,22 @@ def time_series(df: DataFrame, date: str, value: str, by: Sequence[str] = (), la
 def binned_series(df: DataFrame, value: str, order_col: str, by: Sequence[str] = (), max_bins: int = 24) -> DataFrame:
     """Means of ``value`` over equal bins of row position, for data without dates.
 
-    Positions run over all rows in ``order_col`` order; rows with the value
-    present are kept (n of them, at least 6). With k = min(24, n // 5) and lo,
-    hi the extreme kept positions, a row at p falls in bin
-    max(1, ceil((p - lo) * k / (hi - lo))). Non-empty bins are renumbered:
-    (by..., idx from 0, period 'Period i', value at 2 dp).
+    Positions run over all rows in ``order_col`` order; see ``position_bins``.
     """
     d, keys = keyed(df, by)
-    placed = row_positions(d.select(*keys, order_col, value), order_col, keys).where(present(value))
+    placed = row_positions(d.select(*keys, order_col, value), order_col, keys)
+    return unkeyed(position_bins(placed, value, keys, max_bins), by)
+
+
+def position_bins(placed: DataFrame, value: str, keys: Sequence[str], max_bins: int = 24) -> DataFrame:
+    """Means of ``value`` over equal bins of the rows' position ``pos``.
+
+    Rows with the value present are kept (n of them, at least 6). With
+    k = min(24, n // 5) and lo, hi the extreme kept positions, a row at p
+    falls in bin max(1, ceil((p - lo) * k / (hi - lo))). Non-empty bins are
+    renumbered: (keys..., idx from 0, period 'Period i', value at 2 dp).
+    """
+    placed = placed.where(present(value))
     span = placed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("pos").alias("_lo"), F.max("pos").alias("_hi")
     ).where(F.col("_n") >= MIN_HISTORY)
@@ -58,20 +66,21 @@ def binned_series(df: DataFrame, value: str, order_col: str, by: Sequence[str] =
     bin_ = F.greatest(F.lit(1).cast("long"), F.floor((scaled + width - 1) / width).cast("long"))
     binned = attach(placed, span, keys).groupBy(*keys, bin_.alias("_bin")).agg(F.avg(F.col(value).cast("double")).alias("_mean"))
     ranked = binned.withColumn("idx", (F.row_number().over(Window.partitionBy(*keys).orderBy("_bin")) - 1).cast("int"))
-    out = ranked.select(
+    return ranked.select(
         *keys, "idx", F.concat(F.lit("Period "), (F.col("idx") + 1).cast("string")).alias("period"), rnd("_mean", 2).alias("value")
     )
-    return unkeyed(out, by)
 
 
 def series_fit(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of a series (keys..., idx from 0, month, value): every forecast's parameters.
+    """Per group of a series (keys..., idx from 0, month, period, value): every forecast's parameters.
 
-    n, last month, linear intercept/slope/r2 with residual population std and
+    n, last month and period, linear intercept/slope/r2 with residual population std and
     mean absolute residual, the moving-average mean and std, and the
     exponential level with the std of the last raw values.
     """
     n_w = Window.partitionBy(*keys)
+    if "month" not in series.columns:
+        series = series.withColumn("month", F.lit(None).cast("date"))
     s = series.withColumn("_n", F.count(F.lit(1)).over(n_w))
     i, v, n = F.col("idx").cast("double"), F.col("value"), F.col("_n")
     w_ma = F.least(F.lit(MOVING_WINDOW), n - 1)
@@ -83,6 +92,7 @@ def series_fit(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     fit = s.groupBy(*keys).agg(
         F.first("_n").alias("n"),
         F.max("month").alias("last_month"),
+        F.max_by("period", "idx").alias("last_period"),
         F.min_by("value", "idx").alias("first_value"),
         F.max_by("value", "idx").alias("last_value"),
         F.regr_intercept(v, i).alias("a"),
@@ -103,7 +113,8 @@ def series_fit(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _future(fit: DataFrame, keys: Sequence[str], horizon) -> DataFrame:
     steps = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.least(F.lit(36), horizon.cast("int")))))
     out = fit.select("*", steps.alias("step"))
-    return out.withColumn("period", month_label(F.add_months(F.col("last_month"), F.col("step"))))
+    month = month_label(F.add_months(F.col("last_month"), F.col("step")))
+    return out.withColumn("period", F.coalesce(month, F.concat("last_period", F.lit("+"), F.col("step").cast("string"))))
 
 
 def point_forecast(method: str):
@@ -122,7 +133,8 @@ def forecast(
 ) -> DataFrame:
     """Forecast rows (by..., step, period, value, lower, upper, slope, r2, mae, method) for series with enough history.
 
-    ``series`` is a ``time_series`` result. The band is value -/+ 1.96 times
+    ``series`` is a ``time_series`` result, or a ``binned_series`` one, whose
+    future periods are named 'Period 24+1', 'Period 24+2' and so on. The band is value -/+ 1.96 times
     the method's spread; points at 2 dp, slope, r2 and mae at 4 dp (linear only).
     """
     d, keys = keyed(series, by)

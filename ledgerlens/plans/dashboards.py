@@ -47,8 +47,7 @@ def revenue_vs_profit_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 def scatter_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 600 sampled (sales_amount, profit) pairs."""
-    ds = orders_dataset(spark, folder)
-    return dash.scatter_sample(ds.df, ds.roles.revenue, ds.roles.profit)
+    return dash.chart_scatter(orders_dataset(spark, folder))
 
 
 def order_dashboard(spark: SparkSession, folder: str) -> DataFrame:

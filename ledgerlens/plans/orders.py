@@ -304,7 +304,7 @@ FROM orders ORDER BY line_id LIMIT 5"""
 
 def sampled_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of 600 lines (seed 42)."""
-    return agg.seeded_sample(orders(spark, folder), 600, seed=42, columns=["line_id", "sales_amount", "profit"])
+    return agg.seeded_sample(orders(spark, folder), 600, seed=42, columns=["line_id", "sales_amount", "profit"], row_key=["line_id"])
 
 
 def sales_profit_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,7 +125,7 @@ FROM p, g WHERE r IS NOT NULL AND complete >= 10 QUALIFY rank <= 5"""
 
 def profit_on_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Least squares of line profit on line sales amount, with significance and sampled points."""
-    return st.regression(orders(spark, folder), SALES, "profit")
+    return st.regression(orders(spark, folder), SALES, "profit", [ORDER_KEY])
 
 
 # ---------------------------------------------------------------- time series

@@ -279,7 +279,7 @@ def _write_points(lines: DataFrame, good: DataFrame, out_dir: str, seed: int) ->
     combos = good.select(DATASET_KEY, "x_column", "y_column").distinct()
     cells = lines.select(
         DATASET_KEY,
-        F.xxhash64(F.lit(seed), *[F.col(c) for c in lines.columns]).alias("_h"),
+        F.xxhash64(F.lit(seed), ORDER_KEY).alias("_h"),
         F.map_from_arrays(F.array(*[F.lit(c) for c in ORDER_MEASURES]), F.array(*[F.col(c).cast("double") for c in ORDER_MEASURES])).alias("_m"),
     )
     pairs = cells.join(combos, on=BY).select(

@@ -2,20 +2,20 @@
 
 Uploads differ in separator, encoding and columns, so they cannot share one
 schema. Each upload is decoded and split inside the row that holds it (an
-upload is at most 50 MiB); its cells then become rows of one long table
-``(file_id, row_no, position, raw)``. Kind inference, coercion, roles and
-quality are grouped aggregates over that table, so one plan cleans every
-upload at once, spread over the cluster by file and cell.
+upload is at most 50 MiB). Every data line then is one row with an array of
+cells, whatever the upload's columns are. What the columns mean is data too:
+kinds and roles are small tables by file and position, joined to the rows, so
+one plan cleans and analyses every upload at once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.dataset import ROLE_NAMES
 from ledgerlens.functions.expressions import grade, quality_score, rnd
 
 MAX_UPLOAD_BYTES = 52_428_800
@@ -153,12 +153,12 @@ def scanned_files(files: DataFrame) -> DataFrame:
 
 
 def scanned_lines(files: DataFrame) -> DataFrame:
-    """Data lines of accepted uploads, one row per line: (file_id, line_no, n_fields, fields, too_long, kept).
+    """Data lines of accepted uploads, one row per line: (file_id, row_no, n_fields, fields, too_long, kept).
 
     Each upload's lines are exploded once, so later steps work on plain
     columns. A line with more fields than the header is too long and
-    dropped; the others are kept up to the upload's row cap, counted in line
-    order within the upload.
+    dropped; the others are numbered by ``row_no`` from 1 in line order within
+    the upload and kept up to its row cap.
     """
     f = scanned_files(files)
     lines = f.select(
@@ -170,7 +170,9 @@ def scanned_lines(files: DataFrame) -> DataFrame:
     order = Window.partitionBy("file_id").orderBy("line_no")
     ranked = split.withColumn("_k", F.when(~F.col("too_long"), F.count_if(~F.col("too_long")).over(order.rowsBetween(Window.unboundedPreceding, 0))))
     kept = ~F.col("too_long") & (F.col("max_rows").isNull() | (F.col("_k") <= F.col("max_rows")))
-    return ranked.select("file_id", "line_no", "n_fields", F.transform("fields", unquote).alias("fields"), "too_long", kept.alias("kept"))
+    return ranked.select(
+        "file_id", F.col("_k").alias("row_no"), "n_fields", F.transform("fields", unquote).alias("fields"), "too_long", kept.alias("kept")
+    )
 
 
 def scan(files: DataFrame) -> DataFrame:
@@ -197,16 +199,17 @@ def is_missing(raw: Column) -> Column:
     return raw.isNull() | raw.isin(*MISSING_TOKENS)
 
 
-def raw_cells(lines: DataFrame) -> DataFrame:
-    """(file_id, row_no, position, raw) for kept data lines with a present cell; short rows padded with nulls."""
-    rows = lines.where("kept").select("file_id", F.col("line_no").alias("row_no"), "n_fields", "fields")
+def raw_rows(lines: DataFrame) -> DataFrame:
+    """(file_id, row_no, raw) for kept data lines with a present cell.
+
+    ``raw`` has one cell per header field; missing cells and those of short
+    rows are null. Lines without any cell keep their number, so ``row_no`` may
+    have gaps.
+    """
     padded = F.transform(F.sequence(F.lit(1), F.col("n_fields")), lambda i: F.try_element_at(F.col("fields"), i))
     cleaned = F.transform(padded, lambda f: F.when(is_missing(f), F.lit(None).cast("string")).otherwise(f))
-    with_cells = rows.select("file_id", "row_no", cleaned.alias("_cells"))
-    kept = with_cells.where(F.exists("_cells", lambda f: f.isNotNull()))
-    return kept.select("file_id", "row_no", F.posexplode("_cells").alias("_p", "raw")).select(
-        "file_id", "row_no", (F.col("_p") + 1).cast("int").alias("position"), "raw"
-    )
+    rows = lines.where("kept").select("file_id", "row_no", cleaned.alias("raw"))
+    return rows.where(F.exists("raw", lambda f: f.isNotNull()))
 
 
 def as_number(raw: Column) -> Column:
@@ -223,7 +226,7 @@ def as_timestamp(raw: Column) -> Column:
     return out.cast("timestamp_ntz")
 
 
-def column_kinds(cells: DataFrame, names: DataFrame) -> DataFrame:
+def column_kinds(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Kinds of the columns that hold at least one value.
 
     (file_id, position, source_position, name, kind, parsed_pct, total):
@@ -231,115 +234,106 @@ def column_kinds(cells: DataFrame, names: DataFrame) -> DataFrame:
     read as dates, else categorical; positions count the remaining columns.
     ``total`` sums the numbers of numeric columns.
     """
-    typed = cells.select("*", as_number("raw").alias("_num"), as_timestamp("raw").alias("_ts"))
+    cells = rows.select("file_id", F.posexplode("raw").alias("_p", "raw")).where(F.col("raw").isNotNull())
+    typed = cells.select("file_id", (F.col("_p") + 1).alias("position"), as_number("raw").alias("_num"), as_timestamp("raw").alias("_ts"))
     stats = typed.groupBy("file_id", "position").agg(
-        F.count("raw").alias("_present"),
+        F.count(F.lit(1)).alias("_present"),
         F.count("_num").alias("_nums"),
         F.count("_ts").alias("_dates"),
         F.sum("_num").alias("_total"),
-    ).where(F.col("_present") > 0)
+    )
     kind = (
         F.when(F.col("_nums") >= NUMERIC_SHARE * F.col("_present"), F.lit("numeric"))
         .when(F.col("_dates") >= DATETIME_SHARE * F.col("_present"), F.lit("datetime"))
         .otherwise(F.lit("categorical"))
     )
-    parsed = F.when(kind == "numeric", F.col("_nums")).when(kind == "datetime", F.col("_dates"))
+    parsed = F.when(F.col("kind") == "numeric", F.col("_nums")).when(F.col("kind") == "datetime", F.col("_dates")).otherwise(F.col("_present"))
     renumbered = F.row_number().over(Window.partitionBy("file_id").orderBy("position"))
-    out = stats.join(names.select("file_id", "position", "name"), on=["file_id", "position"]).select(
-        "file_id",
-        renumbered.cast("int").alias("new_position"),
-        F.col("position").alias("source_position"),
-        "name",
-        kind.alias("kind"),
-        parsed.alias("_parsed"),
-        "_present",
-        F.when(kind == "numeric", F.col("_total")).alias("total"),
-    )
-    return out.select(
+    found = stats.join(names.select("file_id", "position", "name"), on=["file_id", "position"]).withColumn("kind", kind)
+    return found.select(
         "file_id",
-        F.col("new_position").alias("position"),
-        "source_position",
+        renumbered.cast("int").alias("position"),
+        F.col("position").cast("int").alias("source_position"),
         "name",
         "kind",
-        F.when(F.col("kind") == "categorical", F.lit(100.0)).otherwise(rnd(F.col("_parsed") * 100.0 / F.col("_present"), 2)).alias("parsed_pct"),
-        "total",
+        rnd(parsed * 100.0 / F.col("_present"), 2).alias("parsed_pct"),
+        F.when(F.col("kind") == "numeric", F.col("_total")).alias("total"),
     )
 
 
-def typed_cells(cells: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Cells of the kept columns coerced to their column's kind; failures become missing.
+def typed_rows(rows: DataFrame, kinds: DataFrame) -> DataFrame:
+    """(file_id, row_no, cells): the cells of the kept columns, in their order, coerced to the column's kind.
 
-    (file_id, row_no, position, name, kind, number, timestamp, text, missing).
+    A cell is a struct of number, timestamp and text of which one is set, or
+    none when the cell is missing or can't be read as its column's kind.
     """
-    joined = cells.join(
-        kinds.select("file_id", F.col("source_position").alias("position"), F.col("position").alias("_pos"), "name", "kind"),
-        on=["file_id", "position"],
-    )
-    number = F.when(F.col("kind") == "numeric", as_number("raw"))
-    stamp = F.when(F.col("kind") == "datetime", as_timestamp("raw"))
-    text = F.when(F.col("kind") == "categorical", F.col("raw"))
-    return joined.select(
-        "file_id",
-        "row_no",
-        F.col("_pos").alias("position"),
-        "name",
-        "kind",
-        number.alias("number"),
-        stamp.alias("timestamp"),
-        text.alias("text"),
-    ).withColumn("missing", F.col("number").isNull() & F.col("timestamp").isNull() & F.col("text").isNull())
+    layout = kinds.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("position", "source_position", "kind"))).alias("_columns"))
+
+    def cell(column: Column) -> Column:
+        raw = F.get(F.col("raw"), column["source_position"] - 1)
+        return F.struct(
+            F.when(column["kind"] == "numeric", as_number(raw)).alias("number"),
+            F.when(column["kind"] == "datetime", as_timestamp(raw)).alias("timestamp"),
+            F.when(column["kind"] == "categorical", raw).alias("text"),
+        )
+
+    return rows.join(layout, "file_id").select("file_id", "row_no", F.transform("_columns", cell).alias("cells"))
+
+
+def is_empty_cell(cell: Column) -> Column:
+    return cell["number"].isNull() & cell["timestamp"].isNull() & cell["text"].isNull()
+
 
+def typed_cells(typed: DataFrame) -> DataFrame:
+    """Present cells one by one: (file_id, position, number, timestamp, text)."""
+    cells = typed.select("file_id", F.posexplode("cells").alias("_p", "cell")).where(~is_empty_cell(F.col("cell")))
+    return cells.select("file_id", (F.col("_p") + 1).cast("int").alias("position"), "cell.*")
 
-def upload_quality(typed: DataFrame, kinds: DataFrame) -> DataFrame:
-    """(file_id, n_rows, n_columns, null_cells, duplicate_rows, score, grade) after cleaning.
+
+def upload_quality(typed: DataFrame, kinds: DataFrame, files: DataFrame) -> DataFrame:
+    """(file_id, n_rows, n_columns, null_cells, duplicate_rows, score, grade) after cleaning, for every row of ``files``.
 
     Duplicate rows compare the cleaned values of every kept column, missing
-    values equal; each row's values are gathered into one array (bounded by
-    the number of columns) and the arrays are counted.
+    values equal. An upload without values has no rows and no columns.
     """
-    value = F.coalesce(F.col("number").cast("string"), F.col("timestamp").cast("string"), F.col("text"))
-    rows = typed.groupBy("file_id", "row_no").agg(
-        F.sort_array(F.collect_list(F.struct("position", value.alias("v")))).alias("_sig"),
-        F.count_if("missing").alias("_nulls"),
-    )
-    per = rows.groupBy("file_id", "_sig").agg(F.count(F.lit(1)).alias("_copies"), F.sum("_nulls").alias("_nulls"))
-    counts = per.groupBy("file_id").agg(
-        F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("_distinct"), F.sum("_nulls").alias("null_cells")
+    per_row = typed.groupBy("file_id", "cells").agg(F.count(F.lit(1)).alias("_copies"))
+    nulls = F.size(F.filter("cells", is_empty_cell)) * F.col("_copies")
+    counts = per_row.groupBy("file_id").agg(
+        F.sum("_copies").alias("n_rows"), F.sum(nulls).alias("null_cells"), (F.sum("_copies") - F.count(F.lit(1))).alias("duplicate_rows")
     )
-    ncols = kinds.groupBy("file_id").agg(F.count(F.lit(1)).cast("int").alias("n_columns"))
-    q = counts.join(ncols, on="file_id").select(
+    width = kinds.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_columns"))
+    none = F.lit(0).cast("long")
+    sizes = files.select("file_id").join(counts, "file_id", "left").join(width, "file_id", "left")
+    filled = sizes.select(
         "file_id",
-        "n_rows",
-        "n_columns",
-        "null_cells",
-        (F.col("n_rows") - F.col("_distinct")).alias("duplicate_rows"),
+        F.coalesce("n_rows", none).alias("n_rows"),
+        F.coalesce("n_columns", none).cast("int").alias("n_columns"),
+        F.coalesce("null_cells", none).alias("null_cells"),
+        F.coalesce("duplicate_rows", none).alias("duplicate_rows"),
     )
     score = quality_score("null_cells", F.col("n_rows") * F.col("n_columns"), "duplicate_rows", "n_rows")
-    return q.withColumn("score", score).withColumn("grade", grade("score"))
+    return filled.withColumn("score", score).withColumn("grade", grade("score"))
 
 
-def role_view(typed: DataFrame, roles: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
-    """One row per upload row with its role values: (file_id, row_no, revenue, profit, quantity, date, category, region).
+def role_rows(typed: DataFrame, roles: DataFrame) -> DataFrame:
+    """(file_id, row_no, revenue, profit, quantity, date, category, region): each row's values in its upload's roles.
 
-    The long cells are pivoted on the detected role columns only, giving a
-    schema shared by every upload so the table operators apply unchanged.
+    ``roles`` gives each role's column as a struct of position and name, or
+    null. The result has one schema for every upload, so the table operators
+    apply unchanged. Dates in a column of text are read where they can be.
     """
-    long_roles = roles.select(
-        *keys,
-        F.inline(
-            F.array(
-                *[F.struct(F.lit(r).alias("role"), F.col(r).alias("name")) for r in ("revenue", "profit", "quantity", "date", "category", "region")]
-            )
-        ),
-    ).where(F.col("name").isNotNull())
-    picked = typed.join(long_roles, on=[*keys, "name"])
-    return picked.groupBy(*keys, "row_no").agg(
-        F.max(F.when(F.col("role") == "revenue", F.col("number"))).alias("revenue"),
-        F.max(F.when(F.col("role") == "profit", F.col("number"))).alias("profit"),
-        F.max(F.when(F.col("role") == "quantity", F.col("number"))).alias("quantity"),
-        F.max(F.when(F.col("role") == "date", F.coalesce(F.col("timestamp"), F.try_to_timestamp(F.col("text")).cast("timestamp_ntz")))).alias("date"),
-        F.max(F.when(F.col("role") == "category", F.col("text"))).alias("category"),
-        F.max(F.when(F.col("role") == "region", F.col("text"))).alias("region"),
+
+    def value(role: str) -> Column:
+        return F.get(F.col("cells"), F.col(f"_{role}.position") - 1)
+
+    places = roles.select("file_id", *[F.col(role).alias(f"_{role}") for role in ROLE_NAMES])
+    date = value("date")
+    return typed.join(places, "file_id").select(
+        "file_id",
+        "row_no",
+        *[value(role)["number"].alias(role) for role in ("revenue", "profit", "quantity")],
+        F.coalesce(date["timestamp"], as_timestamp(date["text"])).alias("date"),
+        *[value(role)["text"].alias(role) for role in ("category", "region")],
     )
 
 

@@ -96,6 +96,7 @@ def python_reading(folder: str) -> dict:
         r["names"] = [(i + 1, h, _strip(h).replace(" ", "_")) for i, h in enumerate(header)]
         cells = [[(row[i] if i < len(row) else None) for i in range(len(header))] for row in kept]
         cells = [[None if c is None or c in MISSING else c for c in row] for row in cells]
+        numbered = cells
         cells = [row for row in cells if any(c is not None for c in row)]
         cols = [i for i in range(len(header)) if any(row[i] is not None for row in cells)]
         kinds = []
@@ -119,6 +120,8 @@ def python_reading(folder: str) -> dict:
                 v = None if c is None else (_number(c) if kind == "numeric" else _date(c) if kind == "datetime" else c)
                 vals.append(v)
             typed.append(tuple(vals))
+        r["typed"] = typed
+        r["numbered"] = [(no, values) for no, values in zip([n for n, row in enumerate(numbered, 1) if any(c is not None for c in row)], typed)]
         nulls = sum(v is None for row in typed for v in row)
         dups = len(typed) - len(set(typed))
         cellcount = len(typed) * len(kinds)
