@@ -8,7 +8,7 @@ large share of all lines does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.dataset import DATETIME, NUMERIC, column_kinds
@@ -164,13 +164,25 @@ def answer_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trend_answers(orders(spark, folder))
 
 
+TREND_MONTHS = 12
+
+
+def trend_verdict(months: Column, first: Column, last: Column) -> Column:
+    return F.when((months >= 2) & (last > first), "growing").otherwise("declining")
+
+
+def margin_verdict(margin: Column) -> Column:
+    """Above or below the benchmark; null without a margin."""
+    return F.when(margin >= dash.MARGIN_BENCHMARK, "above").when(margin < dash.MARGIN_BENCHMARK, "below")
+
+
 def trend_answers(lines: DataFrame) -> DataFrame:
     """Last 12 observed months of sales per dataset and whether they grow."""
-    s = monthly_series(lines, "order_date", SALES, 12, by=BY, first_idx=1)
+    s = monthly_series(lines, "order_date", SALES, TREND_MONTHS, by=BY, first_idx=1)
     ends = s.groupBy(DATASET_KEY).agg(
         F.count(F.lit(1)).alias("_n"), F.min_by("value", "idx").alias("_first"), F.max_by("value", "idx").alias("_last")
     )
-    direction = F.when((F.col("_n") >= 2) & (F.col("_last") > F.col("_first")), "growing").otherwise("declining")
+    direction = trend_verdict(F.col("_n"), F.col("_first"), F.col("_last"))
     return s.join(ends.select(DATASET_KEY, direction.alias("direction")), on=BY).select(
         DATASET_KEY, "idx", "period", "value", "direction"
     )
@@ -194,8 +206,7 @@ def answer_profit(spark: SparkSession, folder: str) -> DataFrame:
 def profit_answers(lines: DataFrame) -> DataFrame:
     """Revenue, profit, margin and benchmark verdict per dataset."""
     m = dash.profit_margin(lines, SALES, "profit", by=BY)
-    verdict = F.when(F.col("margin_pct") >= 20, "above").when(F.col("margin_pct") < 20, "below")
-    return m.select(DATASET_KEY, "revenue", "profit", "margin_pct", verdict.alias("verdict"))
+    return m.select(DATASET_KEY, "revenue", "profit", "margin_pct", margin_verdict(F.col("margin_pct")).alias("verdict"))
 
 
 ANSWER_PROFIT_SQL = f"""WITH {ORDERS_CTE},

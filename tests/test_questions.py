@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import questions as q
+from ledgerlens.plans import datasets
 from ledgerlens.plans import questions as jobs
 from tests.compare import assert_same, duckdb_over
 
@@ -74,12 +75,50 @@ def test_digit_map_covers_other_scripts():
     assert dst[src.index("٥")] == "5"
 
 
-def test_whole_job_answers_every_question(spark, folder):
-    out = jobs.answer_questions(spark, folder)
-    n_questions = jobs.questions(spark, folder).count()
-    assert out.select("question_id").distinct().count() == n_questions
-    region = out.where(F.col("intent") == "region_analysis").where(F.col("metric") == "share_pct")
-    direct = jobs.answer_region(spark, folder)
-    a = sorted((r["question_id"], r["rank"], r["label"], r["value"]) for r in region.collect() if r["rank"] is not None)
-    b = sorted((r["question_id"], r["rank"], r["region"], r["share_pct"]) for r in direct.collect())
-    assert a == b
+@pytest.fixture(scope="module")
+def answered(spark, folder):
+    return jobs.answer_questions(spark, folder).collect()
+
+
+def test_whole_job_keeps_every_question(spark, folder, answered):
+    assert {r.question_id for r in answered} == {r.question_id for r in jobs.questions(spark, folder).collect()}
+
+
+# Each intent's own job, and the columns of its label, verdict and figures.
+OWN_JOBS = {
+    "region_analysis": (jobs.answer_region, "region", None, ["value", "share_pct"]),
+    "category_analysis": (jobs.answer_category, "category", None, ["value", "share_pct"]),
+    "top_n_query": (jobs.answer_top_n, "category", None, ["value"]),
+    "trend_analysis": (datasets.answer_trend, "period", "direction", ["value"]),
+    "profit_analysis": (datasets.answer_profit, None, "verdict", ["revenue", "profit", "margin_pct"]),
+    "quality_check": (datasets.answer_quality, "column", "grade", ["nulls", "null_pct", "duplicate_rows", "score"]),
+    "average_stats": (datasets.answer_averages, "column", None, ["mean", "min", "max", "median"]),
+    "correlation_query": (datasets.answer_correlation, "pair", "label", ["r"]),
+    "revenue_summary": (datasets.answer_revenue, None, None, ["total", "mean", "median", "min", "max", "std"]),
+    "summary_query": (datasets.answer_summary, None, None, ["n_rows", "n_columns", "null_cells", "duplicate_rows", "score", "quantity_mean", "discount_max"]),
+}
+
+
+@pytest.mark.parametrize("intent", OWN_JOBS)
+def test_each_answer_equals_its_own_job(spark, folder, answered, intent):
+    job, label, verdict, figures = OWN_JOBS[intent]
+    own = job(spark, folder)
+    if intent == "correlation_query":
+        own = own.withColumn("pair", F.concat_ws(" ~ ", "col1", "col2"))
+    key = "question_id" if "question_id" in own.columns else "dataset_id"
+    wanted = {(r[key], label and r[label]): (verdict and r[verdict], [r[f] for f in figures]) for r in own.collect()}
+    rows = [r for r in answered if r.intent == intent and r.figures is not None]
+    assert rows and {(r[key], r.label) for r in rows} <= set(wanted)
+    if key == "question_id":
+        assert len(rows) == len(wanted)
+    for r in rows:
+        words, numbers = wanted[r[key], r.label]
+        assert verdict is None or r.verdict == words
+        assert [r.figures[f] for f in figures] == [n if n is None else pytest.approx(n, rel=1e-9, abs=1e-9) for n in numbers]
+
+
+def test_only_asked_intents_are_answered(spark, folder):
+    lines = jobs.orders(spark, folder)
+    found = jobs.answer_table(lines, {"profit_analysis", "trend_analysis"})
+    assert {r.intent for r in found.select("intent").distinct().collect()} == {"profit_analysis", "trend_analysis"}
+    assert jobs.answer_table(lines, set()).count() == 0
