@@ -9,6 +9,7 @@ with a filter for its condition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -217,6 +218,38 @@ def skew(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> Da
     )
 
 
+# Findings in their order: name, rule, and the columns that hold its subject and value.
+FINDINGS = (
+    ("region_leader", region_leader, "region", "share_pct"),
+    ("top_category", top_category, "top", "top_pct"),
+    ("concentration", concentration, None, "top2_pct"),
+    ("weak_region", weak_region, "region", "share_pct"),
+    ("margin", margin, None, "margin_pct"),
+    ("quality", quality_finding, None, "score"),
+    ("region_uplift", region_uplift, "weakest", "uplift"),
+    ("skew", skew, None, "skewness"),
+)
+
+
+def findings(ds: Dataset, by: Sequence[str], fx: DataFrame) -> DataFrame:
+    """Every finding that applies, in one list per group: (by..., pos, finding, type, subject, value, message)."""
+    listed = []
+    for order, (name, rule, subject, value) in enumerate(FINDINGS):
+        listed.append(
+            rule(ds, by, fx).select(
+                *by,
+                F.lit(order).alias("_order"),
+                F.lit(name).alias("finding"),
+                "type",
+                (F.col(subject) if subject else F.lit(None)).cast("string").alias("subject"),
+                F.col(value).cast("double").alias("value"),
+                "message",
+            )
+        )
+    ranked = rank_within(reduce(DataFrame.unionByName, listed), by, ["_order"], "pos")
+    return ranked.select(*by, "pos", "finding", "type", "subject", "value", "message")
+
+
 def executive_summary(ds: Dataset, by: Sequence[str] = (), fx: DataFrame | None = None) -> DataFrame:
     """Up to five statements: (by..., pos, topic, subject, value, verdict, text)."""
     f = _facts(ds, by, fx, *PARTS)

@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.dataset import CATEGORICAL, DATETIME
 from ledgerlens.functions.expressions import correlation_strength, month_label, month_start, rnd, sum0
 from ledgerlens.operators import insights as ins
 from ledgerlens.operators import profile as prof
@@ -363,7 +364,9 @@ CSV_WRITE_OPTIONS = {
 def serve_csv_exports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write each export request's cleaned rows as CSV with a header, one folder per request.
 
-    Rows with at least one present cell are written, repeated rows kept, text
+    Rows are brought together by request first, so that each folder holds a few
+    files of even size; a dataset without lines gives a file with the header
+    alone. Rows with at least one present cell are written, repeated rows kept, text
     untouched, NaN as an empty field. Returns the file name, rows and columns
     written per request.
     """
@@ -374,7 +377,9 @@ def serve_csv_exports(spark: SparkSession, folder: str, out_dir: str | None = No
     if out_dir is None:
         out_dir = output_folder(spark, "csv_exports")
     rows = kept.join(reqs.select("request_id", DATASET_KEY), on=BY).select("request_id", *cols)
-    rows.write.mode("errorifexists").partitionBy("request_id").options(**CSV_WRITE_OPTIONS).csv(out_dir)
+    rows.hint("rebalance", "request_id").write.mode("errorifexists").partitionBy("request_id").options(**CSV_WRITE_OPTIONS).csv(out_dir)
+    empty = reqs.join(kept.select(DATASET_KEY), on=BY, how="left_anti").select("request_id", F.lit(",".join(cols)).alias("value"))
+    empty.write.mode("append").partitionBy("request_id").text(out_dir)
     counts = kept.join(reqs.select(DATASET_KEY).distinct(), on=BY, how="left_semi").groupBy(DATASET_KEY).agg(
         F.count(F.lit(1)).alias("rows_written")
     )
@@ -400,22 +405,25 @@ def serve_json_exports(spark: SparkSession, folder: str, generated_at: _dt.datet
     ds = dataclasses.replace(ds, df=ds.df.join(needed, on=BY, how="left_semi"))
     fx = checkpointed(ins.facts(ds, BY))
     meta = fx.select(DATASET_KEY, "n_rows", "n_columns", "null_cells", "duplicate_rows", "score", "grade")
-    cards = kpis(ds, BY).groupBy(DATASET_KEY).agg(F.sort_array(F.collect_list(F.struct("pos", "kpi_id", "raw", "label", "share_pct"))).alias("kpis"))
-    profile = prof.numeric_stats(ds.df, ds.measures, BY).groupBy(DATASET_KEY).agg(
-        F.sort_array(F.collect_list(F.struct(*[c for c in ("column", "n", "sum", "mean", "min", "max", "std", "skewness", "kurtosis", "cv", "skew_label")]))).alias("numeric_profile")
-    )
-    nulls = prof.null_profile(ds.df, BY).groupBy(DATASET_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("position", "name", "non_null", "nulls", "null_pct"))).alias("null_profile")
-    )
-    summary = ins.executive_summary(ds, BY, fx).groupBy(DATASET_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("pos", "topic", "subject", "value", "verdict", "text"))).alias("summary")
-    )
-    recs = ins.recommendations(ds, BY, fx).groupBy(DATASET_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("pos", "action", "subject", "text"))).alias("recommendations")
-    )
+    text = [name for _, name, kind in ds.kinds if kind == CATEGORICAL]
+    stamps = [name for _, name, kind in ds.kinds if kind == DATETIME]
+    profile = {
+        "columns": prof.null_profile(ds.df, BY),
+        "numeric": prof.numeric_stats(ds.df, ds.measures, BY),
+        "quartiles": prof.quartile_stats(ds.df, ds.measures, BY),
+        "text": prof.categorical_stats(ds.df, text, BY),
+        "dates": prof.datetime_stats(ds.df, stamps, BY),
+        "correlations": prof.correlation_matrix(ds.df, ds.measures, BY).drop("i", "j"),
+    }
+    insights = {
+        "findings": ins.findings(ds, BY, fx),
+        "summary": ins.executive_summary(ds, BY, fx),
+        "recommendations": ins.recommendations(ds, BY, fx),
+    }
     doc = meta
-    for part in (cards, profile, nulls, summary, recs):
-        doc = doc.join(part, on=BY, how="left")
+    for name, part in {"kpis": kpis(ds, BY), **profile, **insights}.items():
+        record = F.struct(*[c for c in part.columns if c != DATASET_KEY])
+        doc = doc.join(part.groupBy(DATASET_KEY).agg(F.sort_array(F.collect_list(record)).alias(name)), on=BY, how="left")
     stamp = F.lit(generated_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     if out_dir is None:
         out_dir = output_folder(spark, "json_exports")
@@ -424,16 +432,16 @@ def serve_json_exports(spark: SparkSession, folder: str, generated_at: _dt.datet
         F.struct(
             F.col("file_name").alias("file"),
             DATASET_KEY,
-            "n_rows",
+            F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows"),
             "n_columns",
             F.col("score").alias("quality_score"),
             "grade",
             stamp.alias("generated_at"),
-            F.to_json(F.create_map(*[x for role, name in ds.roles.as_dict().items() for x in (F.lit(role), F.lit(name))])).alias("roles"),
+            F.struct(*[F.lit(name).alias(role) for role, name in ds.roles.as_dict().items()]).alias("roles"),
         ).alias("meta"),
         "kpis",
-        F.struct("numeric_profile", "null_profile").alias("profile"),
-        F.struct("summary", "recommendations").alias("insights"),
+        F.struct(*profile).alias("profile"),
+        F.struct(*insights).alias("insights"),
     )
     docs.write.mode("errorifexists").partitionBy("request_id").json(out_dir)
     return reqs.join(meta, on=BY, how="left").select(

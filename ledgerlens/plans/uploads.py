@@ -244,43 +244,11 @@ def upload_facts(clean: CleanUploads) -> DataFrame:
     return found.withColumns(nulled).drop("_revenue", "_profit")
 
 
-# Findings in their order: name, rule, and the columns that hold its subject and value.
-FINDINGS = (
-    ("region_leader", ins.region_leader, "region", "share_pct"),
-    ("top_category", ins.top_category, "top", "top_pct"),
-    ("concentration", ins.concentration, None, "top2_pct"),
-    ("weak_region", ins.weak_region, "region", "share_pct"),
-    ("margin", ins.margin, None, "margin_pct"),
-    ("quality", ins.quality_finding, None, "score"),
-    ("region_uplift", ins.region_uplift, "weakest", "uplift"),
-    ("skew", ins.skew, None, "skewness"),
-)
-
-
-def _findings(facts: DataFrame) -> DataFrame:
-    """(file_id, pos, finding, type, subject, value, message) for every finding that applies."""
-    ds = Dataset(df=facts, roles=UPLOAD_ROLES, measures=())
-    found = None
-    for order, (name, rule, subject, value) in enumerate(FINDINGS):
-        rows = rule(ds, BY, facts).select(
-            FILE_KEY,
-            F.lit(order).alias("_order"),
-            F.lit(name).alias("finding"),
-            "type",
-            (F.col(subject) if subject else F.lit(None)).cast("string").alias("subject"),
-            F.col(value).cast("double").alias("value"),
-            "message",
-        )
-        found = rows if found is None else found.unionByName(rows)
-    pos = F.row_number().over(Window.partitionBy(FILE_KEY).orderBy("_order"))
-    return found.select(FILE_KEY, pos.cast("int").alias("pos"), "finding", "type", "subject", "value", "message")
-
-
 def _store_findings(facts: DataFrame, out_dir: str) -> DataFrame:
     ds = Dataset(df=facts, roles=UPLOAD_ROLES, measures=())
     _stored(ins.executive_summary(ds, BY, facts), f"{out_dir}/summary")
     _stored(ins.recommendations(ds, BY, facts), f"{out_dir}/recommendations")
-    return _stored(_findings(facts), f"{out_dir}/findings")
+    return _stored(ins.findings(ds, BY, facts), f"{out_dir}/findings")
 
 
 def upload_findings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

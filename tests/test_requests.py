@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import glob
+import dataclasses
+import datetime as dt
+import json
 import os
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import insights as ins
+from ledgerlens.operators import profile as prof
 from ledgerlens.plans import requests as jobs
+from ledgerlens.plans.tables import orders_dataset
 from tests.compare import assert_same, duckdb_over, sql_rows
 
 PAIRS = [
@@ -92,3 +100,55 @@ def test_forecast_detail_rows_written(spark, folder, scratch):
     fc = rows.where(F.col("row_kind") == "forecast").groupBy("request_id").count().collect()
     assert {r["request_id"]: r["count"] for r in fc} == {r["request_id"]: r["horizon"] for r in ok}
     assert rows.where(F.col("lower") > F.col("upper")).count() == 0
+
+
+@pytest.fixture(scope="module")
+def with_empty_dataset(small_folder, tmp_path_factory):
+    """The small tables with one more dataset, made up for the test, that has export requests but no lines."""
+    place = tmp_path_factory.mktemp("exports")
+    for name in ("datasets", "analysis_requests", "retail_orders"):
+        table = pq.read_table(os.path.join(small_folder, f"{name}.parquet")).to_pandas()
+        if name == "datasets":
+            table = pd.concat([table, table.head(1).assign(dataset_id=-1, file_name="new.csv")])
+        if name == "analysis_requests":
+            exports = [table.head(1).assign(dataset_id=-1, kind=kind, request_id=number) for number, kind in ((-1, "export_csv"), (-2, "export_json"))]
+            table = pd.concat([table, *exports])
+        table.to_parquet(place / f"{name}.parquet", coerce_timestamps="us", index=False)
+    return str(place)
+
+
+def test_csv_of_a_dataset_without_lines_has_its_header(spark, with_empty_dataset, scratch):
+    out = os.path.join(scratch, "csv")
+    report = {r.request_id: r.rows_written for r in jobs.serve_csv_exports(spark, with_empty_dataset, out).collect()}
+    assert report[-1] == 0
+    lines = spark.read.parquet(os.path.join(with_empty_dataset, "retail_orders.parquet"))
+    for request, rows in report.items():
+        found = spark.read.options(header=True, escape='"').csv(os.path.join(out, f"request_id={request}"))
+        assert found.columns == lines.columns and found.count() == rows
+
+
+def test_json_export_holds_the_whole_analysis(spark, with_empty_dataset, scratch):
+    out = os.path.join(scratch, "json")
+    report = jobs.serve_json_exports(spark, with_empty_dataset, dt.datetime(2025, 1, 1), out).collect()
+    ds = orders_dataset(spark, with_empty_dataset)
+    row = max(report, key=lambda r: r.n_rows)
+    own = dataclasses.replace(ds, df=ds.df.where(F.col("dataset_id") == row.dataset_id))
+    documents = {r.request_id: json.loads(document(out, r.request_id)) for r in report}
+    assert documents[-2]["meta"]["n_rows"] == 0
+    found = documents[row.request_id]
+    assert found["meta"]["roles"]["revenue"] == "sales_amount" and len(found["kpis"]) == 6
+    messages = [r.message for rule in (ins.region_leader, ins.top_category, ins.margin) for r in rule(own).collect()]
+    assert set(messages) <= {f["message"] for f in found["insights"]["findings"]}
+    quartiles = {r.column: r.median for r in prof.quartile_stats(own.df, own.measures).collect()}
+    assert {q["column"]: q["median"] for q in found["profile"]["quartiles"]} == quartiles
+    modes = {r.column: r["mode"] for r in prof.categorical_stats(own.df, ["category", "region"]).collect()}
+    assert modes.items() <= {t["column"]: t["mode"] for t in found["profile"]["text"]}.items()
+    assert len(found["profile"]["correlations"]) == 10 and len(found["profile"]["dates"]) == 2
+
+
+def document(out, request):
+    """The one line of text that a request's folder holds."""
+    place = os.path.join(out, f"request_id={request}")
+    texts = [open(os.path.join(place, name), encoding="utf-8").read() for name in os.listdir(place) if name.startswith("part")]
+    (line,) = [line for text in texts for line in text.splitlines()]
+    return line
