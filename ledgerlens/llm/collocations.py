@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shingles import mix
-from ledgerlens.llm.workers import written
 from ledgerlens.session import checkpointed
 
 MIN_COUNT = 10
@@ -38,6 +37,7 @@ _WORDS_AT_ONCE = 1 << 19
 _BUCKET_BYTES = 1 << 22
 # Word pairs with more than one in this many words are hot; there can't be more of them.
 _HOT_SHARE = 1000
+_MARK_BITS = 1 << 26
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAPS = _BREAKS.copy()
@@ -237,12 +237,32 @@ def compact_paths(counts: DataFrame) -> DataFrame:
     )
 
 
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A bit array of fixed size (8 MB) that has the bit of every id in ``ids`` set."""
+    place = F.pmod(F.col("id"), F.lit(_MARK_BITS))
+    bits = F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(id, {_MARK_BITS}) % 64 AS INT))"))
+    found = ids.groupBy(F.floor(place / 64).alias("at")).agg(bits.alias("bits")).toArrow()
+    marks = np.zeros(_MARK_BITS // 64, dtype=np.int64)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return marks.view(np.uint64)
+
+
 def _spelled(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``word`` (lower-cased) and ``lang`` of the word ids ``id`` in ``wanted``."""
+    """``word`` (lower-cased) and ``lang`` of the word ids ``id`` in ``wanted``.
+
+    Tasks leave out most other words by a bit array, and words that they have
+    sent before, so that little is shuffled; the join then decides.
+    """
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(wanted))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.empty(0, dtype=np.uint64)
         for languages, block in _blocks(batches):
             ids, at = np.unique(block.ids, return_index=True)
+            place = ids % np.uint64(_MARK_BITS)
+            new = (marks.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool) & ~np.isin(ids, sent)
+            ids, at = ids[new], at[new]
+            sent = np.concatenate([sent, ids]) if len(sent) < _WORDS_AT_ONCE else ids
             data = block.data.tobytes()
             words = [data[start:end].lower() for start, end in zip(block.starts[at].tolist(), block.ends[at].tolist())]
             rows = block.row[at].tolist()
@@ -315,8 +335,7 @@ def collocations(
     )
     phrases = checkpointed(own_pairs.unionByName(own_triples))
 
-    # As a written table its size is known, so that a small one reaches the words before their shuffle.
-    ids = written(phrases.select(F.explode(F.array("a", "b", "c")).alias("id")).distinct())
+    ids = checkpointed(phrases.select(F.explode(F.array("a", "b", "c")).alias("id")).distinct())
     spelled = checkpointed(_spelled(texts, ids))
     for column in "abc":
         named = spelled.select(F.col("id").alias(column), F.col("word").alias(f"word_{column}"), F.col("lang").alias(f"lang_{column}"))
