@@ -275,7 +275,7 @@ def _spelled(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             )
 
     found = texts.select("lang", "text").mapInArrow(spell, "id long, lang string, word string")
-    return found.join(wanted, "id", "left_semi").dropDuplicates(["id"])
+    return found.dropDuplicates(["id"]).join(wanted, "id", "left_semi")
 
 
 def _score(left: Column, right: Column) -> Column:
