@@ -25,7 +25,7 @@ SAMPLE_PAGES = (
     <p data-keep>The towpath is now a quiet trail that walkers and herons share, and the old lock houses have become small museums.</p>
     <p data-keep>It never froze.</p>
     <p data-keep>In the last dry summer a class of pupils found a lost barge in the mud, with its cargo of slates still stacked in rows.</p>
-    <p><a href="/2">Next page of the archive</a></p><p>Printed in 1998</p></body>""",
+    <p><a href="/2">Next page of the archive</a></p></body>""",
     """<body><p><a href="/k1">Why the bees of our city make better honey than those in the fields</a></p>
     <p><a href="/k2">How a retired baker taught three hundred neighbours to keep their own sour dough</a></p>
     <p data-keep>A beekeeper needs patience, a calm hand and a place where the morning sun reaches the hive before the wind does.</p>
@@ -41,4 +41,23 @@ SAMPLE_PAGES = (
     <p><a href="/w">Whales</a></p></article>
     <section class="comments"><article class="comment"><p>My grandfather still kept one of these lamps in his shed, and it worked.</p></article></section>
     <footer><p>Contact the editors by post.</p></footer></body>""",
+    """<article data-keep><p>The ferry to the island runs every hour in summer and twice a day in winter, unless the wind turns north.</p></article>""",
+    """<article data-keep><p>Rye likes poor soil.</p></article>""",
+    """<article data-keep><p>Snow fell overnight.</p></article>""",
+    """<nav><a href="/">Home</a></nav><article data-keep><h1>A walk to the mill</h1><p>The path to the mill crosses the stream four times, and only the last of the bridges has a rail to hold.</p><p>Wear boots.</p></article>""",
+    """<main data-keep><p>The choir sings in the old foundry, because its iron roof carries the low voices further than any church does.</p><p>Doors open at six.</p><p>Entry is free.</p></main>""",
+    """<body data-keep>A letter from the lighthouse keeper, found in a drawer after forty years, tells of the night when both lamps went out.</body>""",
+    """<html><body><div data-keep>The old observatory opens its dome to visitors on the first clear evening of every month.</div></body></html>""",
+    """<body><div><div><a href="/">Home</a></div><div><a href="/t">Trains</a></div><div><a href="/b">Buses</a></div></div>
+    <div data-keep><p>The night train stops here twice a week, long after the last bus has left and the kiosk has closed its shutters.</p>
+    <p>Bring a blanket.</p><p>In the morning the line follows the lake for an hour, and the dining car serves coffee on the sunny side.</p></div></body>""",
+    """<body><div><a href="/">Home</a></div><div data-keep><p>A good knot holds under load and comes apart in cold fingers, which is why sailors learn only a few of them well.</p></div>
+    <div><a href="/p">Privacy</a></div><div><a href="/c">Contact</a></div></body>""",
+    """<nav><a href="/">Home</a></nav><article data-keep><h1>Maps of the marsh</h1><p>Three maps of the marsh survive, and no two of them agree on where the river met the sea in those years.</p>
+    <ul><li><a href="/m1">The monks' map</a></li><li><a href="/m2">The map of the salt makers</a></li><li>A copy</li></ul><p>All three are on show until spring.</p></article>""",
+    """<article data-keep><p>Two stalls on the square sell bread, and both claim that their oven is the older one of the town.</p>
+    <ul><li><a href="/r">Rye loaf</a></li><li>Rolls</li><li><a href="/s">Seeded buns</a></li><li>Oat cakes with honey</li><li><a href="/w">White bread for toast</a></li>
+    <li>Scones</li><li><a href="/p">Plum cake from the north</a></li><li>Tarts</li><li><a href="/n">Nut bread, baked on Fridays only</a></li><li>Rusks</li></ul></article>""",
+    """<article data-keep><p><a href="/s">See the plan</a></p><p>Ask inside.</p></article>""",
+    """<main data-keep><h2>Short notes</h2><p>The clock tower is closed.</p><p><a href="/k">Keys are at the bakery</a></p></main>""",
 )

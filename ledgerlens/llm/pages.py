@@ -49,6 +49,11 @@ FURNITURE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Last words of compound names that leave the meaning to the first: "social-links" is furniture, "social-history" is not.
+CONTAINER_WORDS = frozenset(
+    "area bar block box button buttons container content form group icons inner item items left link links list message "
+    "panel posts right section signup slot text top unit wrap wrapper".split()
+)
 COMMENT_NAMES = frozenset("comment comments disqus respond reply replies".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -70,14 +75,26 @@ class _Element(NamedTuple):
     keep: bool
 
 
+def _is_furniture(value: str) -> bool:
+    """Whether one of the names in an attribute value means page furniture, by its last telling word."""
+    for name in value.strip("\"'").split():
+        words = [w.lower() for w in _WORD.findall(name)]
+        while len(words) > 1 and words[-1] in CONTAINER_WORDS:
+            words.pop()
+        if words and words[-1] in FURNITURE_NAMES:
+            return True
+    return False
+
+
 def _opened(tag: str, attrs: str, parent: _Element) -> _Element:
     names = {w.lower() for value in _NAMES.findall(attrs) for w in _WORD.findall(value)} if attrs else set()
     fixed = parent.fixed or tag in FURNITURE_TAGS or bool(names & COMMENT_NAMES)
     fixed = fixed or bool(attrs and _HIDDEN.search(attrs))
+    named = bool(attrs) and any(map(_is_furniture, _NAMES.findall(attrs)))
     if tag in CONTENT_TAGS:
         furniture = fixed
     else:
-        furniture = fixed or parent.furniture or bool(names & FURNITURE_NAMES) or (tag == "header" and not parent.content)
+        furniture = fixed or parent.furniture or named or (tag == "header" and not parent.content)
     content = not furniture and (parent.content or tag in CONTENT_TAGS or bool(names & CONTENT_NAMES))
     return _Element(tag, content, furniture, fixed, parent.keep or "data-keep" in attrs)
 

@@ -92,6 +92,32 @@ def test_main_text_of_pages(spark):
     assert found == [(1, text), (1, text), (2, ""), (3, ""), (4, "")]
 
 
+LONG = "A long enough paragraph about the river and the people who live beside it, with several clauses and no links at all."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article><p>{LONG}</p></article>", LONG),
+        ("<article><p>Tea is nice.</p></article>", "Tea is nice."),
+        (LONG, LONG),
+        (f"<nav><a href=x>Home</a></nav><article><h1>Title</h1><p>{LONG}</p><p>The end.</p></article>", f"Title {LONG} The end."),
+        (f"<article><p>{LONG}</p><ul><li><a href=x>River maps</a></li><li>Boats</li></ul></article>", f"{LONG} River maps Boats"),
+        (f'<div class="social-history"><p>{LONG}</p><p>It changed.</p><p>{LONG}</p></div>', f"{LONG} It changed. {LONG}"),
+        (f'<article><p>{LONG}</p></article><div class="social-links"><p>Follow us on every network you like</p></div>', LONG),
+        (f"<div><a href=/>Home</a></div><div><a href=/n>News</a></div><div><p>{LONG}</p><p>{LONG}</p></div><div><a href=/p>Privacy</a></div>", f"{LONG} {LONG}"),
+    ],
+    ids=["one paragraph", "few words", "plain text", "last paragraph", "linked item", "telling name", "share links", "unnamed menu"],
+)
+def test_pages_keep_all_of_their_article(block_tree, page, text):
+    assert pages.page_text(page, block_tree) == text
+
+
+@pytest.fixture(scope="module")
+def block_tree(spark):
+    return pages.train_tree(spark)
+
+
 def plain_spans(text):
     """The fixed formats found with Python's own patterns."""
     found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
