@@ -12,8 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from ledgerlens.llm.workers import free_models
+
 WIDTH = 5
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _SPACES = np.zeros(256, dtype=bool)
@@ -72,6 +74,7 @@ def batch_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     Yields (first row, hashes, bounds): row ``first + i`` owns
     ``hashes[bounds[i]:bounds[i + 1]]``. Null and blank texts own none.
     """
+    free_models()
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
         texts = texts.fill_null(b"")

@@ -66,8 +66,7 @@ def frequent_shingles(texts: DataFrame, text: str) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_sets(batch.column(0)))
-            tokens, counts = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
+            tokens, counts = np.unique(np.concatenate([*_sets(batch.column(0)), np.empty(0, np.uint64)]), return_counts=True)
             often = counts > 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(tokens[often].astype(np.int64)), pa.array(counts[often].astype(np.int64))], names=["token", "n"]

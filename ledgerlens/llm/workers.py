@@ -15,6 +15,13 @@ Model = TypeVar("Model")
 _held: dict[Hashable, object] = {}
 
 
+def free_models() -> None:
+    """Free this worker's model; stages that need none call this, as they may follow one that did."""
+    if _held:
+        _held.clear()
+        gc.collect()
+
+
 def held_model(name: Hashable, build: Callable[[], Model]) -> Model:
     """This worker's model of that name, built at its first use.
 
@@ -22,8 +29,7 @@ def held_model(name: Hashable, build: Callable[[], Model]) -> Model:
     time, so the memory of earlier stages is free for the next.
     """
     if name not in _held:
-        _held.clear()
-        gc.collect()
+        free_models()
         _held[name] = build()
     return _held[name]
 
