@@ -210,8 +210,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 def quartile_fences(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group and column (wide): n, exact q1/median/q3 and the 1.5 IQR fences, unrounded."""
-    counts = df.groupBy(*keys).agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)])
-    agg = with_quantiles(counts, df, columns, QUARTILES, keys)
+    counts = [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]
+    agg = with_quantiles(df, counts, columns, QUARTILES, keys)
     cols = list(keys)
     for i in range(len(columns)):
         q1, q3 = F.col(f"q{i}")[0], F.col(f"q{i}")[2]
@@ -403,7 +403,7 @@ def full_profile(
     pairs = column_pairs(measures)
     for k, (i, j) in enumerate(pairs):
         aggs.append(pearson(F.col(measures[i]).cast("double"), F.col(measures[j]).cast("double")).alias(f"r{k}"))
-    wide = with_quantiles(agg_by(d, keys, *aggs), d, measures, QUARTILES, keys)
+    wide = with_quantiles(d, aggs, measures, QUARTILES, keys)
     fence_cols = []
     for j in range(len(measures)):
         q1, q3 = F.col(f"q{j}")[0], F.col(f"q{j}")[2]

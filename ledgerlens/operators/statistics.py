@@ -24,16 +24,21 @@ ZSCORE = "Z-score"
 MIN_VALUES = 10
 
 
-def distribution(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def distribution(df: DataFrame, columns: Sequence[str], keys: Sequence[str], quartiles: bool = True) -> DataFrame:
     """Wide per-group statistics: n, quartiles, IQR fences, mean and population std per column.
 
-    Quartiles are exact (``operators.quantiles``).
+    Quartiles are exact (``operators.quantiles``); without them, they and the
+    fences are null.
     """
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_pop(v).alias(f"sd{i}")]
-    stats = with_quantiles(df.groupBy(*keys).agg(*aggs), df, columns, QUARTILES, keys)
+    if quartiles:
+        stats = with_quantiles(df, aggs, columns, QUARTILES, keys)
+    else:
+        none = F.lit(None).cast("array<double>")
+        stats = agg_by(df, list(keys), *aggs).withColumns({f"q{i}": none for i in range(len(columns))})
     cols = list(keys)
     for i in range(len(columns)):
         q1, q3 = F.col(f"q{i}")[0], F.col(f"q{i}")[2]
@@ -65,8 +70,9 @@ def outliers(
     by: Sequence[str] = (),
     iqr_samples: int = 5,
     z_samples: int = 3,
+    methods: Sequence[str] = (IQR, ZSCORE),
 ) -> DataFrame:
-    """Outlier findings per (by..., column, method).
+    """Outlier findings per (by..., column, method) by the ``methods`` asked for.
 
     Columns with under 10 values are skipped. IQR outliers lie strictly
     outside q1 - 1.5 IQR and q3 + 1.5 IQR (exact quartiles, unrounded fences);
@@ -82,7 +88,7 @@ def outliers(
     partition before the shuffle.
     """
     d, keys = keyed(df, by)
-    stats = distribution(d, columns, keys)
+    stats = distribution(d, columns, keys, quartiles=IQR in methods)
     joined = attach(d.select(*keys, *order_by, *columns), stats, keys)
     flags = [_flags(c, i) for i, c in enumerate(columns)]
     counts = agg_by(
@@ -95,6 +101,8 @@ def outliers(
         iqr, z = flags[i]
         value = F.col(c).cast("double")
         for method, flag in ((IQR, iqr), (ZSCORE, z)):
+            if method not in methods:
+                continue
             cells.append(F.struct(F.lit(c).alias("column"), F.lit(method).alias("method"), value.alias("value"), flag.alias("hit")))
     flagged = joined.select(*keys, *order_by, F.inline(F.filter(F.array(*cells), lambda s: s["hit"])))
     most = max(iqr_samples, z_samples)
@@ -106,6 +114,8 @@ def outliers(
     records = []
     for i, c in enumerate(columns):
         for method, cnt, lo, hi in ((IQR, f"ci{i}", F.col(f"lo{i}"), F.col(f"hi{i}")), (ZSCORE, f"cz{i}", F.lit(None).cast("double"), F.lit(None).cast("double"))):
+            if method not in methods:
+                continue
             records.append(
                 {
                     "column": F.lit(c),

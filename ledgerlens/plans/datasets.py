@@ -261,7 +261,7 @@ def answer_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _medians(lines: DataFrame, columns, aggs: list) -> DataFrame:
     """Per dataset, ``aggs`` plus med{i}: the exact median of each column."""
-    out = with_quantiles(lines.groupBy(DATASET_KEY).agg(*aggs), lines, columns, [0.5], BY)
+    out = with_quantiles(lines, aggs, columns, [0.5], BY)
     return out.select("*", *[F.col(f"q{i}")[0].alias(f"med{i}") for i in range(len(columns))])
 
 

@@ -241,9 +241,7 @@ def _figure_answers(lines: DataFrame, intents: set[str]) -> DataFrame:
     if CORRELATION in intents:
         aggs += [pearson(F.col(ORDER_MEASURES[i]).cast("double"), F.col(ORDER_MEASURES[j]).cast("double")).alias(f"r_{k}") for k, (i, j) in enumerate(pairs)]
     medians = ORDER_MEASURES if AVERAGES in intents else (SALES,) if REVENUE in intents else ()
-    stats = lines.groupBy(DATASET_KEY).agg(*aggs)
-    if medians:
-        stats = with_quantiles(stats, lines, medians, [0.5], BY)
+    stats = with_quantiles(lines, aggs, medians, [0.5], BY) if medians else lines.groupBy(DATASET_KEY).agg(*aggs)
     if intents & {QUALITY, SUMMARY}:
         counts = prof.quality(lines, by=BY, copy_key=ORDER_KEY).select(DATASET_KEY, "n_columns", "null_cells", "duplicate_rows", "score", "grade")
         stats = stats.join(counts, DATASET_KEY)

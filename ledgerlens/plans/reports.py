@@ -22,8 +22,8 @@ SALES = "sales_amount"
 
 
 def sales_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    found = st.outliers(orders(spark, folder), [SALES], [ORDER_KEY])
-    return found.where(F.col("method") == st.IQR).select(
+    found = st.outliers(orders(spark, folder), [SALES], [ORDER_KEY], methods=[st.IQR])
+    return found.select(
         "column", "method", "count", "pct", "lower_fence", "upper_fence", "samples", "severity"
     )
 
@@ -45,8 +45,8 @@ SALES_IQR_OUTLIERS_SQL = _iqr_sql(SALES)
 
 
 def sales_zscore_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    found = st.outliers(orders(spark, folder), [SALES], [ORDER_KEY])
-    return found.where(F.col("method") == st.ZSCORE).select("column", "method", "count", "pct", "samples", "severity")
+    found = st.outliers(orders(spark, folder), [SALES], [ORDER_KEY], methods=[st.ZSCORE])
+    return found.select("column", "method", "count", "pct", "samples", "severity")
 
 
 SALES_ZSCORE_OUTLIERS_SQL = f"""WITH {ORDERS_CTE},
