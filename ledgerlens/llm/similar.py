@@ -78,7 +78,7 @@ def frequent_shingles(texts: DataFrame, text: str) -> np.ndarray:
 
 
 def shingle_sets(df: DataFrame, key: str, text: str) -> DataFrame:
-    """Per row: ``key``, ``node`` (hash of the set), ``n`` (its size), ``n_rare`` and the packed, ordered ``tokens``."""
+    """Per row: ``key``, ``node`` (hash of the set), ``n`` (its size), ``n_rare``, the packed, ordered ``tokens`` and a ``row`` number."""
     frequent = df.sparkSession.sparkContext.broadcast(frequent_shingles(df, text))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +99,8 @@ def shingle_sets(df: DataFrame, key: str, text: str) -> DataFrame:
 
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("key"), text)
-    return checkpointed(rows.mapInArrow(build, f"key {kind}, node long, n int, n_rare int, tokens binary"))
+    found = rows.mapInArrow(build, f"key {kind}, node long, n int, n_rare int, tokens binary")
+    return checkpointed(found.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _rare_pairs(sets: DataFrame) -> DataFrame:
@@ -235,14 +236,14 @@ def link_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     parts = components(_rare_pairs(full).union(_frequent_links(full)))
     members = checkpointed(parts.union(parts.select(F.col("root").alias("node"), "root").distinct()))
     sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / SETS_PER_BLOCK).alias("blocks"))
-    placed = members.join(sizes, "root")
+    # One row stands for all texts of a set, so that its shingles are shuffled once.
+    placed = members.join(sizes, "root").join(full.groupBy("node").agg(F.min("row").alias("row")), "node")
     if members.count() <= BROADCAST_ROWS:
         placed = F.broadcast(placed)
     block = F.pmod(F.col("node"), F.col("blocks"))
     blocks = (
-        full.join(placed, "node")
-        .groupBy("node", "root", "blocks")
-        .agg(F.first("tokens").alias("tokens"))
+        full.select("node", "row", "tokens")
+        .join(placed, ["node", "row"])
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select("root", F.least(block, "other").alias("i"), F.greatest(block, "other").alias("j"), "node", "tokens")
     )
