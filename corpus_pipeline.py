@@ -23,7 +23,7 @@ MIN_LANGUAGE_FIT = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with letters whose text resembles one of the labelled languages."""
+    """Documents with letters whose text resembles one of the labelled languages; null and empty texts go."""
     model = language.LanguageModel(docs.where(F.col("doc_id").isNotNull() & ~jobs.held_out(F.col("doc_id"))))
     found = docs.withColumn("_found", language.identify(F.col("text"), model))
     known = (F.col("_found.lang") != language.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_FIT)
