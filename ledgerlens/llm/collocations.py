@@ -67,17 +67,19 @@ class _Block:
         self.row = np.searchsorted(np.cumsum(sizes), self.starts, side="right")
         salts = {name: int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in set(languages)}
         salt = np.array([salts[name] for name in languages], dtype=np.uint64)
-        self.ids = np.maximum(mix(mix(sums) ^ salt[self.row]), np.uint64(1))
+        self.languages = salt[self.row]
+        self.ids = np.maximum(mix(mix(sums) ^ self.languages), np.uint64(1))
         piece = np.cumsum(_BREAKS[self.data])[self.starts]
         self.goes_on = np.append(piece[1:] == piece[:-1], False) if len(piece) else np.empty(0, dtype=bool)
 
     def edges(self) -> np.ndarray:
-        """Rows of three word ids and a count, one column per word; 0 stands for the end of a piece."""
-        words = np.zeros((4, len(self.ids)), dtype=np.uint64)
+        """Rows of three word ids, a count and the language, one column per word; 0 stands for the end of a piece."""
+        words = np.zeros((5, len(self.ids)), dtype=np.uint64)
         words[0] = self.ids
         words[1, :-1] = np.where(self.goes_on[:-1], self.ids[1:], 0)
         words[2, :-2] = np.where(self.goes_on[:-2] & self.goes_on[1:-1], self.ids[2:], 0)
         words[3] = 1
+        words[4] = self.languages
         return words
 
 
@@ -134,7 +136,7 @@ def _packed(entries: np.ndarray, keys: np.ndarray, n_buckets: int, settled: bool
 
 def _unpacked(group: pa.Table, settled: bool) -> np.ndarray:
     parts = [e for e, s in zip(group["entries"].to_pylist(), group["settled"].to_pylist()) if s == settled]
-    return np.concatenate([np.empty((4, 0), dtype=np.uint64), *[np.frombuffer(p, dtype=np.uint64).reshape(4, -1) for p in parts]], axis=1)
+    return np.concatenate([np.empty((5, 0), dtype=np.uint64), *[np.frombuffer(p, dtype=np.uint64).reshape(5, -1) for p in parts]], axis=1)
 
 
 def _shortened(entries: np.ndarray, words: int) -> np.ndarray:
@@ -165,7 +167,7 @@ def _hot_pairs(texts: DataFrame) -> np.ndarray:
 
 
 def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """Words, pairs and triples with at least ``min_count`` occurrences: ids ``a``, ``b``, ``c`` and count ``n``.
+    """Words, pairs and triples with at least ``min_count`` occurrences: ids ``a``, ``b``, ``c``, count ``n`` and ``lang``, a hash.
 
     ``texts`` has the columns ``lang`` and ``text`` without nulls. ``b`` and
     ``c`` are 0 in shorter phrases.
@@ -203,11 +205,11 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     def sum_words(group: pa.Table) -> pa.Table:
         flow = _summed(_unpacked(group, False))
         found = np.concatenate([_unpacked(group, True), frequent(flow, 2), frequent(_shortened(flow, 1), 1)], axis=1)
-        return pa.table(dict(zip("abcn", found.view(np.int64))))
+        return pa.table(dict(zip(("a", "b", "c", "n", "lang"), found.view(np.int64))))
 
     entries = "bucket int, settled boolean, entries binary"
     nodes = texts.mapInArrow(count, entries).groupBy("bucket").applyInArrow(sum_edges, entries)
-    return nodes.groupBy("bucket").applyInArrow(sum_words, "a long, b long, c long, n long")
+    return nodes.groupBy("bucket").applyInArrow(sum_words, "a long, b long, c long, n long, lang long")
 
 
 def compact_paths(counts: DataFrame) -> DataFrame:
@@ -288,6 +290,14 @@ def _score(left: Column, right: Column) -> Column:
     return F.call_function("div", above, exact(left) * exact(right))
 
 
+def _leading(phrases: DataFrame, top: int) -> DataFrame:
+    """The phrases that can be among the first ``top`` of their language, whatever their spelling: ties stay."""
+    sizes = phrases.groupBy("lang", "score", "n").agg(F.count(F.lit(1)).alias("size"))
+    better = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    kept = sizes.withColumn("before", F.coalesce(F.sum("size").over(better), F.lit(0))).where(F.col("before") < top)
+    return phrases.join(kept, ["lang", "score", "n"], "left_semi")
+
+
 def collocations(
     df: DataFrame, text: str = "text", language: str = "lang", top: int = 2000, min_count: int = MIN_COUNT
 ) -> DataFrame:
@@ -306,7 +316,7 @@ def collocations(
     )
     counts = checkpointed(phrase_counts(texts, min_count))
     words = counts.where("b = 0").select("a", "n")
-    pairs = counts.where("b <> 0 AND c = 0").select("a", "b", "n")
+    pairs = counts.where("b <> 0 AND c = 0").select("a", "b", "n", "lang")
     triples = counts.where("c <> 0")
 
     def count_of(table: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -319,7 +329,7 @@ def collocations(
         .where(F.coalesce(F.col("longer") * 100 < F.col("n") * MAX_INSIDE, F.lit(True)))
         .join(count_of(words, "l", "a"), "a")
         .join(count_of(words, "r", "b"), "b")
-        .select("a", "b", F.lit(0).cast("long").alias("c"), "n", "l", "r", _score(F.col("l"), F.col("r")).alias("score"))
+        .select("lang", "a", "b", F.lit(0).cast("long").alias("c"), "n", "l", "r", _score(F.col("l"), F.col("r")).alias("score"))
     )
     cuts = (
         triples.join(count_of(words, "l1", "a"), "a")
@@ -330,10 +340,10 @@ def collocations(
     )
     first = F.col("s1") <= F.col("s2")
     own_triples = cuts.select(
-        "a", "b", "c", "n", F.when(first, F.col("l1")).otherwise(F.col("l2")).alias("l"),
+        "lang", "a", "b", "c", "n", F.when(first, F.col("l1")).otherwise(F.col("l2")).alias("l"),
         F.when(first, F.col("r1")).otherwise(F.col("r2")).alias("r"), F.least("s1", "s2").alias("score"),
     )
-    phrases = checkpointed(own_pairs.unionByName(own_triples))
+    phrases = checkpointed(_leading(checkpointed(own_pairs.unionByName(own_triples)), top))
 
     ids = checkpointed(phrases.select(F.explode(F.array("a", "b", "c")).alias("id")).distinct())
     spelled = checkpointed(_spelled(texts, ids))
