@@ -8,7 +8,6 @@ tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import statistics as st
 from ledgerlens.operators import timeseries as ts

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
+from ledgerlens.operators.aggregates import seeded_sample
 from ledgerlens.plans import orders as jobs
 from tests.compare import assert_same, duckdb_over
 
@@ -57,3 +60,13 @@ def test_full_profile_agrees_with_single_statistics(spark, folder):
     q = jobs.order_quality(spark, folder).first()
     assert profile["line_id"]["score"] == q["score"]
     assert {c["column"] for c in profile["profit"]["correlations"]} == {"quantity", "unit_price", "discount", "sales_amount"}
+
+
+def test_sample_is_repeatable_and_drawn_from_the_lines(spark, small_folder):
+    lines = jobs.orders(spark, small_folder).select("line_id", "sales_amount", "profit")
+    held = Counter(map(tuple, lines.collect()))
+    sample = Counter(map(tuple, jobs.sampled_lines(spark, small_folder).collect()))
+    assert sum(sample.values()) == min(600, sum(held.values())) and sample <= held
+    moved = seeded_sample(lines.repartition(13), 50, row_key=["line_id"]).collect()
+    assert Counter(map(tuple, moved)) == Counter(map(tuple, seeded_sample(lines, 50, row_key=["line_id"]).collect()))
+    assert {r.line_id for r in moved} != {r.line_id for r in seeded_sample(lines, 50, seed=7, row_key=["line_id"]).collect()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,14 @@ def test_filters_and_columns_reach_the_scan(spark, folder):
     assert "ReadSchema: struct<line_id:bigint,region:string,sales_amount:double>" in plan
 
 
+def test_findings_compute_only_their_own_facts(spark, folder):
+    by_line = re.compile(r"Aggregate\(keys=\[[^\]]*line_id")
+    assert by_line.search(_plan(dashboards.quality_finding(spark, folder)))
+    for finding in (dashboards.region_leader_finding, dashboards.margin_finding, dashboards.order_recommendations):
+        assert not by_line.search(_plan(finding(spark, folder)))
+    assert "category" not in _plan(dashboards.region_leader_finding(spark, folder))
+
+
 def _jobs_for(spark, df) -> int:
     sc = spark.sparkContext
     group = f"width-{id(df)}"
