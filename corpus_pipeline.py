@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import jobs, language, leaks, lines, similar, tokens
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import checkpoint_dir, checkpointed
 
 # Texts that need more phrases than this per letter resemble no known language.
 MIN_LANGUAGE_FIT = 0.25
@@ -44,9 +44,15 @@ def _identity() -> Column:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; a repeated row stays once."""
     named = docs.withColumn("_row", _identity())
-    groups = similar.link_similar(named, key="_row")
-    copies = groups.where("_row <> component_id").select("_row").distinct()
-    return named.join(copies, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
+    groups = checkpointed(similar.link_similar(named, key="_row").select("_row", (F.col("_row") != F.col("component_id")).alias("copy")))
+    # Most documents stay as they are: only repeated rows that stay are shuffled with their texts.
+    marked = groups.groupBy("_row").agg(F.bool_or("copy").alias("_copy"), F.count(F.lit(1)).alias("_times")).where("_copy OR _times > 1")
+    marked = checkpointed(marked.select("_row", "_copy"))
+    if marked.count() <= similar.BROADCAST_ROWS:
+        marked = F.broadcast(marked)
+    found = named.join(marked, "_row", "left")
+    repeated = found.where(~F.col("_copy")).dropDuplicates(["_row"])
+    return found.where(F.col("_copy").isNull()).union(repeated).drop("_row", "_copy")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -46,3 +46,10 @@ def test_stages_take_a_table_without_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_only_repeated_rows_are_compared_as_rows(spark):
+    rows = [(1, sentences(1)), (1, sentences(1)), (None, sentences(2)), (None, sentences(2)), (2, sentences(3)), (3, sentences(3)), (4, None), (4, None)]
+    found = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(((str(r.doc_id), r.text) for r in found.collect()), key=str) == sorted({(str(i), t) for i, t in rows if i != 3}, key=str)
+    assert "Union" in found._jdf.queryExecution().executedPlan().toString()
