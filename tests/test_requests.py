@@ -92,6 +92,19 @@ def test_regressions_against_sql(spark, folder, scratch):
     assert points.groupBy("request_id").count().agg(F.max("count")).first()[0] <= 300
 
 
+def test_regression_points_are_those_with_the_smallest_hashes(spark, folder, scratch):
+    jobs.serve_regressions(spark, folder, out_dir=scratch + "/points", seed=7)
+    points = spark.read.parquet(scratch + "/points").groupBy("request_id").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("x")).collect()
+    lines = jobs.orders(spark, folder).select("*", F.xxhash64(F.lit(7), "line_id").alias("h")).toPandas()
+    reqs = {r.request_id: r for r in jobs.requests_of(spark, folder, "regression").collect()}
+    assert max(p.n for p in points) == jobs.POINTS
+    for p in sorted(points, key=lambda p: -p.n)[:20]:
+        r = reqs[p.request_id]
+        own = lines[lines.dataset_id == r.dataset_id].dropna(subset=[r.x_column, r.y_column]).sort_values(["h", r.x_column, r.y_column])
+        assert p.n == min(len(own), jobs.POINTS)
+        assert p.x == pytest.approx(own[r.x_column].astype(float).head(jobs.POINTS).sum(), abs=0.05)
+
+
 def test_forecast_detail_rows_written(spark, folder, scratch):
     out = os.path.join(scratch, "fc")
     summary = jobs.serve_forecasts(spark, folder, out_dir=out)
