@@ -12,7 +12,7 @@ from ledgerlens.operators import insights as ins
 from ledgerlens.operators import profile as prof
 from ledgerlens.operators import statistics as stats
 from ledgerlens.operators import timeseries as ts
-from ledgerlens.operators.roles import detect_roles_frame
+from ledgerlens.operators.roles import role_columns
 from ledgerlens.sources import uploads as up
 
 # Made up for the test: a deliberately dirty CSV (odd header spacing, currency text,
@@ -36,9 +36,9 @@ def _files(spark, items):
 
 def _clean(files):
     names = up.normalized_names(up.scanned_files(files))
-    cells = up.raw_cells(up.scanned_lines(files))
-    kinds = up.column_kinds(cells, names)
-    return kinds, up.typed_cells(cells, kinds)
+    rows = up.raw_rows(up.scanned_lines(files))
+    kinds = up.column_kinds(rows, names)
+    return kinds, up.typed_rows(rows, kinds)
 
 
 def test_dirty_csv_cleans_to_expected_table(spark):
@@ -55,10 +55,9 @@ def test_dirty_csv_cleans_to_expected_table(spark):
         "Profit": "numeric",
         "Code": "categorical",
     }
-    q = up.upload_quality(typed, kinds).first()
+    q = up.upload_quality(typed, kinds, files).first()
     assert (q["n_rows"], q["n_columns"], q["null_cells"], q["duplicate_rows"], q["score"], q["grade"]) == (5, 6, 5, 1, 87, "B")
-    roles = detect_roles_frame(kinds, ["file_id"])
-    view = up.role_view(typed, roles)
+    view = up.role_rows(typed, role_columns(kinds, ["file_id"]))
     ds = Dataset(df=view, roles=Roles(*["revenue", "profit", "quantity", "date", "category", "region"]), measures=("revenue", "profit"))
     f = ins.facts(ds, ["file_id"]).first()
     assert (f["total"], f["profit"], f["margin_pct"]) == (3000.0, 500.0, 16.7)
