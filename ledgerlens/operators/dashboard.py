@@ -40,13 +40,17 @@ def _leader(df: DataFrame, key: str, value: str, keys: Sequence[str], name: str)
     return best.select(*keys, F.col("_b.l").alias(name), (-F.col("_b.nv")).alias(f"{name}_value"))
 
 
-def kpis(ds: Dataset, by: Sequence[str] = (), keep: int = KPI_LIMIT) -> DataFrame:
+def kpis(ds: Dataset, by: Sequence[str] = (), keep: int = KPI_LIMIT, fx: DataFrame | None = None) -> DataFrame:
     """Headline KPI cards in fixed order, first ``keep`` kept: (by..., pos, kpi_id, raw, label, share_pct).
 
     Candidates: total_revenue, total_profit, profit_margin (absent on zero
     revenue), top_category, best_region (label cut to 12, share of revenue at
-    1 dp), data_quality (score) and total_records.
+    1 dp), data_quality (score) and total_records. A full facts row per group
+    (see ``ledgerlens.operators.insights.facts``) given as ``fx`` holds all
+    these numbers, so the table is not read again.
     """
+    if fx is not None:
+        return kpi_cards(fx, by, keep)
     r = ds.roles
     d, keys = keyed(ds.df, by)
     totals = agg_by(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.dataset import CATEGORICAL, DATETIME, NUMERIC, Dataset
@@ -55,28 +55,38 @@ def _category_facts(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def totals(ds: Dataset) -> list[Column]:
+    """The aggregates that every facts row has: total, profit and skewness."""
+    r = ds.roles
+    none = F.lit(None)
+    rev = F.col(r.revenue).cast("double") if r.revenue else none.cast("double")
+    return [
+        sum0(rev).alias("total"),
+        (sum0(F.col(r.profit).cast("double")) if r.profit else none.cast("double")).alias("profit"),
+        rnd(F.skewness(rev), 4).alias("skewness"),
+    ]
+
+
 def facts(
-    ds: Dataset, by: Sequence[str] = (), parts: Sequence[str] = PARTS, quality_rows: DataFrame | None = None
+    ds: Dataset,
+    by: Sequence[str] = (),
+    parts: Sequence[str] = PARTS,
+    quality_rows: DataFrame | None = None,
+    stats: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with the numbers that the rules need.
 
-    Always total, profit, margin_pct and skewness; with "regions" n_regions,
-    leader, leader_value, weakest and weakest_value; with "categories" top,
-    top_value, second, second_value and top2_pct; with "quality" the quality
-    counts, score and grade, taken from ``quality_rows`` if given. Groups that
-    only ``quality_rows`` has get a row too. Parts not asked for cost nothing.
+    Always total, profit, margin_pct and skewness, taken from ``stats`` if
+    given; with "regions" n_regions, leader, leader_value, weakest and
+    weakest_value; with "categories" top, top_value, second, second_value and
+    top2_pct; with "quality" the quality counts, score and grade, taken from
+    ``quality_rows`` if given. Groups that only ``quality_rows`` has get a row
+    too. Parts not asked for cost nothing.
     """
     r = ds.roles
     d, keys = keyed(ds.df, by)
     none = F.lit(None)
-    rev = F.col(r.revenue).cast("double") if r.revenue else none.cast("double")
-    out = agg_by(
-        d,
-        keys,
-        sum0(rev).alias("total"),
-        (sum0(F.col(r.profit).cast("double")) if r.profit else none.cast("double")).alias("profit"),
-        rnd(F.skewness(rev), 4).alias("skewness"),
-    )
+    out = agg_by(d, keys, *totals(ds)) if stats is None else stats.select(*keys, "total", "profit", "skewness")
     if QUALITY in parts:
         counts = quality(d, keys, ds.copy_key) if quality_rows is None else quality_rows
         counts = counts.select(*keys, "n_rows", "n_columns", "null_cells", "duplicate_rows", "score", "grade")

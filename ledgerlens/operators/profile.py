@@ -5,6 +5,11 @@ partial aggregation before the shuffle), and the single result row per group
 is then unpivoted into one row per column with ``inline``. The number of jobs
 does not grow with the width of the table.
 
+A caller that wants several statistics can take their aggregates in one pass
+and hand the result to each operator as ``stats``: ``presence`` and
+``moments`` together, and ``pair_moments`` with the quartiles. All in one
+would have too many fields for Spark to compile the aggregate as a whole.
+
 The input is expected to have NaN already turned into null (see
 ``ledgerlens.dataset.table_source``) except where noted.
 """
@@ -49,13 +54,16 @@ def dataset_meta(df: DataFrame) -> DataFrame:
     )
 
 
-def null_profile(df: DataFrame, by: Sequence[str] = (), digits: int = 2) -> DataFrame:
+def presence(columns: Sequence[str]) -> list[Column]:
+    """The aggregates of ``null_profile``."""
+    return [F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(columns)]]
+
+
+def null_profile(df: DataFrame, by: Sequence[str] = (), digits: int = 2, stats: DataFrame | None = None) -> DataFrame:
     """Per column: non_null, nulls and null_pct of rows (0 when there are no rows)."""
     d, keys = keyed(df, by)
     cols = [c for c in df.columns if c not in by]
-    agg = agg_by(
-        d, keys, F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)]
-    )
+    agg = agg_by(d, keys, *presence(cols)) if stats is None else stats
     records = [
         {"position": F.lit(i + 1), "name": F.lit(c), "non_null": F.col(f"_nn{i}"), "_rows": F.col("_rows")}
         for i, c in enumerate(cols)
@@ -154,29 +162,33 @@ def quality(df: DataFrame, by: Sequence[str] = (), copy_key: str | None = None)
     return unkeyed(out.withColumn("grade", grade("score")), by)
 
 
-def numeric_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Sum, mean, extremes, sample std, population skewness and excess kurtosis, cv (4 dp) per column."""
-    d, keys = keyed(df, by)
+def moments(columns: Sequence[str]) -> list[Column]:
+    """The aggregates of ``numeric_stats``."""
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.sum(v).alias(f"sum{i}"),
-            F.avg(v).alias(f"mean{i}"),
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.skewness(v).alias(f"skew{i}"),
             F.kurtosis(v).alias(f"kurt{i}"),
         ]
-    agg = d.groupBy(*keys).agg(*aggs)
+    return aggs
+
+
+def numeric_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
+    """Sum, mean, extremes, sample std, population skewness and excess kurtosis, cv (4 dp) per column."""
+    d, keys = keyed(df, by)
+    agg = d.groupBy(*keys).agg(*moments(columns)) if stats is None else stats
     records = [
         {
             "column": F.lit(c),
             "n": F.col(f"n{i}"),
             "sum": F.col(f"sum{i}"),
-            "mean": F.col(f"mean{i}"),
+            "mean": safe_div(f"sum{i}", f"n{i}"),
             "min": F.col(f"min{i}"),
             "max": F.col(f"max{i}"),
             "std": F.col(f"std{i}"),
@@ -208,10 +220,15 @@ def numeric_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def quartile_fences(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Per group and column (wide): n, exact q1/median/q3 and the 1.5 IQR fences, unrounded."""
+def with_quartiles(df: DataFrame, columns: Sequence[str], keys: Sequence[str], aggs: Sequence[Column] = ()) -> DataFrame:
+    """One row per group with what ``quartile_stats`` needs, and ``aggs`` from the same pass."""
     counts = [F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]
-    agg = with_quantiles(df, counts, columns, QUARTILES, keys)
+    return with_quantiles(df, [*counts, *aggs], columns, QUARTILES, keys)
+
+
+def quartile_fences(df: DataFrame, columns: Sequence[str], keys: Sequence[str], stats: DataFrame | None = None) -> DataFrame:
+    """Per group and column (wide): n, exact q1/median/q3 and the 1.5 IQR fences, unrounded."""
+    agg = with_quartiles(df, columns, keys) if stats is None else stats
     cols = list(keys)
     for i in range(len(columns)):
         q1, q3 = F.col(f"q{i}")[0], F.col(f"q{i}")[2]
@@ -232,10 +249,10 @@ def outside_fences(c: str, i: int) -> Column:
     return (v < F.col(f"lo{i}")) | (v > F.col(f"hi{i}"))
 
 
-def quartile_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def quartile_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
     """Exact quartiles, IQR, fences (4 dp) and counts strictly outside the unrounded fences."""
     d, keys = keyed(df, by)
-    fences = quartile_fences(d, columns, keys)
+    fences = quartile_fences(d, columns, keys, stats)
     counted = attach(d.select(*keys, *columns), fences, keys).groupBy(*keys).agg(
         *[F.count_if(outside_fences(c, i)).alias(f"out{i}") for i, c in enumerate(columns)]
     )
@@ -340,22 +357,29 @@ def column_pairs(columns: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), digits: int = 4) -> DataFrame:
+def pair_moments(columns: Sequence[str]) -> list[Column]:
+    """The aggregates of ``correlation_matrix``."""
+    aggs = []
+    for k, (i, j) in enumerate(column_pairs(columns)):
+        x, y = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
+        aggs += [F.count_if(x.isNotNull() & y.isNotNull()).alias(f"both{k}"), pearson(x, y).alias(f"r{k}")]
+    return aggs
+
+
+def correlation_matrix(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), digits: int = 4, stats: DataFrame | None = None
+) -> DataFrame:
     """Pearson r of every unordered pair on its own complete rows: (by..., col1, col2, n, r)."""
     d, keys = keyed(df, by)
     pairs = column_pairs(columns)
-    aggs = []
-    for k, (i, j) in enumerate(pairs):
-        x, y = F.col(columns[i]).cast("double"), F.col(columns[j]).cast("double")
-        aggs += [F.count_if(x.isNotNull() & y.isNotNull()).alias(f"n{k}"), pearson(x, y).alias(f"r{k}")]
-    agg = agg_by(d, keys, *aggs)
+    agg = agg_by(d, keys, *pair_moments(columns)) if stats is None else stats
     records = [
         {
             "col1": F.lit(columns[i]),
             "col2": F.lit(columns[j]),
             "i": F.lit(i),
             "j": F.lit(j),
-            "n": F.col(f"n{k}"),
+            "n": F.col(f"both{k}"),
             "r": F.col(f"r{k}"),
         }
         for k, (i, j) in enumerate(pairs)

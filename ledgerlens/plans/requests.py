@@ -412,23 +412,27 @@ def serve_json_exports(spark: SparkSession, folder: str, generated_at: _dt.datet
 
     Every part is computed once per dataset (``by=["dataset_id"]``), nested
     into bounded arrays (at most one element per KPI, column or finding) and
-    joined to the requests.
+    joined to the requests. Parts whose aggregates fit together share one pass
+    over the lines.
     """
     reqs = _export_requests(spark, folder, "export_json", "_analysis.json")
     ds = orders_dataset(spark, folder)
     needed = reqs.select(DATASET_KEY).distinct()
     ds = dataclasses.replace(ds, df=ds.df.join(needed, on=BY, how="left_semi"))
-    fx = checkpointed(ins.facts(ds, BY))
+    cells = [c for c in ds.columns if c not in BY]
+    stats = checkpointed(ds.df.groupBy(*BY).agg(*prof.presence(cells), *prof.moments(ds.measures), *ins.totals(ds)))
+    spreads = prof.with_quartiles(ds.df, ds.measures, BY, prof.pair_moments(ds.measures))
+    fx = checkpointed(ins.facts(ds, BY, stats=stats))
     meta = fx.select(DATASET_KEY, "n_rows", "n_columns", "null_cells", "duplicate_rows", "score", "grade")
     text = [name for _, name, kind in ds.kinds if kind == CATEGORICAL]
     stamps = [name for _, name, kind in ds.kinds if kind == DATETIME]
     profile = {
-        "columns": prof.null_profile(ds.df, BY),
-        "numeric": prof.numeric_stats(ds.df, ds.measures, BY),
-        "quartiles": prof.quartile_stats(ds.df, ds.measures, BY),
+        "columns": prof.null_profile(ds.df, BY, stats=stats),
+        "numeric": prof.numeric_stats(ds.df, ds.measures, BY, stats),
+        "quartiles": prof.quartile_stats(ds.df, ds.measures, BY, spreads),
         "text": prof.categorical_stats(ds.df, text, BY),
         "dates": prof.datetime_stats(ds.df, stamps, BY),
-        "correlations": prof.correlation_matrix(ds.df, ds.measures, BY).drop("i", "j"),
+        "correlations": prof.correlation_matrix(ds.df, ds.measures, BY, stats=spreads).drop("i", "j"),
     }
     insights = {
         "findings": ins.findings(ds, BY, fx),
@@ -436,7 +440,7 @@ def serve_json_exports(spark: SparkSession, folder: str, generated_at: _dt.datet
         "recommendations": ins.recommendations(ds, BY, fx),
     }
     doc = meta
-    for name, part in {"kpis": kpis(ds, BY), **profile, **insights}.items():
+    for name, part in {"kpis": kpis(ds, BY, fx=fx), **profile, **insights}.items():
         record = F.struct(*[c for c in part.columns if c != DATASET_KEY])
         doc = doc.join(part.groupBy(DATASET_KEY).agg(F.sort_array(F.collect_list(record)).alias(name)), on=BY, how="left")
     stamp = F.lit(generated_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import insights as ins
 from ledgerlens.operators import profile as prof
+from ledgerlens.operators.dashboard import kpis
 from ledgerlens.plans import requests as jobs
 from ledgerlens.plans.tables import orders_dataset
 from tests.compare import assert_same, duckdb_over, sql_rows
@@ -165,3 +166,39 @@ def document(out, request):
     texts = [open(os.path.join(place, name), encoding="utf-8").read() for name in os.listdir(place) if name.startswith("part")]
     (line,) = [line for text in texts for line in text.splitlines()]
     return line
+
+
+def test_parts_of_an_export_share_passes_over_the_lines(spark, small_folder, scratch):
+    """Statistics taken together equal those taken alone, and their operators don't read the lines again."""
+    ds = orders_dataset(spark, small_folder)
+    # Made up for the test: lines without a dataset, a dataset without numbers, and lines that are stored twice.
+    odd = ds.df.where("line_id % 50 = 0").withColumn("dataset_id", F.when(F.col("line_id") % 100 > 0, -5))
+    blank = odd.where("dataset_id = -5").withColumns({c: F.lit(None).cast(odd.schema[c].dataType) for c in ds.measures})
+    lines = ds.df.union(odd.where("dataset_id IS NULL")).union(blank).union(blank.limit(3))
+    lines.write.parquet(scratch + "/lines")
+    ds = dataclasses.replace(ds, df=spark.read.parquet(scratch + "/lines"))
+    by = ["dataset_id"]
+    stats = ds.df.groupBy(*by).agg(*prof.presence([c for c in ds.columns if c not in by]), *prof.moments(ds.measures), *ins.totals(ds))
+    stats = stats.localCheckpoint()
+    spreads = prof.with_quartiles(ds.df, ds.measures, by, prof.pair_moments(ds.measures))
+    fx = ins.facts(ds, by, stats=stats).localCheckpoint()
+    known = F.col("dataset_id").isNotNull()
+    for shared, alone in (
+        (prof.null_profile(ds.df, by, stats=stats), prof.null_profile(ds.df, by)),
+        (prof.numeric_stats(ds.df, ds.measures, by, stats), prof.numeric_stats(ds.df, ds.measures, by)),
+        (prof.correlation_matrix(ds.df, ds.measures, by, stats=spreads), prof.correlation_matrix(ds.df, ds.measures, by)),
+        (kpis(ds, by, fx=fx).where(known), kpis(ds, by).where(known)),
+    ):
+        assert "FileScan" in plan_of(alone) and "FileScan" not in plan_of(shared)
+        assert rounded(shared) == rounded(alone)
+    assert rounded(prof.quartile_stats(ds.df, ds.measures, by, spreads)) == rounded(prof.quartile_stats(ds.df, ds.measures, by))
+    assert rounded(fx) == rounded(ins.facts(ds, by))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def rounded(df):
+    """All rows, in order, with numbers at nine digits: sums depend on the order of their terms."""
+    return sorted(str([f"{v:.9g}" if isinstance(v, float) else v for v in row]) for row in df.collect())
