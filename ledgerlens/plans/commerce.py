Shuffle the items of baskets once, and pair only baskets with several items

Symptom: products_bought_together wrote 295 MB and read 427 MB of shuffle data for 2.34 million order lines.
Evidence: The plan built the list of items twice, because joins added their own null filters to one copy. It shuffled items and basket sizes separately to join them again, and then sent the items of every basket to the pair join twice, also of baskets with one item.
Fix: Null keys are dropped before the items are listed, so all uses share one shuffle. A window counts a basket's items where they already are, and baskets with one item leave before the pair join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 880 -> 586 s, shuffle 3.19 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.62 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 3812 -> 2523 s, shuffle 20.02 -> 10.34 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.75 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1006 -> 856 s, shuffle 4.03 -> 2.69 GB, spill 0.14 -> 0.00 GB, read 0.92 -> 0.62 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 872 -> 570 MB.

@@ -179,10 +179,11 @@ def basket_pairs(items: DataFrame, basket: list[str], item: str) -> DataFrame:
 
     ``items`` has no repeated rows. A large basket is cut into blocks, and
     every pair of blocks is joined on its own, so that its pairs are spread
-    over many tasks.
+    over many tasks. Baskets with one item have no pairs and aren't joined.
     """
-    sizes = items.groupBy(*basket).agg(F.ceil(F.count(F.lit(1)) / BASKET_BLOCK).cast("int").alias("_blocks"))
-    cut = items.join(sizes, basket).withColumn("_own", F.pmod(F.hash(item), F.col("_blocks")))
+    sized = items.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*basket))).where(F.col("_size") > 1)
+    blocks = F.ceil(F.col("_size") / BASKET_BLOCK).cast("int")
+    cut = sized.withColumn("_blocks", blocks).withColumn("_own", F.pmod(F.hash(item), F.col("_blocks")))
     later = cut.select(*basket, F.col(item).alias("_x"), F.col("_own").alias("_i"), F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_j"))
     earlier = cut.select(*basket, F.col(item).alias("_y"), F.explode(F.sequence(F.lit(0), "_own")).alias("_i"), F.col("_own").alias("_j"))
     met = later.join(earlier, [*basket, "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_x") < F.col("_y")))
@@ -193,7 +194,9 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Product pairs that one customer buys on one day, with support and lift over chance."""
     basket = [DATASET_KEY, "customer_code", "_day"]
     items = _purchases(orders(spark, folder)).where(F.col("sku").isNotNull())
-    items = items.select(DATASET_KEY, "customer_code", F.col("order_date").cast("date").alias("_day"), "sku").distinct()
+    items = items.select(DATASET_KEY, "customer_code", F.col("order_date").cast("date").alias("_day"), "sku")
+    # The joins below drop null keys. Dropped here, they leave one plan of the items, which Spark shuffles once for all its uses.
+    items = items.where(F.col(DATASET_KEY).isNotNull() & F.col("_day").isNotNull()).distinct()
     pairs = basket_pairs(items, basket, "sku").groupBy(DATASET_KEY, "a", "b").agg(F.count(F.lit(1)).alias("baskets"))
     singles = items.groupBy(DATASET_KEY, "sku").agg(F.count(F.lit(1)).alias("_n"))
     totals = items.select(*basket).distinct().groupBy(DATASET_KEY).agg(F.count(F.lit(1)).alias("_all"))

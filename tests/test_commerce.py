@@ -81,3 +81,51 @@ def test_large_baskets_give_every_pair_once(spark):
     few = items.where("item < 'p0150'")
     pairs = {(r.a, r.b) for r in jobs.basket_pairs(few, ["basket"], "item").where("basket = 3").collect()}
     assert pairs == set(combinations([f"p{i:04}" for i in range(150)], 2))
+
+
+@pytest.fixture()
+def few_lines(spark, scratch):
+    """A folder with order lines made up for the test: ties, repeated lines, returns, missing values and datasets of one to seven customers."""
+    rows = []
+    for dataset in (None, 1, 2, 3, 4, 7):
+        for customer in range(dataset or 3):
+            for n in range(1 + customer % 3):
+                day = dt.datetime(2024, 1, 1 + (customer // 2 + n) % 5, n)
+                rows.append((len(rows), dataset, f"c{customer}", day, f"p{(customer + n) % 4}", 1 if n else None, 10.0 * (customer // 2)))
+    rows += [rows[-1], (900, 7, None, dt.datetime(2024, 2, 1), "p1", 1, 5.0), (901, 7, "c0", None, "p1", 1, None), (902, 7, "c9", dt.datetime(2024, 2, 1), "p2", -1, -5.0)]
+    rows += [(903, 7, "c1", dt.datetime(2024, 1, 1), None, 1, float("nan")), (904, 7, "c1", dt.datetime(2024, 1, 2), "p1", -2, -3.0)]
+    names = "line_id long, dataset_id long, customer_code string, order_date timestamp_ntz, sku string, quantity int, sales_amount double"
+    spark.createDataFrame(rows, names).write.parquet(scratch + "/retail_orders.parquet")
+    return scratch, [row[1:] for row in rows if row[1] and row[2]]
+
+
+def plan_without_repeats(spark, job, folder):
+    """The physical plan in which a shuffle used twice is written out once."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_pairs_of_odd_lines(spark, few_lines):
+    folder, lines = few_lines
+    baskets = {}
+    for dataset, code, date, sku, quantity, _ in lines:
+        if date and sku and (quantity is None or quantity >= 0):
+            baskets.setdefault((dataset, code, date.date()), set()).add(sku)
+    wanted = {}
+    for (dataset, _, _), skus in baskets.items():
+        for pair in combinations(sorted(skus), 2):
+            wanted[dataset, *pair] = wanted.get((dataset, *pair), 0) + 1
+    got = jobs.products_bought_together(spark, folder).collect()
+    assert {(r.dataset_id, r.sku_a, r.sku_b): r.baskets for r in got} == wanted and len(got) == len(wanted)
+    for r in got:
+        own = [skus for (dataset, _, _), skus in baskets.items() if dataset == r.dataset_id]
+        assert r.support == pytest.approx(r.baskets / len(own))
+        assert r.lift == pytest.approx(r.baskets * len(own) / (sum(r.sku_a in b for b in own) * sum(r.sku_b in b for b in own)))
+
+
+def test_items_of_baskets_are_shuffled_once_for_all_uses(spark, folder):
+    # One scan for the items and one for the number of baskets.
+    assert plan_without_repeats(spark, jobs.products_bought_together, folder).count("FileScan") == 2
