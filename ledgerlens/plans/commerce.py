Join customers with their dataset's score limits instead of with every value's rank

Symptom: customer_rfm wrote 198 MB and read 229 MB of shuffle data for 2.34 million order lines.
Evidence: After the customers were found, they were shuffled again for each of three joins with ranks by value. The table of sales ranks had nearly one row per customer.
Fix: Four limits per measure and dataset give the same scores, so customers are joined once, by dataset. Only the dataset and sales go through the ordering by position.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 569 -> 430 s, shuffle 2.14 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1908 -> 1244 s, shuffle 13.15 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 530 -> 456 s, shuffle 1.68 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -14,6 +14,7 @@ from ledgerlens.operators.positions import row_positions
 from ledgerlens.operators.timeseries import ALPHA, EXPONENTIAL, HISTORY_MONTHS, LINEAR, MIN_HISTORY, MOVING_AVG, MOVING_WINDOW
 from ledgerlens.plans.sql import ORDERS_CTE
 from ledgerlens.plans.tables import DATASET_KEY, orders
+from ledgerlens.session import checkpointed
 
 SALES = "sales_amount"
 HORIZON = 6
@@ -122,12 +123,25 @@ def _worse_by_value(customers: DataFrame, value: str, name: str) -> DataFrame:
     return counts.select(DATASET_KEY, value, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias(name))
 
 
+def _score_limits(ranked: DataFrame, totals: DataFrame, value: str, worse: str) -> DataFrame:
+    """(dataset_id, value_1 to value_4): the largest ``value`` that scores at most 1, 2, 3 and 4."""
+    score = _fifth(F.col(worse))
+    limits = [F.max(F.when(score <= k, F.col(value))).alias(f"{value}_{k}") for k in range(1, 5)]
+    return ranked.join(totals, DATASET_KEY).groupBy(DATASET_KEY).agg(*limits)
+
+
+def _score(value: str) -> Column:
+    """Score 1 to 5 of a value: one more for each limit that it exceeds."""
+    return sum((F.when(F.col(value) > F.col(f"{value}_{k}"), 1).otherwise(0) for k in range(1, 5)), F.lit(1))
+
+
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's recency, frequency and sales with scores from 1 to 5 (best) within the dataset.
 
     Days have few different values, so their ranks come from counts by value.
     Sales differ for nearly every customer and are ranked by range-partitioned
-    positions; no task holds all customers of a dataset.
+    positions; no task holds all customers of a dataset. The ranks give each
+    dataset's limits between scores, and customers are joined with these alone.
     """
     lines = orders(spark, folder).where(F.col("customer_code").isNotNull())
     day = F.when(F.col("order_date").isNotNull() & F.coalesce(F.col("quantity") >= 0, F.lit(True)), F.col("order_date").cast("date"))
@@ -138,25 +152,26 @@ def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.max("_day").alias("_last"), F.count("_day").alias("order_days"), rnd(sum0("_sales"), 2).alias("sales"))
         .where(F.col("_last").isNotNull())
     )
-    placed = row_positions(found, "sales", [DATASET_KEY], "_place")
-    totals = placed.groupBy(DATASET_KEY).agg(F.max("_last").alias("_latest"), F.count(F.lit(1)).alias("_n"))
-    days = F.datediff("_latest", "_last")
-    scored = placed.join(totals, DATASET_KEY).withColumns({"recency_days": days, "_ago": -days})
-    poorer = placed.groupBy(DATASET_KEY, "sales").agg(F.min("_place").alias("_poorer"))
-    return (
-        scored.join(_worse_by_value(scored, "_ago", "_staler"), [DATASET_KEY, "_ago"])
-        .join(_worse_by_value(scored, "order_days", "_rarer"), [DATASET_KEY, "order_days"])
-        .join(poorer, [DATASET_KEY, "sales"])
-        .select(
-            DATASET_KEY,
-            "customer_code",
-            "recency_days",
-            "order_days",
-            "sales",
-            _fifth(F.col("_staler")).alias("recency_score"),
-            _fifth(F.col("_rarer")).alias("frequency_score"),
-            _fifth(F.col("_poorer")).alias("sales_score"),
-        )
+    found = checkpointed(found)
+    totals = checkpointed(found.groupBy(DATASET_KEY).agg(F.max("_last").alias("_latest"), F.count(F.lit(1)).alias("_n")))
+    placed = row_positions(found.select(DATASET_KEY, "sales"), "sales", [DATASET_KEY], "_place")
+    limits = totals
+    for ranked, value, worse in (
+        (_worse_by_value(found, "_last", "_staler"), "_last", "_staler"),
+        (_worse_by_value(found, "order_days", "_rarer"), "order_days", "_rarer"),
+        (placed, "sales", "_place"),
+    ):
+        # One row per dataset, kept so that no task ranks several measures at once.
+        limits = limits.join(checkpointed(_score_limits(ranked, totals, value, worse)), DATASET_KEY)
+    return found.join(limits, DATASET_KEY).select(
+        DATASET_KEY,
+        "customer_code",
+        F.datediff("_latest", "_last").alias("recency_days"),
+        "order_days",
+        "sales",
+        _score("_last").alias("recency_score"),
+        _score("order_days").alias("frequency_score"),
+        _score("sales").alias("sales_score"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from itertools import combinations
 
 import numpy as np
@@ -108,6 +109,29 @@ def plan_without_repeats(spark, job, folder):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_scores_of_ties_and_few_customers(spark, few_lines):
+    folder, lines = few_lines
+    wanted = {}
+    for dataset in {line[0] for line in lines}:
+        found = {}
+        for code in {line[1] for line in lines if line[0] == dataset}:
+            own = [line for line in lines if line[:2] == (dataset, code)]
+            days = {line[2].date() for line in own if line[2] and (line[4] is None or line[4] >= 0)}
+            if days:
+                found[code] = (max(days), len(days), round(sum(line[5] for line in own if line[5] and line[5] == line[5]), 2))
+        for code, own in found.items():
+            worse = [sum(other[k] < own[k] for other in found.values()) for k in range(3)]
+            wanted[dataset, code] = (*own[1:], *(1 + 5 * w // len(found) for w in worse))
+    got = jobs.customer_rfm(spark, folder).collect()
+    assert {(r.dataset_id, r.customer_code): (r.order_days, r.sales, r.recency_score, r.frequency_score, r.sales_score) for r in got} == wanted
+    assert len(got) == len(wanted)
+
+
+def test_customers_are_joined_by_dataset_only(spark, folder):
+    keys = re.findall(r"Join \[([^\]]*)\]", plan_without_repeats(spark, jobs.customer_rfm, folder))
+    assert not [k for k in keys if "sales" in k or "order_days" in k or "_ago" in k]
+
+
 def test_pairs_of_odd_lines(spark, few_lines):
     folder, lines = few_lines
     baskets = {}
